@@ -24,6 +24,7 @@ from ledgerlake.functions.arrays import empty_if_null, expand_counts, join_strin
 from ledgerlake.functions.bands import amount_band
 from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.text import first_match_label
+from ledgerlake.operators.graph import follow_parents
 from ledgerlake.operators.windows import latest_per_key, rank_descending, running_total
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.tables import read_table
@@ -426,3 +427,28 @@ def relative_date_staging(
     snapshot = staged.checkpoint(eager=True)
     snapshot.createOrReplaceTempView(view_name)
     return spark.table(view_name)
+
+
+def sale_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow parent links from every sale to the first sale of its chain.
+
+    ``root_sale_id`` is the last sale reached: one without a parent link, or one whose
+    parent is not a sale (then ``orphan`` is true). ``depth`` counts the links
+    followed. A chain through a sale with several different parents, or into a cycle,
+    has no defined first sale and gives NULLs. Computed by pointer jumping, so a chain
+    of length L costs about log2(L) rounds.
+    """
+    sales = read_table(spark, tables_dir, "shop_sales")
+    nodes = sales.select(F.col("sale_id").alias("node")).distinct()
+    links = (
+        sales.filter(F.col("parent_sale_id").isNotNull())
+        .select(F.col("sale_id").alias("node"), F.col("parent_sale_id").alias("parent"))
+        .distinct()
+    )
+    chains = follow_parents(nodes, links)
+    return chains.select(
+        F.col("node").alias("sale_id"),
+        F.col("top").alias("root_sale_id"),
+        F.col("dist").cast("int").alias("depth"),
+        (F.col("status") == "absent").alias("orphan"),
+    )

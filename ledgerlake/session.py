@@ -53,3 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerlake/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but the re-read table carries its real
+    file size as statistics, so iterative self-joins (pointer jumping) keep accurate
+    join-size estimates instead of compounding the estimates of earlier rounds.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
