@@ -217,7 +217,7 @@ def distinct_accounts_per_platform_approx(
     )
 
 
-def _committed_progress(spark: SparkSession, root: str) -> tuple[int, str] | None:
+def committed_progress(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """(last applied batch_id, target version path) of an earlier run, if any."""
     try:
         progress = read_current(spark, f"{root}/progress", "batch_id bigint, target string")
@@ -251,7 +251,7 @@ def entity_load_all_batches(
     lookup = lookup.checkpoint(eager=True)
 
     by_batch_path = f"{root}/increments_by_batch"
-    done = _committed_progress(spark, root)
+    done = committed_progress(spark, root)
     try:
         by_batch = read_current(spark, by_batch_path, increment.schema)
     except FileNotFoundError:
@@ -268,20 +268,36 @@ def entity_load_all_batches(
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        target = (
-            spark.read.parquet(target_path).select(*TARGET_COLUMNS)
-            if target_path
-            else initial.select(*TARGET_COLUMNS)
-        )
         batch = by_batch.filter(F.col("batch_id") == F.lit(batch_id)).select(*increment.columns)
-        staged = build_stage_increment(batch, lookup, target).checkpoint(eager=True)
-        replace_table(build_load_audit(target, staged), f"{root}/audit/batch-{batch_id}")
-        target_path = replace_table(build_entity_upsert(target, staged), f"{root}/target")
-        replace_table(
-            spark.createDataFrame([(batch_id, target_path)], "batch_id bigint, target string"),
-            f"{root}/progress",
-        )
+        target_path = apply_batch(spark, root, batch, batch_id, target_path, initial, lookup)
         applied += 1
+    return current_target(spark, target_path, initial)
+
+
+def current_target(spark: SparkSession, target_path: str | None, initial: DataFrame) -> DataFrame:
     if target_path is None:
         return initial.select(*TARGET_COLUMNS)
     return spark.read.parquet(target_path).select(*TARGET_COLUMNS)
+
+
+def apply_batch(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    batch_id: int,
+    target_path: str | None,
+    initial: DataFrame,
+    lookup: DataFrame,
+) -> str:
+    """Stage one increment batch against the current target, write the batch's audit
+    and the new target version, then commit the progress record. Returns the path of
+    the new target version."""
+    target = current_target(spark, target_path, initial)
+    staged = build_stage_increment(batch, lookup, target).checkpoint(eager=True)
+    replace_table(build_load_audit(target, staged), f"{root}/audit/batch-{batch_id}")
+    new_path = replace_table(build_entity_upsert(target, staged), f"{root}/target")
+    replace_table(
+        spark.createDataFrame([(batch_id, new_path)], "batch_id bigint, target string"),
+        f"{root}/progress",
+    )
+    return new_path
