@@ -129,11 +129,11 @@ def unreachable_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reachable id: distinct reachable ids below it, and its direct reports.
 
-    The reached rows form a forest (each id's shortest-path parent) plus a few extra
-    links where an id is held by several rows. Forest subtree sizes come from
-    ``tree_descendant_counts``; each extra link p -> c then adds to p and each of its
-    forest ancestors x the ids of c's subtree that x does not already count. The
-    correction is exact for extra links whose added subtrees do not overlap.
+    The reached rows form a forest (each id's shortest-path parent) plus extra links
+    where an id is held by several rows. Forest subtree sizes come from
+    ``tree_descendant_counts`` in about log2(depth) rounds. Only ids above the manager
+    of an extra link can reach more than their forest subtree; for those the exact set
+    below is a union of forest subtrees (``_headcount_with_extra_links``).
     """
     staff = read_table(spark, tables_dir, "staff").select("employee_id", "manager_id")
     reached, _ = _graph(staff)
@@ -167,38 +167,10 @@ def subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     max_depth = reached.agg(F.max("dist")).first()[0] or 0
     below, jumps = tree_descendant_counts(tree_edges, max(max_depth, 1))
-    w = below.select(F.col("node"), F.col("below"))
-
-    # Corrections from extra links: for x in ancestors-or-self(p):
-    #   0 if x is an ancestor-or-self of c; W(c) - W(x) if x is strictly below c;
-    #   1 + W(c) otherwise.
-    starts = extra.select(F.col("p").alias("node")).unionByName(extra.select(F.col("c").alias("node"))).distinct()
-    chains = ancestors_or_self(starts, jumps).transform(materialize)
-    p_chain = chains.withColumnRenamed("start", "p").withColumnRenamed("anc", "x")
-    c_chain = chains.select(F.col("start").alias("c"), F.col("anc").alias("x"), F.lit(True).alias("__above_c"))
-    c_on_p = chains.select(F.col("start").alias("p"), F.col("anc").alias("c"), F.lit(True).alias("__c_on_p"))
-    wc = w.select(F.col("node").alias("c"), F.col("below").alias("wc"))
-    wx = w.select(F.col("node").alias("x"), F.col("below").alias("wx"))
-    dx = depth.select(F.col("node").alias("x"), F.col("dist").alias("dx"))
-    dc = depth.select(F.col("node").alias("c"), F.col("dist").alias("dc"))
-    corr = (
-        extra.join(p_chain, "p")
-        .join(c_chain, ["c", "x"], "left")
-        .join(c_on_p, ["p", "c"], "left")
-        .join(wc, "c", "left")
-        .join(wx, "x", "left")
-        .join(dx, "x", "left")
-        .join(dc, "c", "left")
-    )
-    wc_v = F.coalesce(F.col("wc"), F.lit(0))
-    wx_v = F.coalesce(F.col("wx"), F.lit(0))
-    added = (
-        F.when(F.col("__above_c").isNotNull(), F.lit(0))
-        .when(F.col("__c_on_p").isNotNull() & (F.col("dx") > F.col("dc")), wc_v - wx_v)
-        .otherwise(wc_v + 1)
+    size = reached.select("node").join(below, "node", "left").select(
+        "node", (F.coalesce(F.col("below"), F.lit(0)) + 1).alias("size")
     )
-    corrections = corr.groupBy(F.col("x").alias("node")).agg(F.sum(added).alias("added"))
-
+    counts = _headcount_with_extra_links(extra, jumps, depth, size)
     direct = (
         rows.filter(F.col("employee_id") != F.col("manager_id"))
         .select(F.col("manager_id").alias("node"), "employee_id")
@@ -209,14 +181,11 @@ def subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         reached.select("node")
         .join(direct, "node", "left")
-        .join(w, "node", "left")
-        .join(corrections, "node", "left")
+        .join(counts, "node", "left")
         .select(
             F.col("node").alias("employee_id"),
             F.coalesce(F.col("direct_reports"), F.lit(0)).cast("bigint").alias("direct_reports"),
-            (F.coalesce(F.col("below"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0)))
-            .cast("bigint")
-            .alias("headcount"),
+            F.col("headcount").cast("bigint").alias("headcount"),
         )
     )
 
@@ -255,3 +224,83 @@ def employee_order_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(totals["product_count"]).cast("bigint").alias("paired_products"),
         F.lit(totals["price_total"]).cast("decimal(38,0)").alias("paired_price_total"),
     )
+
+
+def _headcount_with_extra_links(
+    extra: DataFrame, jumps: list[DataFrame], depth: DataFrame, size: DataFrame
+) -> DataFrame:
+    """Exact distinct-descendant counts (``node, headcount``) given forest subtree sizes
+    ``size`` (node, size including itself) and the extra links ``extra`` (p -> c).
+
+    Following forest links from x until the first extra link e = (p -> c) shows that
+    the ids x reaches, with x, are x's subtree united with R_e for every e whose p lies
+    in x's subtree, where R_e is c's subtree together with R_f for every f whose p lies
+    in R_e. So the set is a union of forest subtrees rooted at x and at the closed set
+    Z(x) of extra-link children; forest subtrees are nested or disjoint, so its size is
+    the sum of the sizes of the roots that no other root of the union lies below.
+    Only ids on the forest path above some p are affected; the work is proportional to
+    the number of extra links times the depth.
+    """
+    starts = (
+        extra.select(F.col("p").alias("node"))
+        .unionByName(extra.select(F.col("c").alias("node")))
+        .distinct()
+    )
+    chains = ancestors_or_self(starts, jumps).transform(materialize)
+    # (x, p, c): x on the forest path from p upward, so e = (p, c) counts for x.
+    affected = extra.join(chains.withColumnRenamed("start", "p"), "p").select(
+        F.col("anc").alias("x"), "p", "c"
+    )
+    # e -> f when f's manager lies in c_e's subtree (c_e on the path above p_f).
+    link = (
+        extra.alias("e")
+        .join(chains.alias("ch"), F.col("ch.anc") == F.col("e.c"))
+        .join(extra.alias("f"), F.col("f.p") == F.col("ch.start"))
+        .select(F.col("e.p").alias("p"), F.col("e.c").alias("c"), F.col("f.c").alias("z"))
+    )
+    closure = extra.select("p", "c", F.col("c").alias("z")).unionByName(link).distinct()
+    while True:
+        before = closure.count()
+        grown = (
+            closure.alias("a")
+            .join(closure.alias("b"), F.col("a.z") == F.col("b.c"))
+            .select(F.col("a.p").alias("p"), F.col("a.c").alias("c"), F.col("b.z").alias("z"))
+        )
+        closure = closure.unionByName(grown).distinct().transform(materialize)
+        if closure.count() == before:
+            break
+    reach = affected.join(closure, ["p", "c"]).select("x", "z").distinct()
+    elements = reach.unionByName(affected.select("x", F.col("x").alias("z"))).distinct()
+
+    # Forest ancestors-or-self of every element: chains for extra-link children, and
+    # for x the part of a p's chain at or above x.
+    dep = depth.select(F.col("node"), F.col("dist"))
+    x_paths = (
+        affected.groupBy("x").agg(F.min("p").alias("p"))
+        .join(chains.withColumnRenamed("start", "p"), "p")
+        .join(dep.select(F.col("node").alias("x"), F.col("dist").alias("dx")), "x")
+        .join(dep.select(F.col("node").alias("anc"), F.col("dist").alias("da")), "anc")
+        .filter(F.col("da") <= F.col("dx"))
+        .select(F.col("x").alias("node"), "anc")
+    )
+    ancestors = chains.select(F.col("start").alias("node"), "anc").unionByName(x_paths).distinct()
+    dominated = (
+        elements.join(ancestors.withColumnRenamed("node", "z"), "z")
+        .filter(F.col("anc") != F.col("z"))
+        .join(elements.select("x", F.col("z").alias("anc")), ["x", "anc"], "left_semi")
+        .select("x", "z")
+        .distinct()
+    )
+    union_size = (
+        elements.join(dominated, ["x", "z"], "left_anti")
+        .join(size.withColumnRenamed("node", "z"), "z")
+        .groupBy("x")
+        .agg(F.sum("size").alias("union_size"))
+    )
+    return (
+        size.join(union_size.withColumnRenamed("x", "node"), "node", "left")
+        .select(
+            "node",
+            (F.coalesce(F.col("union_size"), F.col("size")) - 1).alias("headcount"),
+        )
+    )
