@@ -26,7 +26,22 @@ from pyspark.sql import functions as F
 from ledgerlake.session import materialize
 
 
-def _cut(df: DataFrame) -> DataFrame:
+class _RoundStore:
+    """Keeps each round's state as a parquet table in the shared checkpoint folder.
+
+    Writing the state (rather than caching it) truncates the logical plan, which
+    would otherwise double with every self-join round, and gives the next round's
+    planner the state's real size. A lost executor costs at most one round.
+    """
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df, "graph-round")
+
+    def release(self) -> None:
+        return None
+
+
+def _cached(df: DataFrame) -> DataFrame:
     return materialize(df, "graph-round")
 
 
@@ -44,58 +59,89 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
     Returns ``(reached, missing)``: ``reached`` has ``node, dist, root`` (fewest links,
     then smallest root); ``missing`` has ``node`` for ids with some upward path that
     ends at an id absent from ``ids``.
+
+    The state is one table of rows ``(node, kind, anc, dist, root)``: kind ``best``
+    (nearest root found so far), ``missing`` (an upward path ends at a missing id) or
+    ``open`` (``anc`` is reached in exactly ``step`` links and the node is unresolved).
+    A round joins open rows to the state of their ``anc`` and doubles ``step``.
     """
+    store = _RoundStore()
     known = ids.select(F.col("node").alias("parent"), F.lit(True).alias("__known"))
     typed = links.join(known, "parent", "left")
-    best = roots.select("node", F.struct(F.lit(0).alias("dist"), F.col("node").alias("root")).alias("best"))
-    best = best.transform(_cut)
-    missing = typed.filter(F.col("__known").isNull()).select("node").distinct().transform(_cut)
-    open_pairs = (
-        typed.filter(F.col("__known").isNotNull())
-        .select("node", F.col("parent").alias("anc"))
-        .join(best.select("node"), "node", "left_anti")
-        .distinct()
-        .transform(_cut)
+    null_long = F.lit(None).cast("bigint")
+    state = (
+        roots.select("node", F.lit("best").alias("kind"), null_long.alias("anc"),
+                     F.lit(0).cast("bigint").alias("dist"), F.col("node").alias("root"))
+        .unionByName(
+            typed.select(
+                "node",
+                F.when(F.col("__known").isNull(), F.lit("missing")).otherwise(F.lit("open")).alias("kind"),
+                F.when(F.col("__known").isNotNull(), F.col("parent")).alias("anc"),
+                F.lit(1).cast("bigint").alias("dist"),
+                null_long.alias("root"),
+            )
+        )
     )
+    state = store.keep(_normalise(state))
     step = 1
-    max_rounds = _rounds_for(ids.count())
-    found = best.count() + missing.count()
-    for _ in range(max_rounds):
-        if open_pairs.isEmpty():
-            break
-        via_best = open_pairs.join(
-            best.withColumnRenamed("node", "anc"), "anc"
-        ).select(
-            "node",
-            F.struct((F.col("best.dist") + F.lit(step)).alias("dist"), F.col("best.root").alias("root"))
-            .alias("best"),
-        )
-        best = (
-            best.unionByName(via_best)
-            .groupBy("node")
-            .agg(F.min("best").alias("best"))
-            .transform(_cut)
+    found = _resolved_count(state)
+    for _ in range(_rounds_for(ids.count())):
+        open_rows = state.filter(F.col("kind") == "open")
+        target = state.select(
+            F.col("node").alias("__t_node"), F.col("kind").alias("__t_kind"),
+            F.col("anc").alias("__t_anc"), F.col("dist").alias("__t_dist"),
+            F.col("root").alias("__t_root"),
         )
-        via_missing = open_pairs.join(missing.withColumnRenamed("node", "anc"), "anc").select("node")
-        missing = missing.unionByName(via_missing).distinct().transform(_cut)
-        further = open_pairs.alias("a").join(
-            open_pairs.alias("b"), F.col("a.anc") == F.col("b.node")
-        ).select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc"))
-        open_pairs = (
-            further.join(best.select("node"), "node", "left_anti").distinct().transform(_cut)
+        hop = open_rows.join(target, F.col("anc") == F.col("__t_node")).select(
+            "node",
+            F.col("__t_kind").alias("kind"),
+            F.col("__t_anc").alias("anc"),
+            (F.col("__t_dist") + F.lit(step)).alias("dist"),
+            F.col("__t_root").alias("root"),
         )
+        state = store.keep(_normalise(state.filter(F.col("kind") != "open").unionByName(hop)))
         step *= 2
         # Distances along a path are contiguous: if no node resolved (or learned of a
-        # missing ancestor) at distances just beyond the previous round's reach, no
-        # node ever will, and the remaining open pairs only circle through cycles.
-        now_found = best.count() + missing.count()
-        if now_found == found:
+        # missing ancestor) just beyond the previous round's reach, none ever will, and
+        # the remaining open rows only circle through cycles.
+        now_found = _resolved_count(state)
+        if now_found == found or state.filter(F.col("kind") == "open").isEmpty():
             break
         found = now_found
-    reached = best.select("node", F.col("best.dist").alias("dist"), F.col("best.root").alias("root"))
+    final = materialize(state.filter(F.col("kind") != "open"), "graph-result")
+    store.release()
+    reached = final.filter(F.col("kind") == "best").select("node", "dist", "root")
+    missing = final.filter(F.col("kind") == "missing").select("node")
     return reached, missing
 
 
+def _normalise(state: DataFrame) -> DataFrame:
+    """Nearest root per node, distinct missing flags, distinct open pairs of nodes
+    without a root."""
+    best = (
+        state.filter(F.col("kind") == "best")
+        .groupBy("node")
+        .agg(F.min(F.struct("dist", "root")).alias("b"))
+        .select("node", F.lit("best").alias("kind"), F.lit(None).cast("bigint").alias("anc"),
+                F.col("b.dist").alias("dist"), F.col("b.root").alias("root"))
+    )
+    missing = state.filter(F.col("kind") == "missing").select("node").distinct().select(
+        "node", F.lit("missing").alias("kind"), F.lit(None).cast("bigint").alias("anc"),
+        F.lit(None).cast("bigint").alias("dist"), F.lit(None).cast("bigint").alias("root"),
+    )
+    open_rows = (
+        state.filter(F.col("kind") == "open")
+        .select("node", "kind", "anc", "dist", "root")
+        .dropDuplicates(["node", "anc"])
+        .join(best.select("node"), "node", "left_anti")
+    )
+    return best.unionByName(missing).unionByName(open_rows)
+
+
+def _resolved_count(state: DataFrame) -> int:
+    return state.filter(F.col("kind") != "open").count()
+
+
 def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Follow single-parent links from every node to the top of its chain.
 
@@ -120,7 +166,9 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.when(status.isNull(), F.col("parent")).otherwise(F.col("node")).alias("anc"),
         F.when(status.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         status.alias("status"),
-    ).transform(_cut)
+    )
+    store = _RoundStore()
+    state = store.keep(state)
     max_rounds = _rounds_for(nodes.count())
     for _ in range(max_rounds):
         if state.filter(F.col("status").isNull()).isEmpty():
@@ -140,9 +188,9 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
             (F.col("dist") + F.col("__h_dist")).alias("dist"),
             F.col("__h_status").alias("status"),
         )
-        state = (
-            state.filter(F.col("status").isNotNull()).unionByName(advanced).transform(_cut)
-        )
+        state = store.keep(state.filter(F.col("status").isNotNull()).unionByName(advanced))
+    state = materialize(state, "graph-result")
+    store.release()
     resolved = F.col("status").isNotNull() & (F.col("status") != "ambiguous")
     return state.select(
         "node",
@@ -162,10 +210,10 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
     Returns ``(counts, jumps)``: ``counts`` has ``node, below`` for nodes with at least
     one descendant; ``jumps[k]`` has ``node, anc`` = (z, A_k(z)).
     """
-    jump = parent_of.select("node", F.col("parent").alias("anc")).transform(_cut)
+    jump = _cached(parent_of.select("node", F.col("parent").alias("anc")))
     below = (
         jump.groupBy(F.col("anc").alias("node")).agg(F.count(F.lit(1)).alias("below"))
-        .transform(_cut)
+        .transform(_cached)
     )
     jumps = [jump]
     span = 1
@@ -180,13 +228,13 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
                 (F.coalesce(F.col("below"), F.lit(0)) + F.coalesce(F.col("extra"), F.lit(0)))
                 .alias("below"),
             )
-            .transform(_cut)
+            .transform(_cached)
         )
         jump = (
             jump.alias("a")
             .join(jump.alias("b"), F.col("a.anc") == F.col("b.node"))
             .select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc"))
-            .transform(_cut)
+            .transform(_cached)
         )
         jumps.append(jump)
         span *= 2
