@@ -59,13 +59,13 @@ def read_table_stream(
 ) -> DataFrame:
     """Read one raw table as a file stream.
 
-    Each ``<name>.parquet`` file (or each file inside a ``<name>.parquet`` folder) that
-    appears in ``tables_dir`` becomes input of a micro-batch, oldest first.
+    ``<tables_dir>/<name>.parquet`` may be a single file or a folder of parquet files;
+    every file already there and every file that lands there later becomes input of a
+    micro-batch, oldest first, at most ``max_files_per_trigger`` files per batch.
     """
     return (
         spark.readStream.schema(schema_of(name))
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
-        .parquet(tables_dir)
+        .parquet(table_path(tables_dir, name))
     )
