@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.joins import broadcast_if_small, flag_matches
 from ledgerlake.operators.merge import apply_updates, new_rows
 from ledgerlake.operators.windows import latest_per_key
@@ -207,13 +208,12 @@ def target_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def distinct_accounts_per_platform_approx(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01
-) -> DataFrame:
-    """HyperLogLog++ estimate of distinct accounts per batch and platform."""
+def distinct_accounts_per_platform_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct accounts per batch and platform, within 5% for every group
+    (``operators.approx.bounded_distinct_count``)."""
     increment = read_table(spark, tables_dir, "person_increments")
-    return increment.groupBy("batch_id", "platform").agg(
-        F.approx_count_distinct("account_number", rsd).alias("approx_accounts")
+    return bounded_distinct_count(
+        increment, ["batch_id", "platform"], "account_number", "approx_accounts"
     )
 
 

@@ -24,6 +24,7 @@ from ledgerlake.functions.arrays import empty_if_null, expand_counts, join_strin
 from ledgerlake.functions.bands import amount_band
 from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.text import first_match_label
+from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.graph import follow_parents
 from ledgerlake.operators.windows import latest_per_key, rank_descending, running_total
 from ledgerlake.session import scratch_path
@@ -379,13 +380,16 @@ def region_amount_quantiles_approx(
 
 
 def distinct_customers_per_category_month_approx(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01
+    spark: SparkSession, tables_dir: str
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per category and month."""
-    sales = read_table(spark, tables_dir, "shop_sales")
-    return sales.groupBy(
-        "product_category", month_start(F.col("sale_date")).alias("sale_month")
-    ).agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+    """Distinct buyers per category and month, within 5% for every group
+    (``operators.approx.bounded_distinct_count``)."""
+    sales = read_table(spark, tables_dir, "shop_sales").select(
+        "product_category", month_start(F.col("sale_date")).alias("sale_month"), "customer_id"
+    )
+    return bounded_distinct_count(
+        sales, ["product_category", "sale_month"], "customer_id", "approx_customers"
+    )
 
 
 def customer_dim_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
