@@ -6,7 +6,7 @@ and for groups of a few dozen values a single hash collision already exceeds a f
 percent. Groups whose estimate is below ``exact_below`` are therefore recounted exactly
 from their distinct (group, value) pairs; that pass touches at most ``exact_below``
 pairs per small group. Larger groups keep the sketch estimate (relative standard
-deviation ``rsd``; with the default 0.005 a 5% error is ten standard deviations).
+deviation ``rsd``; with the default 0.01 a 5% error is five standard deviations).
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ def bounded_distinct_count(
     keys: Sequence[str],
     value: str,
     out: str,
-    rsd: float = 0.005,
+    rsd: float = 0.01,
     exact_below: int = 2000,
 ) -> DataFrame:
     """One row per distinct ``keys`` (NULLs group together) with ``out``: the number of

@@ -84,8 +84,10 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
     )
     state = store.keep(_normalise(state))
     step = 1
-    found = _resolved_count(state)
+    found, still_open = _kind_counts(state)
     for _ in range(_rounds_for(ids.count())):
+        if still_open == 0:
+            break
         open_rows = state.filter(F.col("kind") == "open")
         target = state.select(
             F.col("node").alias("__t_node"), F.col("kind").alias("__t_kind"),
@@ -104,8 +106,8 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
         # Distances along a path are contiguous: if no node resolved (or learned of a
         # missing ancestor) just beyond the previous round's reach, none ever will, and
         # the remaining open rows only circle through cycles.
-        now_found = _resolved_count(state)
-        if now_found == found or state.filter(F.col("kind") == "open").isEmpty():
+        now_found, still_open = _kind_counts(state)
+        if now_found == found:
             break
         found = now_found
     final = materialize(state.filter(F.col("kind") != "open"), "graph-result")
@@ -138,8 +140,10 @@ def _normalise(state: DataFrame) -> DataFrame:
     return best.unionByName(missing).unionByName(open_rows)
 
 
-def _resolved_count(state: DataFrame) -> int:
-    return state.filter(F.col("kind") != "open").count()
+def _kind_counts(state: DataFrame) -> tuple[int, int]:
+    """(resolved rows, open rows) of a state table, in one job."""
+    counts = {r["kind"]: r["n"] for r in state.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return counts.get("best", 0) + counts.get("missing", 0), counts.get("open", 0)
 
 
 def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -207,38 +211,43 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
     2^k-th ancestor of z and ``D_k(x)`` the descendants of x at distance 1..2^k:
     ``D_{k+1}(x) = D_k(x) + sum of D_k(z) over z with A_k(z) = x``.
 
-    Returns ``(counts, jumps)``: ``counts`` has ``node, below`` for nodes with at least
-    one descendant; ``jumps[k]`` has ``node, anc`` = (z, A_k(z)).
+    Each round writes one table holding both the jump rows (z, A_k(z)) and the counts
+    (x, D_k(x)). Returns ``(counts, jumps)``: ``counts`` has ``node, below`` for nodes
+    with at least one descendant; ``jumps[k]`` has ``node, anc`` = (z, A_k(z)).
     """
-    jump = _cached(parent_of.select("node", F.col("parent").alias("anc")))
-    below = (
-        jump.groupBy(F.col("anc").alias("node")).agg(F.count(F.lit(1)).alias("below"))
-        .transform(_cached)
-    )
-    jumps = [jump]
+    jump = parent_of.select("node", F.col("parent").alias("anc"))
+    below = jump.groupBy(F.col("anc").alias("node")).agg(F.count(F.lit(1)).alias("below"))
+    state = _cached(_level(jump, below))
+    levels = [state]
     span = 1
     while span < max_depth:
+        jump = state.filter(F.col("kind") == "jump").select("node", "anc")
+        below = state.filter(F.col("kind") == "below").select("node", F.col("n").alias("below"))
         carried = jump.join(below, "node").groupBy(F.col("anc").alias("node")).agg(
             F.sum("below").alias("extra")
         )
-        below = (
-            below.join(carried, "node", "full")
-            .select(
-                "node",
-                (F.coalesce(F.col("below"), F.lit(0)) + F.coalesce(F.col("extra"), F.lit(0)))
-                .alias("below"),
-            )
-            .transform(_cached)
+        below = below.join(carried, "node", "full").select(
+            "node",
+            (F.coalesce(F.col("below"), F.lit(0)) + F.coalesce(F.col("extra"), F.lit(0))).alias("below"),
         )
         jump = (
             jump.alias("a")
             .join(jump.alias("b"), F.col("a.anc") == F.col("b.node"))
             .select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc"))
-            .transform(_cached)
         )
-        jumps.append(jump)
+        state = _cached(_level(jump, below))
+        levels.append(state)
         span *= 2
-    return below, jumps
+    jumps = [lvl.filter(F.col("kind") == "jump").select("node", "anc") for lvl in levels]
+    counts = state.filter(F.col("kind") == "below").select("node", F.col("n").alias("below"))
+    return counts, jumps
+
+
+def _level(jump: DataFrame, below: DataFrame) -> DataFrame:
+    return jump.select("node", F.lit("jump").alias("kind"), "anc", F.lit(None).cast("bigint").alias("n")).unionByName(
+        below.select("node", F.lit("below").alias("kind"), F.lit(None).cast("bigint").alias("anc"),
+                     F.col("below").cast("bigint").alias("n"))
+    )
 
 
 def ancestors_or_self(starts: DataFrame, jumps: list[DataFrame]) -> DataFrame:

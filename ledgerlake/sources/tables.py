@@ -59,13 +59,19 @@ def read_table_stream(
 ) -> DataFrame:
     """Read one raw table as a file stream.
 
-    ``<tables_dir>/<name>.parquet`` may be a single file or a folder of parquet files;
-    every file already there and every file that lands there later becomes input of a
-    micro-batch, oldest first, at most ``max_files_per_trigger`` files per batch.
+    ``<tables_dir>/<name>.parquet`` may be a folder of parquet files, where every file
+    already there and every file that lands later becomes input of a micro-batch
+    (oldest first, at most ``max_files_per_trigger`` files per batch), or a single
+    parquet file, which is then the stream's only input.
     """
-    return (
+    from ledgerlake.sources.writers import is_directory
+
+    path = table_path(tables_dir, name)
+    reader = (
         spark.readStream.schema(schema_of(name))
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("latestFirst", "false")
-        .parquet(table_path(tables_dir, name))
     )
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))

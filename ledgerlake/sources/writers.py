@@ -23,6 +23,11 @@ def _filesystem(spark: SparkSession, path: str):
     return fs, hadoop_path, jvm
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path, _ = _filesystem(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers of the managed table at ``path``, ascending."""
     fs, root, jvm = _filesystem(spark, path)
