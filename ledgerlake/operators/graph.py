@@ -60,90 +60,98 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
     then smallest root); ``missing`` has ``node`` for ids with some upward path that
     ends at an id absent from ``ids``.
 
-    The state is one table of rows ``(node, kind, anc, dist, root)``: kind ``best``
-    (nearest root found so far), ``missing`` (an upward path ends at a missing id) or
-    ``open`` (``anc`` is reached in exactly ``step`` links and the node is unresolved).
-    A round joins open rows to the state of their ``anc`` and doubles ``step``.
+    The state holds one row per id: ``best`` (nearest root found so far, as
+    ``struct<dist, root>``), ``missing`` (an upward path ends at a missing id) and
+    ``opens`` (the ids reached in exactly ``step`` links, kept only while ``best`` is
+    NULL). A round joins every open id to the state of the id it points at, then
+    regroups by id: two shuffles for the join and one for the regrouping.
     """
     store = _RoundStore()
     known = ids.select(F.col("node").alias("parent"), F.lit(True).alias("__known"))
     typed = links.join(known, "parent", "left")
-    null_long = F.lit(None).cast("bigint")
-    state = (
-        roots.select("node", F.lit("best").alias("kind"), null_long.alias("anc"),
-                     F.lit(0).cast("bigint").alias("dist"), F.col("node").alias("root"))
-        .unionByName(
-            typed.select(
-                "node",
-                F.when(F.col("__known").isNull(), F.lit("missing")).otherwise(F.lit("open")).alias("kind"),
-                F.when(F.col("__known").isNotNull(), F.col("parent")).alias("anc"),
-                F.lit(1).cast("bigint").alias("dist"),
-                null_long.alias("root"),
-            )
+    no_best = F.lit(None).cast("struct<dist:bigint,root:bigint>")
+    seeds = roots.select(
+        "node",
+        F.struct(F.lit(0).cast("bigint").alias("dist"), F.col("node").alias("root")).alias("best"),
+        F.lit(False).alias("missing"),
+        F.array().cast("array<bigint>").alias("opens"),
+    ).unionByName(
+        typed.select(
+            "node",
+            no_best.alias("best"),
+            F.col("__known").isNull().alias("missing"),
+            F.when(F.col("__known").isNotNull(), F.array("parent"))
+            .otherwise(F.array().cast("array<bigint>"))
+            .alias("opens"),
         )
     )
-    state = store.keep(_normalise(state))
+    state = store.keep(_regroup(seeds))
     step = 1
-    found, still_open = _kind_counts(state)
+    found, still_open = _progress(state)
     for _ in range(_rounds_for(ids.count())):
         if still_open == 0:
             break
-        open_rows = state.filter(F.col("kind") == "open")
+        pointing = state.select("node", F.explode("opens").alias("anc"))
         target = state.select(
-            F.col("node").alias("__t_node"), F.col("kind").alias("__t_kind"),
-            F.col("anc").alias("__t_anc"), F.col("dist").alias("__t_dist"),
-            F.col("root").alias("__t_root"),
+            F.col("node").alias("anc"),
+            F.col("best").alias("t_best"),
+            F.col("missing").alias("t_missing"),
+            F.col("opens").alias("t_opens"),
         )
-        hop = open_rows.join(target, F.col("anc") == F.col("__t_node")).select(
+        hop = pointing.join(target, "anc").select(
             "node",
-            F.col("__t_kind").alias("kind"),
-            F.col("__t_anc").alias("anc"),
-            (F.col("__t_dist") + F.lit(step)).alias("dist"),
-            F.col("__t_root").alias("root"),
+            F.when(
+                F.col("t_best").isNotNull(),
+                F.struct(
+                    (F.col("t_best.dist") + F.lit(step)).alias("dist"),
+                    F.col("t_best.root").alias("root"),
+                ),
+            ).alias("best"),
+            F.col("t_missing").alias("missing"),
+            F.col("t_opens").alias("opens"),
         )
-        state = store.keep(_normalise(state.filter(F.col("kind") != "open").unionByName(hop)))
+        kept = state.select("node", "best", "missing", F.array().cast("array<bigint>").alias("opens"))
+        state = store.keep(_regroup(kept.unionByName(hop)))
         step *= 2
         # Distances along a path are contiguous: if no node resolved (or learned of a
         # missing ancestor) just beyond the previous round's reach, none ever will, and
-        # the remaining open rows only circle through cycles.
-        now_found, still_open = _kind_counts(state)
+        # the remaining open ids only circle through cycles.
+        now_found, still_open = _progress(state)
         if now_found == found:
             break
         found = now_found
-    final = materialize(state.filter(F.col("kind") != "open"), "graph-result")
-    store.release()
-    reached = final.filter(F.col("kind") == "best").select("node", "dist", "root")
-    missing = final.filter(F.col("kind") == "missing").select("node")
+    reached = state.filter(F.col("best").isNotNull()).select(
+        "node", F.col("best.dist").alias("dist"), F.col("best.root").alias("root")
+    )
+    missing = state.filter(F.col("missing")).select("node")
     return reached, missing
 
 
-def _normalise(state: DataFrame) -> DataFrame:
-    """Nearest root per node, distinct missing flags, distinct open pairs of nodes
-    without a root."""
-    best = (
-        state.filter(F.col("kind") == "best")
-        .groupBy("node")
-        .agg(F.min(F.struct("dist", "root")).alias("b"))
-        .select("node", F.lit("best").alias("kind"), F.lit(None).cast("bigint").alias("anc"),
-                F.col("b.dist").alias("dist"), F.col("b.root").alias("root"))
-    )
-    missing = state.filter(F.col("kind") == "missing").select("node").distinct().select(
-        "node", F.lit("missing").alias("kind"), F.lit(None).cast("bigint").alias("anc"),
-        F.lit(None).cast("bigint").alias("dist"), F.lit(None).cast("bigint").alias("root"),
+def _regroup(rows: DataFrame) -> DataFrame:
+    """One row per id: nearest root, any missing ancestor, and the distinct open ids
+    (dropped once a root is known)."""
+    grouped = rows.groupBy("node").agg(
+        F.min("best").alias("best"),
+        F.max("missing").alias("missing"),
+        F.array_distinct(F.flatten(F.collect_list("opens"))).alias("opens"),
     )
-    open_rows = (
-        state.filter(F.col("kind") == "open")
-        .select("node", "kind", "anc", "dist", "root")
-        .dropDuplicates(["node", "anc"])
-        .join(best.select("node"), "node", "left_anti")
+    return grouped.select(
+        "node",
+        "best",
+        "missing",
+        F.when(F.col("best").isNull(), F.col("opens"))
+        .otherwise(F.array().cast("array<bigint>"))
+        .alias("opens"),
     )
-    return best.unionByName(missing).unionByName(open_rows)
 
 
-def _kind_counts(state: DataFrame) -> tuple[int, int]:
-    """(resolved rows, open rows) of a state table, in one job."""
-    counts = {r["kind"]: r["n"] for r in state.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return counts.get("best", 0) + counts.get("missing", 0), counts.get("open", 0)
+def _progress(state: DataFrame) -> tuple[int, int]:
+    """(ids with a root or a missing ancestor, open pointers), in one job."""
+    row = state.agg(
+        F.sum((F.col("best").isNotNull() | F.col("missing")).cast("long")).alias("found"),
+        F.sum(F.size("opens")).alias("open"),
+    ).first()
+    return int(row["found"] or 0), int(row["open"] or 0)
 
 
 def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
