@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.windows import latest_per_key
 from ledgerlake.session import scratch_path
+from ledgerlake.sources.session_tables import create_or_replace_table, insert_into
 from ledgerlake.sources.tables import read_table, schema_of
 from ledgerlake.sources.writers import read_current, replace_table
 
@@ -110,12 +111,14 @@ def timestamped_load(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Create the record table (id, data, created_at), replacing any old one, and append
-    every history row stamped with the load time ``now``; returns the table."""
+    every history row stamped with the load time ``now`` (the session's local time
+    when None); returns the table."""
     schema = "id bigint, data string, created_at timestamp_ntz"
     target = output_dir or scratch_path(spark, "timestamped_load")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(target)
+    create_or_replace_table(spark, target, schema)
+    stamp = F.localtimestamp() if now is None else _ts(now)
     rows = read_table(spark, tables_dir, "record_versions").select(
-        "id", "data", _ts(now).alias("created_at")
+        "id", "data", stamp.alias("created_at")
     )
-    rows.write.mode("append").parquet(target)
+    insert_into(rows, target, schema)
     return spark.read.schema(schema).parquet(target)

@@ -28,6 +28,7 @@ from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.graph import follow_parents
 from ledgerlake.operators.windows import latest_per_key, rank_descending, running_total
 from ledgerlake.session import scratch_path
+from ledgerlake.sources.session_tables import create_temp_table, insert_into_temp
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.writers import read_current, replace_table
 
@@ -403,6 +404,12 @@ def customer_dim_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+STAGED_SALES_SCHEMA = (
+    "sale_id bigint, customer_id bigint, product_id bigint, sale_amount decimal(10,2), "
+    "days_before_today int, sale_date date, parent_sale_id bigint"
+)
+
+
 def relative_date_staging(
     spark: SparkSession, tables_dir: str, today=None, view_name: str = "staged_sales"
 ) -> DataFrame:
@@ -410,8 +417,9 @@ def relative_date_staging(
 
     Each sale keeps its distance in days from the latest sale date, so the newest sale
     is dated ``today`` and one sold ten days earlier is dated ten days before today.
-    The staged rows are snapshotted (reliable checkpoint in the shared checkpoint
-    folder) and registered as the temp view ``view_name``.
+    The session table ``view_name`` is created empty with its schema and the staged
+    rows are inserted as a snapshot (reliable checkpoint in the shared checkpoint
+    folder), so later changes to the sales table do not alter it.
     """
     sales = read_table(spark, tables_dir, "shop_sales").filter(F.col("sale_date").isNotNull())
     today_col = F.current_date() if today is None else F.lit(_as_date(today))
@@ -428,9 +436,8 @@ def relative_date_staging(
         F.date_sub(today_col, age).alias("sale_date"),
         F.col("parent_sale_id"),
     )
-    snapshot = staged.checkpoint(eager=True)
-    snapshot.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
+    create_temp_table(spark, view_name, STAGED_SALES_SCHEMA)
+    return insert_into_temp(spark, view_name, staged)
 
 
 def sale_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
