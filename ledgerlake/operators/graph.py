@@ -87,8 +87,8 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
     )
     state = store.keep(_regroup(seeds))
     step = 1
-    found, still_open = _progress(state)
-    for _ in range(_rounds_for(ids.count())):
+    found, still_open, total = _progress(state)
+    for _ in range(_rounds_for(total)):
         if still_open == 0:
             break
         pointing = state.select("node", F.explode("opens").alias("anc"))
@@ -116,7 +116,7 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
         # Distances along a path are contiguous: if no node resolved (or learned of a
         # missing ancestor) just beyond the previous round's reach, none ever will, and
         # the remaining open ids only circle through cycles.
-        now_found, still_open = _progress(state)
+        now_found, still_open, _ = _progress(state)
         if now_found == found:
             break
         found = now_found
@@ -145,13 +145,14 @@ def _regroup(rows: DataFrame) -> DataFrame:
     )
 
 
-def _progress(state: DataFrame) -> tuple[int, int]:
-    """(ids with a root or a missing ancestor, open pointers), in one job."""
+def _progress(state: DataFrame) -> tuple[int, int, int]:
+    """(ids with a root or a missing ancestor, open pointers, ids), in one job."""
     row = state.agg(
         F.sum((F.col("best").isNotNull() | F.col("missing")).cast("long")).alias("found"),
         F.sum(F.size("opens")).alias("open"),
+        F.count(F.lit(1)).alias("ids"),
     ).first()
-    return int(row["found"] or 0), int(row["open"] or 0)
+    return int(row["found"] or 0), int(row["open"] or 0), int(row["ids"] or 0)
 
 
 def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:

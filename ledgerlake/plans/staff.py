@@ -137,7 +137,6 @@ def subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     staff = read_table(spark, tables_dir, "staff").select("employee_id", "manager_id")
     reached, _ = _graph(staff)
-    reached = reached.transform(materialize)
     rows = _reached_rows(staff, reached).filter(F.col("manager_id").isNotNull())
     depth = reached.select("node", "dist")
 
@@ -259,16 +258,19 @@ def _headcount_with_extra_links(
         .select(F.col("e.p").alias("p"), F.col("e.c").alias("c"), F.col("f.c").alias("z"))
     )
     closure = extra.select("p", "c", F.col("c").alias("z")).unionByName(link).distinct()
+    closure = materialize(closure, "extra-links")
+    before = closure.count()
     while True:
-        before = closure.count()
         grown = (
             closure.alias("a")
             .join(closure.alias("b"), F.col("a.z") == F.col("b.c"))
             .select(F.col("a.p").alias("p"), F.col("a.c").alias("c"), F.col("b.z").alias("z"))
         )
-        closure = closure.unionByName(grown).distinct().transform(materialize)
-        if closure.count() == before:
+        closure = materialize(closure.unionByName(grown).distinct(), "extra-links")
+        after = closure.count()
+        if after == before:
             break
+        before = after
     reach = affected.join(closure, ["p", "c"]).select("x", "z").distinct()
     elements = reach.unionByName(affected.select("x", F.col("x").alias("z"))).distinct()
 
