@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.windows import _null_safe_join
+from ledgerlake.operators.windows import left_join_null_safe
 
 
 def bounded_distinct_count(
@@ -32,7 +32,7 @@ def bounded_distinct_count(
     sketch = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__estimate"))
     small = sketch.filter(F.col("__estimate") < exact_below).select(*keys)
     pairs = df.filter(F.col(value).isNotNull()).select(*keys, value)
-    small_pairs = _null_safe_join(
+    small_pairs = left_join_null_safe(
         pairs, small.withColumn("__small", F.lit(True)), list(keys)
     ).filter(F.col("__small").isNotNull())
     exact = (
@@ -41,6 +41,6 @@ def bounded_distinct_count(
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__exact"))
     )
-    return _null_safe_join(sketch, exact, list(keys)).select(
+    return left_join_null_safe(sketch, exact, list(keys)).select(
         *keys, F.coalesce(F.col("__exact"), F.col("__estimate")).alias(out)
     )

@@ -12,11 +12,12 @@ BROADCAST_MAX_ROWS = 100_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the DataFrame is
-    returned unchanged and the planner (with adaptive execution) picks a shuffle join.
-    Use for lookup tables that are small by nature but not by guarantee.
+    The check counts at most ``max_rows + 1`` rows on the executors; nothing but the
+    count reaches the driver. Above the bound the DataFrame is returned unchanged and
+    the planner (with adaptive execution) picks a shuffle join. Use for lookup tables
+    that are small by nature but not by guarantee.
     """
-    if len(df.limit(max_rows + 1).collect()) <= max_rows:
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``right`` (unique on ``keys``) to ``left`` with NULL equal to NULL."""
     renamed = right
     for k in keys:
@@ -32,7 +32,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def running_total(
+def running_total_table(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: str,
@@ -40,10 +40,10 @@ def running_total(
     out: str = "running_total",
     out_type: str = "decimal(20,2)",
 ) -> DataFrame:
-    """Add ``out``: the sum of non-null ``value`` over rows of the same partition whose
-    ``order_by`` is on or before this row's (RANGE frame: equal order values share the
-    total; NULL order values sort last and so share the partition's full total).
-    NULL when no non-null value contributes."""
+    """One row per distinct (partition, order value) with ``out``: the sum of non-null
+    ``value`` over rows of the partition whose order value is on or before it (RANGE
+    frame; NULL order values sort last and see the partition's full total). NULL when
+    no non-null value contributes."""
     keys = [*partition_by, order_by]
     per_step = df.groupBy(*keys).agg(F.sum(value).alias("__step_sum"))
     frame = (
@@ -51,21 +51,31 @@ def running_total(
         .orderBy(F.col(order_by).asc_nulls_last())
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = per_step.select(
-        *keys, F.sum("__step_sum").over(frame).cast(out_type).alias(out)
-    )
-    return _null_safe_join(df, totals, keys)
+    return per_step.select(*keys, F.sum("__step_sum").over(frame).cast(out_type).alias(out))
 
 
-def rank_descending(
+def running_total(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: str,
+    value: str,
+    out: str = "running_total",
+    out_type: str = "decimal(20,2)",
+) -> DataFrame:
+    """Add ``out`` to every row (see ``running_total_table``)."""
+    totals = running_total_table(df, partition_by, order_by, value, out, out_type)
+    return left_join_null_safe(df, totals, [*partition_by, order_by])
+
+
+def rank_table(
     df: DataFrame,
     partition_by: Sequence[str],
     value: str,
     out: str = "sales_rank",
 ) -> DataFrame:
-    """Add ``out``: 1 plus the number of rows of the same partition with a strictly
-    greater ``value``; NULL values count as greater than any number (``RANK()`` over
-    ``value DESC NULLS FIRST``: ties share a rank and leave gaps)."""
+    """One row per distinct (partition, value) with ``out``: 1 plus the number of rows
+    of the partition with a strictly greater value; NULL counts as greater than any
+    number (``RANK()`` over ``value DESC NULLS FIRST``)."""
     keys = [*partition_by, value]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     before = (
@@ -73,10 +83,19 @@ def rank_descending(
         .orderBy(F.col(value).desc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    ranks = counts.select(
+    return counts.select(
         *keys, (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int").alias(out)
     )
-    return _null_safe_join(df, ranks, keys)
+
+
+def rank_descending(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    value: str,
+    out: str = "sales_rank",
+) -> DataFrame:
+    """Add ``out`` to every row (see ``rank_table``)."""
+    return left_join_null_safe(df, rank_table(df, partition_by, value, out), [*partition_by, value])
 
 
 def latest_per_key(

@@ -26,7 +26,14 @@ from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.text import first_match_label
 from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.graph import follow_parents
-from ledgerlake.operators.windows import latest_per_key, rank_descending, running_total
+from ledgerlake.operators.windows import (
+    latest_per_key,
+    left_join_null_safe,
+    rank_descending,
+    rank_table,
+    running_total,
+    running_total_table,
+)
 from ledgerlake.session import scratch_path
 from ledgerlake.sources.session_tables import create_temp_table, insert_into_temp
 from ledgerlake.sources.tables import read_table
@@ -78,8 +85,10 @@ def build_report(
     """Report columns for ``pairs``; windows and category lists are taken per
     ``period_keys`` (empty for a single period, ``["sale_month"]`` for monthly)."""
     region = ["customer_region", *period_keys]
-    with_total = running_total(pairs, region, "sale_date", "sale_amount")
-    with_rank = rank_descending(with_total, region, "sale_amount")
+    totals = running_total_table(pairs, region, "sale_date", "sale_amount")
+    ranks = rank_table(pairs, region, "sale_amount")
+    with_total = left_join_null_safe(pairs, totals, [*region, "sale_date"])
+    with_rank = left_join_null_safe(with_total, ranks, [*region, "sale_amount"])
     cats = category_counts(period_sales, ["customer_id", *period_keys])
     joined = with_rank.join(cats, ["customer_id", *period_keys], "left")
     return joined.select(
