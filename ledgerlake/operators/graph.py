@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.session import materialize
@@ -31,11 +31,22 @@ class _RoundStore:
 
     Writing the state (rather than caching it) truncates the logical plan, which
     would otherwise double with every self-join round, and gives the next round's
-    planner the state's real size. A lost executor costs at most one round.
+    planner the state's real size. A lost executor costs at most one round. The
+    round's progress counters are observed during the same write, so checking for
+    convergence costs no extra job.
     """
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        return materialize(df, "graph-round")
+    def keep(self, df: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
+        progress = Observation("graph-progress")
+        observed = df.observe(
+            progress,
+            F.sum((F.col("best").isNotNull() | F.col("missing")).cast("long")).alias("found"),
+            F.sum(F.size("opens")).alias("open"),
+            F.count(F.lit(1)).alias("ids"),
+        )
+        kept = materialize(observed, "graph-round")
+        row = progress.get
+        return kept, (int(row["found"] or 0), int(row["open"] or 0), int(row["ids"] or 0))
 
     def release(self) -> None:
         return None
@@ -85,9 +96,8 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
             .alias("opens"),
         )
     )
-    state = store.keep(_regroup(seeds))
+    state, (found, still_open, total) = store.keep(_regroup(seeds))
     step = 1
-    found, still_open, total = _progress(state)
     for _ in range(_rounds_for(total)):
         if still_open == 0:
             break
@@ -111,12 +121,11 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
             F.col("t_opens").alias("opens"),
         )
         kept = state.select("node", "best", "missing", F.array().cast("array<bigint>").alias("opens"))
-        state = store.keep(_regroup(kept.unionByName(hop)))
+        state, (now_found, still_open, _) = store.keep(_regroup(kept.unionByName(hop)))
         step *= 2
         # Distances along a path are contiguous: if no node resolved (or learned of a
         # missing ancestor) just beyond the previous round's reach, none ever will, and
         # the remaining open ids only circle through cycles.
-        now_found, still_open, _ = _progress(state)
         if now_found == found:
             break
         found = now_found
@@ -145,16 +154,6 @@ def _regroup(rows: DataFrame) -> DataFrame:
     )
 
 
-def _progress(state: DataFrame) -> tuple[int, int, int]:
-    """(ids with a root or a missing ancestor, open pointers, ids), in one job."""
-    row = state.agg(
-        F.sum((F.col("best").isNotNull() | F.col("missing")).cast("long")).alias("found"),
-        F.sum(F.size("opens")).alias("open"),
-        F.count(F.lit(1)).alias("ids"),
-    ).first()
-    return int(row["found"] or 0), int(row["open"] or 0), int(row["ids"] or 0)
-
-
 def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Follow single-parent links from every node to the top of its chain.
 
@@ -180,11 +179,9 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.when(status.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         status.alias("status"),
     )
-    store = _RoundStore()
-    state = store.keep(state)
-    max_rounds = _rounds_for(nodes.count())
-    for _ in range(max_rounds):
-        if state.filter(F.col("status").isNull()).isEmpty():
+    state, (resolved_count, open_count, total) = _keep_chain_state(state)
+    for _ in range(_rounds_for(total)):
+        if open_count == 0:
             break
         hop = state.select(
             F.col("node").alias("__h_node"),
@@ -201,9 +198,14 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
             (F.col("dist") + F.col("__h_dist")).alias("dist"),
             F.col("__h_status").alias("status"),
         )
-        state = store.keep(state.filter(F.col("status").isNotNull()).unionByName(advanced))
-    state = materialize(state, "graph-result")
-    store.release()
+        state, (now_resolved, open_count, _) = _keep_chain_state(
+            state.filter(F.col("status").isNotNull()).unionByName(advanced)
+        )
+        # Chain lengths are contiguous along a chain: a round that resolves nothing
+        # leaves only nodes whose chain runs into a cycle.
+        if now_resolved == resolved_count:
+            break
+        resolved_count = now_resolved
     resolved = F.col("status").isNotNull() & (F.col("status") != "ambiguous")
     return state.select(
         "node",
@@ -213,6 +215,19 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _keep_chain_state(df: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
+    progress = Observation("chain-progress")
+    observed = df.observe(
+        progress,
+        F.sum(F.col("status").isNotNull().cast("long")).alias("resolved"),
+        F.sum(F.col("status").isNull().cast("long")).alias("open"),
+        F.count(F.lit(1)).alias("nodes"),
+    )
+    kept = materialize(observed, "graph-round")
+    row = progress.get
+    return kept, (int(row["resolved"] or 0), int(row["open"] or 0), int(row["nodes"] or 0))
+
+
 def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFrame, list[DataFrame]]:
     """Number of descendants of every node of a forest, by doubling.
 
