@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.windows import left_join_null_safe
+from ledgerlake.operators.joins import left_join_null_safe
 
 
 def bounded_distinct_count(

@@ -21,15 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``right`` (unique on ``keys``) to ``left`` with NULL equal to NULL."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
-    joined = left.join(renamed, cond, "left")
-    return joined.drop(*[f"__r_{k}" for k in keys])
+from ledgerlake.operators.joins import left_join_null_safe
 
 
 def running_total_table(

@@ -26,9 +26,9 @@ from ledgerlake.functions.dates import month_start
 from ledgerlake.functions.text import first_match_label
 from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.graph import follow_parents
+from ledgerlake.operators.joins import left_join_null_safe
 from ledgerlake.operators.windows import (
     latest_per_key,
-    left_join_null_safe,
     rank_descending,
     rank_table,
     running_total,
