@@ -1,4 +1,5 @@
-"""Incremental load on the original seed rows and on rows built to hit every outcome."""
+"""Incremental load on five sample rows with hand-worked results and on rows built to
+hit every outcome."""
 
 import datetime as dt
 

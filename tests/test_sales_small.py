@@ -1,4 +1,4 @@
-"""Sales jobs on small hand-built tables: the five seed sales of the original report,
+"""Sales jobs on small hand-built tables: five sample sales with hand-worked results,
 plus odd rows (NULL amounts and dates, ties, band edges, unknown customers)."""
 
 import datetime as dt
