@@ -255,7 +255,9 @@ def entity_load_all_batches(
     try:
         by_batch = read_current(spark, by_batch_path, increment.schema)
     except FileNotFoundError:
-        replace_table(increment, by_batch_path, partition_by=["batch_id"])
+        replace_table(
+            increment.hint("rebalance", "batch_id"), by_batch_path, partition_by=["batch_id"]
+        )
         by_batch = read_current(spark, by_batch_path, increment.schema)
 
     batch_ids = [

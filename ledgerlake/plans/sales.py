@@ -152,7 +152,11 @@ def monthly_sales_report(
         read_table(spark, tables_dir, "customer_dim"),
     )
     target = output_dir or scratch_path(spark, "monthly_sales_report")
-    replace_table(report, target, partition_by=["sale_month"])
+    # Rebalance by month before the partitioned write: adaptive execution groups each
+    # month's rows into few tasks (splitting a busy month, merging small ones), so the
+    # output has a few files per month instead of one per task and month.
+    balanced = report.hint("rebalance", "sale_month")
+    replace_table(balanced, target, partition_by=["sale_month"])
     return read_current(spark, target, report.schema).select(*REPORT_COLUMNS)
 
 
