@@ -98,33 +98,17 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
     )
     state, (found, still_open, total) = store.keep(_regroup(seeds))
     step = 1
-    for _ in range(_rounds_for(total)):
-        if still_open == 0:
-            break
-        pointing = state.select("node", F.explode("opens").alias("anc"))
-        target = state.select(
-            F.col("node").alias("anc"),
-            F.col("best").alias("t_best"),
-            F.col("missing").alias("t_missing"),
-            F.col("opens").alias("t_opens"),
-        )
-        hop = pointing.join(target, "anc").select(
-            "node",
-            F.when(
-                F.col("t_best").isNotNull(),
-                F.struct(
-                    (F.col("t_best.dist") + F.lit(step)).alias("dist"),
-                    F.col("t_best.root").alias("root"),
-                ),
-            ).alias("best"),
-            F.col("t_missing").alias("missing"),
-            F.col("t_opens").alias("opens"),
-        )
-        kept = state.select("node", "best", "missing", F.array().cast("array<bigint>").alias("opens"))
-        state, (now_found, still_open, _) = store.keep(_regroup(kept.unionByName(hop)))
-        step *= 2
+    rounds = 0
+    max_rounds = _rounds_for(total)
+    while still_open and rounds < max_rounds:
+        # Two doubling rounds per written state: half the writes, and the plan of the
+        # second round reads the first one's state twice (the shared exchange is reused).
+        first = _advance(state, step)
+        state, (now_found, still_open, _) = store.keep(_advance(first, step * 2))
+        step *= 4
+        rounds += 2
         # Distances along a path are contiguous: if no node resolved (or learned of a
-        # missing ancestor) just beyond the previous round's reach, none ever will, and
+        # missing ancestor) just beyond the previous rounds' reach, none ever will, and
         # the remaining open ids only circle through cycles.
         if now_found == found:
             break
@@ -136,6 +120,32 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
     return reached, missing
 
 
+def _advance(state: DataFrame, step: int) -> DataFrame:
+    """One doubling round: every open id takes over the state of the id it points at,
+    which lies exactly ``step`` links up."""
+    pointing = state.select("node", F.explode("opens").alias("anc"))
+    target = state.select(
+        F.col("node").alias("anc"),
+        F.col("best").alias("t_best"),
+        F.col("missing").alias("t_missing"),
+        F.col("opens").alias("t_opens"),
+    )
+    hop = pointing.join(target, "anc").select(
+        "node",
+        F.when(
+            F.col("t_best").isNotNull(),
+            F.struct(
+                (F.col("t_best.dist") + F.lit(step)).alias("dist"),
+                F.col("t_best.root").alias("root"),
+            ),
+        ).alias("best"),
+        F.col("t_missing").alias("missing"),
+        F.col("t_opens").alias("opens"),
+    )
+    kept = state.select("node", "best", "missing", F.array().cast("array<bigint>").alias("opens"))
+    return _regroup(kept.unionByName(hop))
+
+
 def _regroup(rows: DataFrame) -> DataFrame:
     """One row per id: nearest root, any missing ancestor, and the distinct open ids
     (dropped once a root is known)."""
