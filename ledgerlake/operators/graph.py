@@ -245,43 +245,66 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
     2^k-th ancestor of z and ``D_k(x)`` the descendants of x at distance 1..2^k:
     ``D_{k+1}(x) = D_k(x) + sum of D_k(z) over z with A_k(z) = x``.
 
-    Each round writes one table holding both the jump rows (z, A_k(z)) and the counts
-    (x, D_k(x)). Returns ``(counts, jumps)``: ``counts`` has ``node, below`` for nodes
-    with at least one descendant; ``jumps[k]`` has ``node, anc`` = (z, A_k(z)).
+    Two doublings are planned per written table, which holds the jump rows
+    (z, A_k(z)) of both levels and the latest counts. Returns ``(counts, jumps)``:
+    ``counts`` has ``node, below`` for nodes with at least one descendant; ``jumps[k]``
+    has ``node, anc`` = (z, A_k(z)).
     """
     jump = parent_of.select("node", F.col("parent").alias("anc"))
     below = jump.groupBy(F.col("anc").alias("node")).agg(F.count(F.lit(1)).alias("below"))
-    state = _cached(_level(jump, below))
-    levels = [state]
-    span = 1
+    state = _cached(_level([(jump, 0)], below))
+    jumps = [_jumps_at(state, 0)]
+    level, span = 0, 1
     while span < max_depth:
-        jump = state.filter(F.col("kind") == "jump").select("node", "anc")
-        below = state.filter(F.col("kind") == "below").select("node", F.col("n").alias("below"))
-        carried = jump.join(below, "node").groupBy(F.col("anc").alias("node")).agg(
-            F.sum("below").alias("extra")
-        )
-        below = below.join(carried, "node", "full").select(
-            "node",
-            (F.coalesce(F.col("below"), F.lit(0)) + F.coalesce(F.col("extra"), F.lit(0))).alias("below"),
-        )
-        jump = (
-            jump.alias("a")
-            .join(jump.alias("b"), F.col("a.anc") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc"))
-        )
-        state = _cached(_level(jump, below))
-        levels.append(state)
-        span *= 2
-    jumps = [lvl.filter(F.col("kind") == "jump").select("node", "anc") for lvl in levels]
-    counts = state.filter(F.col("kind") == "below").select("node", F.col("n").alias("below"))
-    return counts, jumps
-
-
-def _level(jump: DataFrame, below: DataFrame) -> DataFrame:
-    return jump.select("node", F.lit("jump").alias("kind"), "anc", F.lit(None).cast("bigint").alias("n")).unionByName(
-        below.select("node", F.lit("below").alias("kind"), F.lit(None).cast("bigint").alias("anc"),
-                     F.col("below").cast("bigint").alias("n"))
+        jump, below = _jumps_at(state, level), _counts_in(state)
+        planned = []
+        for _ in range(2):
+            if span >= max_depth:
+                break
+            jump, below = _double(jump, below)
+            level, span = level + 1, span * 2
+            planned.append((jump, level))
+        state = _cached(_level(planned, below))
+        jumps.extend(_jumps_at(state, lvl) for _, lvl in planned)
+    return _counts_in(state), jumps
+
+
+def _double(jump: DataFrame, below: DataFrame) -> tuple[DataFrame, DataFrame]:
+    carried = jump.join(below, "node").groupBy(F.col("anc").alias("node")).agg(
+        F.sum("below").alias("extra")
     )
+    below = below.join(carried, "node", "full").select(
+        "node",
+        (F.coalesce(F.col("below"), F.lit(0)) + F.coalesce(F.col("extra"), F.lit(0))).alias("below"),
+    )
+    jump = (
+        jump.alias("a")
+        .join(jump.alias("b"), F.col("a.anc") == F.col("b.node"))
+        .select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc"))
+    )
+    return jump, below
+
+
+def _jumps_at(state: DataFrame, level: int) -> DataFrame:
+    return state.filter((F.col("kind") == "jump") & (F.col("level") == level)).select("node", "anc")
+
+
+def _counts_in(state: DataFrame) -> DataFrame:
+    return state.filter(F.col("kind") == "below").select("node", F.col("n").alias("below"))
+
+
+def _level(jumps: list[tuple[DataFrame, int]], below: DataFrame) -> DataFrame:
+    null_long = F.lit(None).cast("bigint")
+    table = below.select(
+        "node", F.lit("below").alias("kind"), F.lit(None).cast("int").alias("level"),
+        null_long.alias("anc"), F.col("below").cast("bigint").alias("n"),
+    )
+    for jump, level in jumps:
+        table = table.unionByName(
+            jump.select("node", F.lit("jump").alias("kind"), F.lit(level).alias("level"),
+                        "anc", null_long.alias("n"))
+        )
+    return table
 
 
 def ancestors_or_self(starts: DataFrame, jumps: list[DataFrame]) -> DataFrame:
