@@ -2,11 +2,11 @@
 
 A breadth-first walk down a reporting line of depth D takes D Spark jobs. Pointer
 jumping takes about log2(D): in round k every unresolved node holds the ancestors it
-reaches in exactly 2^k links, and one self-join doubles that distance. Each round's
-state is written to the shared checkpoint folder, which keeps the lineage flat and
-lets a lost executor recompute only the current round.
+reaches in exactly 2^k links, and one self-join doubles that distance. The state is
+written to the shared checkpoint folder every one or two rounds, which keeps the
+lineage flat and lets a lost executor recompute only the latest rounds.
 
-Two variants:
+Operators:
 
 ``climb_to_roots``  nodes may have several parents (an id held by several rows). For
     every node it finds the fewest links to a root and the smallest root at that
@@ -14,6 +14,8 @@ Two variants:
     resolve sit on, or only lead into, cycles.
 ``follow_parents``  each node has at most one parent. It follows the chain to its top
     and reports the top, the number of links, and how the chain ended.
+``tree_descendant_counts``  subtree sizes of a forest, with the 2^k-th ancestor tables.
+``ancestors_or_self``  the ancestor chains of a few start nodes, from those tables.
 """
 
 from __future__ import annotations
@@ -48,11 +50,9 @@ class _RoundStore:
         row = progress.get
         return kept, (int(row["found"] or 0), int(row["open"] or 0), int(row["ids"] or 0))
 
-    def release(self) -> None:
-        return None
 
 
-def _cached(df: DataFrame) -> DataFrame:
+def _written(df: DataFrame) -> DataFrame:
     return materialize(df, "graph-round")
 
 
@@ -252,7 +252,7 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
     """
     jump = parent_of.select("node", F.col("parent").alias("anc"))
     below = jump.groupBy(F.col("anc").alias("node")).agg(F.count(F.lit(1)).alias("below"))
-    state = _cached(_level([(jump, 0)], below))
+    state = _written(_level([(jump, 0)], below))
     jumps = [_jumps_at(state, 0)]
     level, span = 0, 1
     while span < max_depth:
@@ -264,7 +264,7 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
             jump, below = _double(jump, below)
             level, span = level + 1, span * 2
             planned.append((jump, level))
-        state = _cached(_level(planned, below))
+        state = _written(_level(planned, below))
         jumps.extend(_jumps_at(state, lvl) for _, lvl in planned)
     return _counts_in(state), jumps
 
