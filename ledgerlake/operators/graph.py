@@ -190,29 +190,13 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
         status.alias("status"),
     )
     state, (resolved_count, open_count, total) = _keep_chain_state(state)
-    for _ in range(_rounds_for(total)):
-        if open_count == 0:
-            break
-        hop = state.select(
-            F.col("node").alias("__h_node"),
-            F.col("anc").alias("__h_anc"),
-            F.col("dist").alias("__h_dist"),
-            F.col("status").alias("__h_status"),
-        )
-        open_rows = state.filter(F.col("status").isNull()).join(
-            hop, F.col("anc") == F.col("__h_node")
-        )
-        advanced = open_rows.select(
-            "node",
-            F.col("__h_anc").alias("anc"),
-            (F.col("dist") + F.col("__h_dist")).alias("dist"),
-            F.col("__h_status").alias("status"),
-        )
-        state, (now_resolved, open_count, _) = _keep_chain_state(
-            state.filter(F.col("status").isNotNull()).unionByName(advanced)
-        )
-        # Chain lengths are contiguous along a chain: a round that resolves nothing
-        # leaves only nodes whose chain runs into a cycle.
+    rounds = 0
+    while open_count and rounds < _rounds_for(total):
+        # Two jumps per written state.
+        state, (now_resolved, open_count, _) = _keep_chain_state(_jump(_jump(state)))
+        rounds += 2
+        # Chain lengths are contiguous along a chain: rounds that resolve nothing leave
+        # only nodes whose chain runs into a cycle.
         if now_resolved == resolved_count:
             break
         resolved_count = now_resolved
@@ -225,6 +209,28 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _jump(state: DataFrame) -> DataFrame:
+    """Every open node takes over the pointer, distance and status of the node it
+    points at."""
+    hop = state.select(
+        F.col("node").alias("__h_node"),
+        F.col("anc").alias("__h_anc"),
+        F.col("dist").alias("__h_dist"),
+        F.col("status").alias("__h_status"),
+    )
+    advanced = (
+        state.filter(F.col("status").isNull())
+        .join(hop, F.col("anc") == F.col("__h_node"))
+        .select(
+            "node",
+            F.col("__h_anc").alias("anc"),
+            (F.col("dist") + F.col("__h_dist")).alias("dist"),
+            F.col("__h_status").alias("status"),
+        )
+    )
+    return state.filter(F.col("status").isNotNull()).unionByName(advanced)
+
+
 def _keep_chain_state(df: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
     progress = Observation("chain-progress")
     observed = df.observe(
