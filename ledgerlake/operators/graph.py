@@ -315,11 +315,13 @@ def _level(jumps: list[tuple[DataFrame, int]], below: DataFrame) -> DataFrame:
 
 def ancestors_or_self(starts: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """All (start, ancestor-or-self) pairs for a small set of ``starts`` (column
-    ``node``), using the jump tables of ``tree_descendant_counts``."""
+    ``node``), using the jump tables of ``tree_descendant_counts``: after applying the
+    jumps of 1, 2, ..., 2^k links the pairs cover every distance up to 2^(k+1) - 1.
+    Each level is written before the next reads it, so no level is recomputed."""
     pairs = starts.select(F.col("node").alias("start"), F.col("node").alias("anc"))
     for jump in jumps:
         up = pairs.join(
             jump.select(F.col("node").alias("anc"), F.col("anc").alias("__up")), "anc"
         ).select("start", F.col("__up").alias("anc"))
-        pairs = pairs.unionByName(up).distinct()
+        pairs = _written(pairs.unionByName(up).distinct())
     return pairs
