@@ -2,9 +2,9 @@
 
 A breadth-first walk down a reporting line of depth D takes D Spark jobs. Pointer
 jumping takes about log2(D): in round k every unresolved node holds the ancestors it
-reaches in exactly 2^k links, and one self-join doubles that distance. The state is
-written to the shared checkpoint folder every one or two rounds, which keeps the
-lineage flat and lets a lost executor recompute only the latest rounds.
+reaches in exactly 2^k links, and one self-join doubles that distance. Each round's
+state is written to the shared checkpoint folder, which keeps the lineage flat and
+lets a lost executor recompute only the current round.
 
 Operators:
 
@@ -101,12 +101,11 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
     rounds = 0
     max_rounds = _rounds_for(total)
     while still_open and rounds < max_rounds:
-        # Two doubling rounds per written state: half the writes, and the plan of the
-        # second round reads the first one's state twice (the shared exchange is reused).
-        first = _advance(state, step)
-        state, (now_found, still_open, _) = store.keep(_advance(first, step * 2))
-        step *= 4
-        rounds += 2
+        # One round per written state: a round reads its input three times, so planning
+        # two rounds together would recompute the first one.
+        state, (now_found, still_open, _) = store.keep(_advance(state, step))
+        step *= 2
+        rounds += 1
         # Distances along a path are contiguous: if no node resolved (or learned of a
         # missing ancestor) just beyond the previous rounds' reach, none ever will, and
         # the remaining open ids only circle through cycles.
@@ -192,9 +191,8 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
     state, (resolved_count, open_count, total) = _keep_chain_state(state)
     rounds = 0
     while open_count and rounds < _rounds_for(total):
-        # Two jumps per written state.
-        state, (now_resolved, open_count, _) = _keep_chain_state(_jump(_jump(state)))
-        rounds += 2
+        state, (now_resolved, open_count, _) = _keep_chain_state(_jump(state))
+        rounds += 1
         # Chain lengths are contiguous along a chain: rounds that resolve nothing leave
         # only nodes whose chain runs into a cycle.
         if now_resolved == resolved_count:
@@ -251,8 +249,9 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
     2^k-th ancestor of z and ``D_k(x)`` the descendants of x at distance 1..2^k:
     ``D_{k+1}(x) = D_k(x) + sum of D_k(z) over z with A_k(z) = x``.
 
-    Two doublings are planned per written table, which holds the jump rows
-    (z, A_k(z)) of both levels and the latest counts. Returns ``(counts, jumps)``:
+    Each doubling writes one table holding its jump rows (z, A_k(z)) and the counts;
+    a doubling reads its input several times, so it is never planned together with
+    the next one. Returns ``(counts, jumps)``:
     ``counts`` has ``node, below`` for nodes with at least one descendant; ``jumps[k]``
     has ``node, anc`` = (z, A_k(z)).
     """
@@ -263,13 +262,9 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
     level, span = 0, 1
     while span < max_depth:
         jump, below = _jumps_at(state, level), _counts_in(state)
-        planned = []
-        for _ in range(2):
-            if span >= max_depth:
-                break
-            jump, below = _double(jump, below)
-            level, span = level + 1, span * 2
-            planned.append((jump, level))
+        jump, below = _double(jump, below)
+        level, span = level + 1, span * 2
+        planned = [(jump, level)]
         state = _written(_level(planned, below))
         jumps.extend(_jumps_at(state, lvl) for _, lvl in planned)
     return _counts_in(state), jumps
