@@ -6,10 +6,17 @@ Every function takes the session and the folder of the raw tables (``documents.p
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from ledgerlake.llm.bpe import ByteBpe, decode_tokens, encode_texts
 from ledgerlake.llm.language import identify_languages, learn_languages
+from ledgerlake.llm.mixing import mix_sources
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,3 +35,32 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = learn_languages(docs.where(~F.col("held_out")))
     found = identify_languages(docs.select("doc_id", "text", "held_out"), model)
     return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+@F.arrow_udf(StringType())
+def _decimal_digest(tokens: pa.Array) -> pa.Array:
+    """SHA-256 of each list of numbers, written in decimal and joined by commas."""
+    written = map(",".join, (map(str, ids.values.to_numpy().tolist()) for ids in tokens))
+    return pa.array([hashlib.sha256(x.encode()).hexdigest() for x in written], pa.string())
+
+
+def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document as digests: number of ids, SHA-256 of the ids written in
+    decimal with commas, and SHA-256 of the bytes that the ids decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    bpe = ByteBpe.from_file(path)
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    coded = decode_tokens(encode_texts(docs, bpe), bpe)
+    return coded.select(
+        "doc_id",
+        F.size("tokens").cast("bigint").alias("n_tokens"),
+        _decimal_digest("tokens").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of each document, with its source's target."""
+    mixed = mix_sources(_table(spark, tables_dir, "documents"))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken)
