@@ -16,7 +16,12 @@ from pyspark.sql.types import StringType
 
 from ledgerlake.llm.bpe import ByteBpe, decode_tokens, encode_texts
 from ledgerlake.llm.language import identify_languages, learn_languages
+from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.mixing import mix_sources
+from ledgerlake.llm.surrogates import replace_private_data
+
+#: Key of the surrogates where none is configured; production sets its own secret.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "example key, not a secret")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +69,27 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mix_sources(_table(spark, tables_dir, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document: where the phrases stand, the labels that
+    they give, and all labels with the share of the best covered wording."""
+    found = find_licenses(_table(spark, tables_dir, "documents"))
+    all_labels = F.array_union("phrase_labels", F.col("notices.label"))
+    cover = F.coalesce(F.array_max(F.col("notices.cover")), F.lit(0.0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrase_starts").cast("bigint").alias("n_base"),
+        F.array_min("phrase_starts").alias("first_word"),
+        F.array_max("phrase_starts").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.sort_array(all_labels), ",").alias("labels"),
+        F.when(F.size("phrase_starts") > 0, 1.0).otherwise(cover).alias("score"),
+    )
+
+
+def private_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text with personal data and secrets replaced, and what was replaced."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return replace_private_data(docs, SURROGATE_KEY)
