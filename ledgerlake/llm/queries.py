@@ -18,6 +18,7 @@ from ledgerlake.llm.bpe import ByteBpe, decode_tokens, encode_texts
 from ledgerlake.llm.language import identify_languages, learn_languages
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.mixing import mix_sources
+from ledgerlake.llm.near_text import near_duplicates
 from ledgerlake.llm.surrogates import replace_private_data
 
 #: Key of the surrogates where none is configured; production sets its own secret.
@@ -93,3 +94,8 @@ def private_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text with personal data and secrets replaced, and what was replaced."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_private_data(docs, SURROGATE_KEY)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and which one stays."""
+    return near_duplicates(_table(spark, tables_dir, "documents"))
