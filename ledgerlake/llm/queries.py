@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ledgerlake.llm import near_vectors
 from ledgerlake.llm.bpe import ByteBpe, decode_tokens, encode_texts
 from ledgerlake.llm.language import identify_languages, learn_languages
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_text import near_duplicates
 from ledgerlake.llm.surrogates import replace_private_data
+from ledgerlake.llm.top_k import top_k
+from ledgerlake.llm.vectors import usable
 
 #: Key of the surrogates where none is configured; production sets its own secret.
 SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "example key, not a secret")
@@ -99,3 +102,20 @@ def private_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and which one stays."""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth one, components
+    being counted in whole 256ths."""
+    vectors = _table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = vectors.select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = top_k(vectors, vectors.where("id % 50 = 0"), 5)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each vector belongs to, and which one stays."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    found = near_vectors.near_duplicates(vectors.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    return found.withColumnRenamed("id", "vec_id")
