@@ -20,6 +20,7 @@ from ledgerlake.llm.language import identify_languages, learn_languages
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_text import near_duplicates
+from ledgerlake.llm.repeats import remove_repeats
 from ledgerlake.llm.surrogates import replace_private_data
 from ledgerlake.llm.top_k import top_k
 from ledgerlake.llm.vectors import usable
@@ -119,3 +120,17 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = _table(spark, tables_dir, "embeddings")
     found = near_vectors.near_duplicates(vectors.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
     return found.withColumnRenamed("id", "vec_id")
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document an earlier one holds in strings of 50 bytes or more, and
+    the SHA-256 of the rest."""
+    found = remove_repeats(_table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, x: total + x["bytes"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
