@@ -43,16 +43,17 @@ class Pieces:
             np.right_shift(got, 1, out=state[:n])
         return np.bincount(self.text, marks, self.texts)
 
-    def sum_weights(self, table: np.ndarray, weights: np.ndarray, root: int = 0) -> np.ndarray:
-        """Per text, the sum of the weights of all steps. ``table[state + symbol]`` holds the
-        next state's offset, ``weights`` the step's weight."""
+    def weigh(self, table: np.ndarray, weights: np.ndarray, root: int = 0) -> np.ndarray:
+        """The weight of the step at each byte. ``table[state + symbol]`` holds the next state's
+        offset, ``weights`` the step's weight."""
         state = np.full(len(self.text), root, np.int32)
         for step in range(int(self.warm.max(initial=0)), 0, -1):
             due = np.flatnonzero(self.warm >= step)
             state[due] = table[state[due] + self.symbols[self.begin[due] - step]]
-        total = np.zeros(len(self.text))
+        out = np.empty(len(self.symbols))
         for step, n in enumerate(self.running):
-            at = state[:n] + self.symbols[self.begin[:n] + step]
-            total[:n] += weights[at]
+            place = self.begin[:n] + step
+            at = state[:n] + self.symbols[place]
+            out[place] = weights[at]
             state[:n] = table[at]
-        return np.bincount(self.text, total, self.texts)
+        return out

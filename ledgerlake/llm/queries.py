@@ -21,6 +21,7 @@ from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_text import near_duplicates
 from ledgerlake.llm.repeats import remove_repeats
+from ledgerlake.llm.suffix_tree import score_texts
 from ledgerlake.llm.surrogates import replace_private_data
 from ledgerlake.llm.top_k import top_k
 from ledgerlake.llm.vectors import usable
@@ -134,3 +135,10 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a suffix tree and under word frequencies,
+    learned from nine documents out of ten; ``held_out`` marks the tenth."""
+    scored = score_texts(_table(spark, tables_dir, "documents"), _fold(10) != 0)
+    return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
