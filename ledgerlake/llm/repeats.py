@@ -27,6 +27,8 @@ SEGMENT_BYTES = 2 * LEAST_BYTES - ANCHOR_BYTES
 BUCKETS_PER_SHARE = 3
 #: Bytes of text whose anchors are found at once.
 ANCHOR_SLICE = 1 << 18
+#: Segments or suffixes whose bytes are compared at once.
+ROWS_AT_ONCE = 1 << 14
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -69,7 +71,8 @@ def _anchors(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     begins = np.ones(len(inside), bool)
     begins[1:] = (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1] + 1)
     first = np.flatnonzero(begins)
-    return inside[first], np.diff(first, append=len(inside)), hashes[anchor[first]], document[inside[first]]
+    # chosen for being small, the hashes have to be spread again
+    return inside[first], np.diff(first, append=len(inside)), mix(hashes[anchor[first]]), document[inside[first]]
 
 
 class Segments:
@@ -98,7 +101,10 @@ class Segments:
             x[kept] for x in (self.place, self.count, self.key, self.document)
         )
         self.sizes = self.count + LEAST_BYTES - 1
-        bytes_hash = content_hash(self.table(np.arange(len(kept))), self.sizes)
+        bytes_hash = np.empty(len(kept), np.uint64)
+        for i in range(0, len(kept), ROWS_AT_ONCE):
+            rows = np.arange(i, min(i + ROWS_AT_ONCE, len(kept)))
+            bytes_hash[rows] = content_hash(self.table(rows), self.sizes[rows])
         order = np.lexsort((self.document, bytes_hash, self.key))
         begins = np.ones(len(order), bool)
         begins[1:] = (bytes_hash[order[1:]] != bytes_hash[order[:-1]]) | (self.key[order[1:]] != self.key[order[:-1]])
@@ -156,15 +162,17 @@ def maximal_repeats(rows: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np
     padded = np.zeros((len(rows), 2 * width), np.uint8)
     padded[:, :width] = rows
     windows = np.lib.stride_tricks.sliding_window_view(padded.ravel(), width)
-    suffixes = windows[text * 2 * width + offset] if len(text) else np.empty((0, width), np.uint8)
+    place = text * 2 * width + offset
+    suffixes = windows[place] if len(text) else np.empty((0, width), np.uint8)
     order = np.argsort(suffixes.view(f"S{width}").ravel(), kind="stable")
-    text, offset, suffixes = text[order], offset[order], suffixes[order]
-    common = np.zeros(len(order), np.int64)
-    if len(order) > 1:
-        differ = suffixes[1:] != suffixes[:-1]
-        agree = np.where(differ.any(1), differ.argmax(1), width)
-        left = sizes[text] - offset
-        common[1:] = np.minimum(agree, np.minimum(left[1:], left[:-1]))
+    del suffixes
+    text, offset, place = text[order], offset[order], place[order]
+    common, left = np.zeros(len(order), np.int64), sizes[text] - offset
+    for i in range(1, len(order), ROWS_AT_ONCE):
+        near = windows[place[i - 1 : i + ROWS_AT_ONCE]]
+        differ = near[1:] != near[:-1]
+        common[i : i + len(differ)] = np.where(differ.any(1), differ.argmax(1), width)
+    common[1:] = np.minimum(common[1:], np.minimum(left[1:], left[:-1]))
     before = np.where(offset > 0, rows[text, offset - 1].astype(np.int64), -1 - np.arange(len(text))) if len(text) else text
     changes = np.cumsum(np.append(0, before[1:] != before[:-1])) if len(text) else text
     # runs without two different bytes before them hold no maximal repeat

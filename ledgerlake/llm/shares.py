@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text that one task holds.
-SHARE_BYTES = 12 << 20
+SHARE_BYTES = 3 << 20
 
 
 def deal_documents(docs: DataFrame) -> tuple[DataFrame, int]:
