@@ -17,6 +17,7 @@ from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_text import near_duplicates
 from ledgerlake.llm.queries import SURROGATE_KEY
 from ledgerlake.llm.surrogates import replace_private_data
+from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.session import materialize
 
 #: Rank file of the tokeniser, in the folder that TOKENIZER_DIR names.
@@ -33,8 +34,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Bring the sources to their target weights; a document taken twice appears twice."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
     return (
-        docs.join(copies, "doc_id")
+        docs.join(copies.hint("merge"), "doc_id")
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
         .select(docs.columns)
     )

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from ledgerlake.llm.text import utf8
+from ledgerlake.llm.text import limit_batches, utf8
 
 #: Split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 #: Words whose ids a task remembers before it starts afresh; affects speed alone.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Texts whose words are looked up together.
 TEXTS_AT_ONCE = 256
 
@@ -129,6 +129,7 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, offsets: bool = False) -> DataFr
     token begins; tokens that share a character, each holding some of its bytes, give the
     same number. Existing columns of these names are replaced.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(bpe)
 
     @F.arrow_udf("array<int>")
@@ -157,12 +158,12 @@ def decode_tokens(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     bytes). The result is binary because a token may end inside a character: ids cut at any
     place decode, and bytes joined before they are read as UTF-8 give back every character.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+    shared = docs.sparkSession.sparkContext.broadcast(bpe.tokens)
 
     @F.arrow_udf("binary")
     def decode(tokens: pa.Array) -> pa.Array:
         ids, starts = _ids(tokens)
-        token = shared.value.tokens.__getitem__
+        token = shared.value.__getitem__
         texts = [
             b"".join(map(token, ids[i:j].tolist()))
             for i, j in zip(starts[:-1], starts[1:], strict=True)

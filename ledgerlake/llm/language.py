@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlake.llm.automata import Pieces
-from ledgerlake.llm.text import lower_ascii, slices, utf8
+from ledgerlake.llm.text import limit_batches, lower_ascii, slices, utf8
 
 #: Language of texts that hold no letter.
 UNDETERMINED = "und"
 #: Passages of labelled text that a language's sample takes at most, and their characters.
 SAMPLE_PASSAGES = 160
 PASSAGE_CHARS = 200
+#: Bytes of text that are parsed together.
+SLICE_BYTES = 1 << 20
 
 _GAP = 0x20
 
@@ -162,7 +164,7 @@ def _identifier(model: LanguageModel, spark):
         data, starts = utf8(texts)
         best = np.empty(len(texts), np.int64)
         score = np.ones(len(texts))
-        for i, j in slices(starts):
+        for i, j in slices(starts, SLICE_BYTES):
             cost = model.costs(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
             best[i:j] = cost.argmin(1)
             if cost.shape[1] > 1:
@@ -183,6 +185,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     clear case. Texts that are null, empty or hold no letter give ``und`` and 0, and so does
     every text if the model has no languages.
     """
+    limit_batches(docs.sparkSession)
     has_letter: Column = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from ledgerlake.llm.text import mix, slices, utf8, word_starts
+from ledgerlake.llm.text import limit_batches, mix, slices, utf8, word_starts
 from ledgerlake.session import materialize
 
 #: Weights of the sources in code point order, repeating; null comes last.
@@ -147,6 +147,7 @@ def mix_sources(
     without words count in the number of documents only; a source without words has target 0.
     Draws depend on doc_id alone, so reruns agree. Repeated ids are settled each on its own.
     """
+    limit_batches(docs.sparkSession)
     sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
     targets = source_targets(sizes, weights, share, most_copies)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import component_labels, connected_components
-from ledgerlake.llm.text import mix, shingle_hashes, slices, utf8, word_hashes
+from ledgerlake.llm.text import limit_batches, mix, shingle_hashes, slices, utf8, word_hashes
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.session import materialize
 
@@ -219,6 +219,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     null or empty text or one without words has no shingle and no link. Rows that repeat a
     doc_id are reported each, with the group of one of them.
     """
+    limit_batches(docs.sparkSession)
     columns = "struct<n_shingles: bigint, low: bigint, high: bigint, registers: binary>"
     signature = F.arrow_udf(_signatures, columns).asNondeterministic()
     sketched = materialize(

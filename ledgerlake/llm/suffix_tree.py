@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.automata import Pieces
 from ledgerlake.llm.shares import bucket_bounds, deal_documents, joined, lengths, messages
-from ledgerlake.llm.text import lower_ascii, slices, utf8, word_hashes, word_starts
+from ledgerlake.llm.text import limit_batches, lower_ascii, slices, utf8, word_hashes, word_starts
 from ledgerlake.session import materialize
 
 #: Bytes of the longest context.
@@ -159,6 +159,7 @@ def grow_tree(counts: dict[bytes, dict[int, int]]) -> SuffixTree:
 def learn_tree(training: DataFrame) -> SuffixTree:
     """Count every context in all ``text`` of ``training`` and grow the tree from the frequent
     ones, of which at most (DEPTH + 1) / LEAST_SHARE exist whatever the corpus."""
+    limit_batches(training.sparkSession)
     text = training.select(F.coalesce("text", F.lit("")).alias("text"))
     grams = text.mapInArrow(_count_codes, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
     sizes = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.text import limit_batches
+
 #: Letters and digits that replace each other; the place in its own row is what changes.
 CLASSES = (
     "0123456789",
@@ -176,6 +178,7 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     column ``entities`` is replaced. The same key gives the same surrogates in every run;
     whoever has it can reverse them, so it must be kept secret.
     """
+    limit_batches(docs.sparkSession)
     secret = hashlib.sha256(key.encode()).digest()
     kind = "struct<text: string, entities: array<struct<kind: string, start: int, surrogate: string, entity: string>>>"
 

@@ -12,16 +12,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes that separate words: space and the controls from tab to carriage return.
 WHITE_SPACE = (0x20, *range(0x09, 0x0E))
 #: Bytes of text that are hashed at once; bounds the memory of a task.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
+#: Rows of a batch between Spark and a task's Python process, as texts are long rows.
+BATCH_ROWS = 1000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _POWER = np.uint64(0xD1342543DE82EF95)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let Arrow batches of this session hold at most BATCH_ROWS rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over the whole range (a bijection)."""
     x = values + _STEP
