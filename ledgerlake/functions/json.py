@@ -1,6 +1,6 @@
 """JSON access on text columns, through Spark's VARIANT type.
 
-Documents are parsed once with ``try_parse_json`` (invalid or empty text gives NULL,
+Documents are parsed with ``parse`` (invalid or empty text gives NULL,
 never an error) and read with ``try_variant_get``. Variant casts are permissive (a
 boolean casts to 1, an object to its JSON text), so each typed read first checks the
 JSON type of the value with ``schema_of_variant``:
@@ -23,13 +23,20 @@ _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse(text: Column) -> Column:
-    """Text to VARIANT; NULL for null, empty or malformed text."""
-    return F.try_parse_json(text)
+    """Text to VARIANT; NULL for null, empty or malformed text.
+
+    The parser stops after the first complete value, so the text is read inside a list and
+    as an object's value: only a text that is one whole value is valid in both. An object
+    that repeats a key is malformed.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(in_list.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
 
 
 def is_valid(text: Column) -> Column:
     """NULL for null text, else whether the text parses as JSON."""
-    return F.when(text.isNotNull(), F.try_parse_json(text).isNotNull())
+    return F.when(text.isNotNull(), parse(text).isNotNull())
 
 
 def json_type(doc: Column, path: str) -> Column:
@@ -68,4 +75,4 @@ def canonical(doc: Column) -> Column:
 
 def canonical_text(text: Column) -> Column:
     """Re-serialise JSON text compactly with sorted keys; NULL when null or invalid."""
-    return F.to_json(F.try_parse_json(text))
+    return F.to_json(parse(text))

@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def trimmed(text: Column) -> Column:
+    """Text without surrounding white space (spaces, tabs and line breaks)."""
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+
+
 def matches_whole(text: Column, pattern: str) -> Column:
     """Whether the entire text matches the regular expression ``pattern``.
 

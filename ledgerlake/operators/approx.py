@@ -1,13 +1,4 @@
-"""Distinct counts with a bounded relative error for every group, small or large.
-
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per group and is
-merged map-side, so a hot group costs one sketch per task. Its error is statistical,
-and for groups of a few dozen values a single hash collision already exceeds a few
-percent. Groups whose estimate is below ``exact_below`` are therefore recounted exactly
-from their distinct (group, value) pairs; that pass touches at most ``exact_below``
-pairs per small group. Larger groups keep the sketch estimate (relative standard
-deviation ``rsd``; with the default 0.01 a 5% error is five standard deviations).
-"""
+"""Distinct counts from one fixed-size sketch per group."""
 
 from __future__ import annotations
 
@@ -16,31 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.joins import left_join_null_safe
+#: Binary logarithm of a sketch's size; 14 keeps the standard error below 1%.
+SKETCH_SIZE = 14
 
 
-def bounded_distinct_count(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = 2000,
-) -> DataFrame:
-    """One row per distinct ``keys`` (NULLs group together) with ``out``: the number of
-    distinct non-null ``value``s, exact below ``exact_below`` and estimated above."""
-    sketch = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("__estimate"))
-    small = sketch.filter(F.col("__estimate") < exact_below).select(*keys)
-    pairs = df.filter(F.col(value).isNotNull()).select(*keys, value)
-    small_pairs = left_join_null_safe(
-        pairs, small.withColumn("__small", F.lit(True)), list(keys)
-    ).filter(F.col("__small").isNotNull())
-    exact = (
-        small_pairs.select(*keys, value)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    return left_join_null_safe(sketch, exact, list(keys)).select(
-        *keys, F.coalesce(F.col("__exact"), F.col("__estimate")).alias(out)
-    )
+def bounded_distinct_count(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """One row per distinct ``keys`` (NULLs group together) with ``out``: the estimated
+    number of distinct non-null ``value``s. Sketches are merged map-side, so a hot group
+    costs one sketch per task; a group without values counts 0."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_SIZE))
+    return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).alias(out))

@@ -42,7 +42,10 @@ class _RoundStore:
         progress = Observation("graph-progress")
         observed = df.observe(
             progress,
-            F.sum((F.col("best").isNotNull() | F.col("missing")).cast("long")).alias("found"),
+            # each of the two findings only ever grows, so their sum stands still if both do
+            F.sum(F.col("best").isNotNull().cast("long") + F.col("missing").cast("long")).alias(
+                "found"
+            ),
             F.sum(F.size("opens")).alias("open"),
             F.count(F.lit(1)).alias("ids"),
         )

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import json as js
+from ledgerlake.functions.text import trimmed
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.windows import latest_per_key
 from ledgerlake.sources.tables import read_table
@@ -49,7 +50,7 @@ def sale_tokens(details: Column, amount: Column, product: Column) -> Column:
 
 
 def labelled(sales: DataFrame) -> DataFrame:
-    label = F.lower(F.trim(F.col("product_category")))
+    label = F.lower(trimmed(F.col("product_category")))
     return sales.select(
         "sale_id",
         label.alias("label"),

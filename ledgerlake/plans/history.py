@@ -6,9 +6,9 @@ version_ts) instead of relying on a storage engine's time travel. A read "as of"
 picks, per id, the newest version written at or before it; retention drops versions no
 such read at or after the cutoff can return.
 
-Scale notes. Latest-version selection is a partial/final hash aggregate
+Scale notes. Latest-version selection is a partial/final sort aggregate
 (``latest_per_key``), so an id with a very long history ships one row per task. Retention
-needs, per id, only the newest version at or before the cutoff, another hash aggregate,
+needs, per id, only the newest version at or before the cutoff, another aggregate,
 joined back on id; no window sorts a whole id's history in one task.
 """
 

@@ -17,12 +17,12 @@ Steps of one load:
 Scale notes. The lookup is a few rows per source system and is broadcast after a size
 check. Target-key lookups are joins against the distinct target keys; the busy account
 is a hot key that adaptive skew-join handling splits. Newest-row selection is a
-partial/final hash aggregate (``latest_per_key``), not a window sort per key.
+partial/final sort aggregate (``latest_per_key``), not a window sort per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.approx import bounded_distinct_count
@@ -217,14 +217,61 @@ def distinct_accounts_per_platform_approx(spark: SparkSession, tables_dir: str)
     )
 
 
-def committed_progress(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(last applied batch_id, target version path) of an earlier run, if any."""
+PROGRESS_SCHEMA = "batch_id bigint, target string, row_count bigint, checksum bigint"
+
+
+def committed_progress(spark: SparkSession, root: str) -> list:
+    """The applied batches in order, each with the target version it led to and the number
+    and checksum of its rows."""
     try:
-        progress = read_current(spark, f"{root}/progress", "batch_id bigint, target string")
+        return read_current(spark, f"{root}/progress", PROGRESS_SCHEMA).orderBy("batch_id").collect()
     except FileNotFoundError:
-        return None
-    row = progress.first()
-    return (row["batch_id"], row["target"]) if row else None
+        return []
+
+
+def apply_pending(
+    spark: SparkSession,
+    root: str,
+    increment: DataFrame,
+    initial: DataFrame,
+    lookup: DataFrame,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Bring the target at ``root`` up to date with all of ``increment``, batch by batch.
+
+    Batches that are applied with the rows they have now are left alone. From the first
+    new or changed batch on, all are applied again to the target version before it, so
+    the result always equals a load of the same increments from the start.
+    """
+    rows = F.xxhash64(*increment.columns)
+    batches = (
+        increment.groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("row_count"), F.sum(F.shiftright(rows, 24)).alias("checksum"))
+        .orderBy("batch_id")
+        .collect()
+    )
+    applied = committed_progress(spark, root)
+    same = 0
+    for batch, old in zip(batches, applied, strict=False):
+        if (batch.batch_id, batch.row_count, batch.checksum) != (old.batch_id, old.row_count, old.checksum):
+            break
+        same += 1
+    applied, pending = applied[:same], batches[same:]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    if pending:
+        lookup = lookup.checkpoint(eager=True)
+        by_batch_path = f"{root}/increments_by_batch"
+        waiting = increment.filter(F.col("batch_id").between(pending[0].batch_id, pending[-1].batch_id))
+        replace_table(waiting.hint("rebalance", "batch_id"), by_batch_path, partition_by=["batch_id"])
+        by_batch = read_current(spark, by_batch_path, increment.schema)
+    for batch in pending:
+        rows_of_batch = by_batch.filter(F.col("batch_id") == F.lit(batch.batch_id)).select(*increment.columns)
+        before = applied[-1].target if applied else None
+        target = apply_batch(spark, root, rows_of_batch, batch.batch_id, before, initial, lookup)
+        applied.append(Row(batch_id=batch.batch_id, target=target, row_count=batch.row_count, checksum=batch.checksum))
+        replace_table(spark.createDataFrame(applied, PROGRESS_SCHEMA).coalesce(1), f"{root}/progress")
+    return current_target(spark, applied[-1].target if applied else None, initial)
 
 
 def entity_load_all_batches(
@@ -236,44 +283,15 @@ def entity_load_all_batches(
     """Run the incremental load batch by batch in ascending ``batch_id``.
 
     Each batch is staged against the current target and merged into it; after each
-    batch the new target is written as a new version, then a progress record
-    (batch_id, target version) is committed, and the batch's outcome audit is written.
-    A run started again with the same ``output_dir`` resumes after the last committed
-    batch; a batch whose target was written but whose progress was not is simply
-    applied again to the previous target, which gives the same result.
-
-    The increments are first written once partitioned by ``batch_id``, so each step
-    reads only its own batch. ``stop_after`` stops after that many batches (for
-    resumable runs in bounded steps). Returns the final target.
+    batch the new target is written as a new version, then the progress is committed,
+    and the batch's outcome audit is written. A run started again with the same
+    ``output_dir`` resumes after the last committed batch and picks up batches and rows
+    that arrived since (``apply_pending``). ``stop_after`` stops after that many batches
+    (for resumable runs in bounded steps). Returns the final target.
     """
     increment, initial, lookup = _inputs(spark, tables_dir)
     root = output_dir or scratch_path(spark, "entity_load_all_batches")
-    lookup = lookup.checkpoint(eager=True)
-
-    by_batch_path = f"{root}/increments_by_batch"
-    done = committed_progress(spark, root)
-    try:
-        by_batch = read_current(spark, by_batch_path, increment.schema)
-    except FileNotFoundError:
-        replace_table(
-            increment.hint("rebalance", "batch_id"), by_batch_path, partition_by=["batch_id"]
-        )
-        by_batch = read_current(spark, by_batch_path, increment.schema)
-
-    batch_ids = [
-        r[0] for r in by_batch.select("batch_id").distinct().orderBy("batch_id").collect()
-    ]
-    target_path = done[1] if done else None
-    applied = 0
-    for batch_id in batch_ids:
-        if done and batch_id <= done[0]:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        batch = by_batch.filter(F.col("batch_id") == F.lit(batch_id)).select(*increment.columns)
-        target_path = apply_batch(spark, root, batch, batch_id, target_path, initial, lookup)
-        applied += 1
-    return current_target(spark, target_path, initial)
+    return apply_pending(spark, root, increment, initial, lookup, stop_after)
 
 
 def current_target(spark: SparkSession, target_path: str | None, initial: DataFrame) -> DataFrame:
@@ -291,15 +309,9 @@ def apply_batch(
     initial: DataFrame,
     lookup: DataFrame,
 ) -> str:
-    """Stage one increment batch against the current target, write the batch's audit
-    and the new target version, then commit the progress record. Returns the path of
-    the new target version."""
+    """Stage one increment batch against the current target and write the batch's audit
+    and the new target version, whose path is returned."""
     target = current_target(spark, target_path, initial)
     staged = build_stage_increment(batch, lookup, target).checkpoint(eager=True)
     replace_table(build_load_audit(target, staged), f"{root}/audit/batch-{batch_id}")
-    new_path = replace_table(build_entity_upsert(target, staged), f"{root}/target")
-    replace_table(
-        spark.createDataFrame([(batch_id, new_path)], "batch_id bigint, target string"),
-        f"{root}/progress",
-    )
-    return new_path
+    return replace_table(build_entity_upsert(target, staged), f"{root}/target")

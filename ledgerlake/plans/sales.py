@@ -23,7 +23,7 @@ from ledgerlake.functions import json as js
 from ledgerlake.functions.arrays import empty_if_null, expand_counts, join_strings, wrap
 from ledgerlake.functions.bands import amount_band
 from ledgerlake.functions.dates import month_start
-from ledgerlake.functions.text import first_match_label
+from ledgerlake.functions.text import first_match_label, trimmed
 from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.graph import follow_parents
 from ledgerlake.operators.joins import left_join_null_safe
@@ -263,7 +263,7 @@ def monthly_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "customer_dim"),
     )
     return pairs.groupBy(
-        F.upper(F.trim(F.col("customer_region"))).alias("region"),
+        F.upper(trimmed(F.col("customer_region"))).alias("region"),
         month_start(F.col("sale_date")).alias("sale_month"),
     ).agg(
         F.count(F.lit(1)).alias("sale_count"),
@@ -429,12 +429,13 @@ def relative_date_staging(
     """Stage sales into a session table with dates re-based to ``today``.
 
     Each sale keeps its distance in days from the latest sale date, so the newest sale
-    is dated ``today`` and one sold ten days earlier is dated ten days before today.
+    is dated ``today`` and one sold ten days earlier is dated ten days before today. A sale
+    without a date stays without one.
     The session table ``view_name`` is created empty with its schema and the staged
     rows are inserted as a snapshot (reliable checkpoint in the shared checkpoint
     folder), so later changes to the sales table do not alter it.
     """
-    sales = read_table(spark, tables_dir, "shop_sales").filter(F.col("sale_date").isNotNull())
+    sales = read_table(spark, tables_dir, "shop_sales")
     today_col = F.current_date() if today is None else F.lit(_as_date(today))
     latest = sales.agg(F.max("sale_date")).first()[0]
     if latest is None:

@@ -43,6 +43,13 @@ def committed_versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(versions)
 
 
+def next_version(spark: SparkSession, path: str) -> int:
+    """Number after all versions at ``path``, those that a failed write left included."""
+    fs, root, _ = _filesystem(spark, path)
+    names = [x.getPath().getName() for x in fs.listStatus(root)] if fs.exists(root) else []
+    return 1 + max((int(x[len(_PREFIX):]) for x in names if x.startswith(_PREFIX)), default=0)
+
+
 def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/{_PREFIX}{version:08d}"
 
@@ -50,8 +57,7 @@ def version_path(path: str, version: int) -> str:
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the managed table at ``path``."""
     spark = df.sparkSession
-    existing = committed_versions(spark, path)
-    target = version_path(path, (existing[-1] if existing else 0) + 1)
+    target = version_path(path, next_version(spark, path))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -50,4 +50,4 @@ def test_json_filter_reads_only_the_document_column(spark, data_root):
 def test_latest_row_selection_is_a_hash_aggregate_not_a_window(spark, data_root):
     plan = plan_of(sales.sales_latest_version(spark, f"{data_root}/sf0.001"))
     assert "Window" not in plan
-    assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
+    assert "SortAggregate" in plan and "Window" not in plan

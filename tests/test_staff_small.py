@@ -66,3 +66,17 @@ def test_detail_fields_and_department_rollup(spark, scratch):
     rollup = {r.department: (r.employee_names, r.employee_count, r.salary_total) for r in staff.department_rollup(spark, tables).collect()}
     assert rollup["Sales"] == ("root one, two", 2, 151)
     assert rollup["IT"] == ("five", 1, -3)
+
+
+def test_rows_with_a_missing_second_manager_stay_reachable(spark, scratch):
+    links = [(1, None), (2, 1), (2, 901), (3, 2), (3, 902), (4, 3), (4, 903)]
+    rows = [(e, m, f"e{e}", None) for e, m in links]
+    tables = write_tables(spark, scratch, {"staff": (rows, DDL)})
+    reached = {(r.employee_id, r.manager_id) for r in staff.employee_hierarchy(spark, tables).collect()}
+    assert {(1, None), (2, 1), (3, 2), (4, 3)} <= reached
+    depth = {r.employee_id: r.depth for r in staff.employee_hierarchy_depth(spark, tables).collect()}
+    assert depth == {1: 0, 2: 1, 3: 2, 4: 3}
+    lost = {(r.employee_id, r.manager_id) for r in staff.unreachable_employees(spark, tables).collect()}
+    assert lost == {(2, 901), (3, 902), (4, 903)}
+    below = {r.employee_id: r.headcount for r in staff.subtree_headcount(spark, tables).collect()}
+    assert (below[1], below[2], below[3]) == (3, 2, 1)

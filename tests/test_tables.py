@@ -40,5 +40,21 @@ def test_snapshot_ignores_later_source_changes(spark, scratch):
 def test_relative_dates_keep_the_gap_to_the_latest_sale(spark, data_root):
     staged = sales.relative_date_staging(spark, f"{data_root}/sf0.001", today="2030-06-30")
     rows = staged.collect()
-    assert rows and max(r.sale_date for r in rows) == dt.date(2030, 6, 30)
+    assert rows and max(r.sale_date for r in rows if r.sale_date) == dt.date(2030, 6, 30)
     assert all(dt.date(2030, 6, 30) - r.sale_date == dt.timedelta(days=r.days_before_today) for r in rows)
+
+
+def test_a_table_can_be_written_after_a_failed_write(spark, scratch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from ledgerlake.sources.writers import read_current, replace_table
+
+    path = f"{scratch}/table"
+    replace_table(spark.range(3), path)
+    broken = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("bigint")).alias("id"))
+    with pytest.raises(Exception):
+        replace_table(broken, path)
+    assert read_current(spark, path).count() == 3
+    replace_table(spark.range(5), path)
+    assert read_current(spark, path).count() == 5
