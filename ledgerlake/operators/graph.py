@@ -25,7 +25,7 @@ import math
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ledgerlake.session import materialize
+from ledgerlake.session import RoundTable, materialize
 
 
 class _RoundStore:
@@ -38,6 +38,9 @@ class _RoundStore:
     convergence costs no extra job.
     """
 
+    def __init__(self) -> None:
+        self._table = RoundTable("graph-round")
+
     def keep(self, df: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
         progress = Observation("graph-progress")
         observed = df.observe(
@@ -49,12 +52,11 @@ class _RoundStore:
             F.sum(F.size("opens")).alias("open"),
             F.count(F.lit(1)).alias("ids"),
         )
-        kept = materialize(observed, "graph-round")
+        kept = self._table.keep(observed)
         row = progress.get
         return kept, (int(row["found"] or 0), int(row["open"] or 0), int(row["ids"] or 0))
 
 
-
 def _written(df: DataFrame) -> DataFrame:
     return materialize(df, "graph-round")
 
@@ -179,10 +181,11 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("__n"), F.min("parent").alias("parent")
     )
     known = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("__known"))
-    start = nodes.join(parents, "node", "left").join(known, "parent", "left")
+    # Most nodes have no parent; they stay out of the join on it, where they would all meet.
+    tops = nodes.join(parents, "node", "left_anti").select("node", F.lit("root").alias("status"))
+    start = nodes.join(parents, "node").join(known, "parent", "left")
     status = (
-        F.when(F.col("__n").isNull(), F.lit("root"))
-        .when(F.col("__n") > 1, F.lit("ambiguous"))
+        F.when(F.col("__n") > 1, F.lit("ambiguous"))
         .when(F.col("__known").isNull(), F.lit("absent"))
     )
     state = start.select(
@@ -190,11 +193,12 @@ def follow_parents(nodes: DataFrame, links: DataFrame) -> DataFrame:
         F.when(status.isNull(), F.col("parent")).otherwise(F.col("node")).alias("anc"),
         F.when(status.isNull(), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
         status.alias("status"),
-    )
-    state, (resolved_count, open_count, total) = _keep_chain_state(state)
+    ).unionByName(tops.select("node", F.col("node").alias("anc"), F.lit(0).alias("dist"), "status"))
+    table = RoundTable("chain-round")
+    state, (resolved_count, open_count, total) = _keep_chain_state(table, state)
     rounds = 0
     while open_count and rounds < _rounds_for(total):
-        state, (now_resolved, open_count, _) = _keep_chain_state(_jump(state))
+        state, (now_resolved, open_count, _) = _keep_chain_state(table, _jump(state))
         rounds += 1
         # Chain lengths are contiguous along a chain: rounds that resolve nothing leave
         # only nodes whose chain runs into a cycle.
@@ -232,7 +236,7 @@ def _jump(state: DataFrame) -> DataFrame:
     return state.filter(F.col("status").isNotNull()).unionByName(advanced)
 
 
-def _keep_chain_state(df: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
+def _keep_chain_state(table: RoundTable, df: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
     progress = Observation("chain-progress")
     observed = df.observe(
         progress,
@@ -240,7 +244,7 @@ def _keep_chain_state(df: DataFrame) -> tuple[DataFrame, tuple[int, int, int]]:
         F.sum(F.col("status").isNull().cast("long")).alias("open"),
         F.count(F.lit(1)).alias("nodes"),
     )
-    kept = materialize(observed, "graph-round")
+    kept = table.keep(observed)
     row = progress.get
     return kept, (int(row["resolved"] or 0), int(row["open"] or 0), int(row["nodes"] or 0))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -55,13 +55,48 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlake/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(df, name: str = "stage"):
+#: Spark removes the shuffle files of a query when it ends, not some time later.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as parquet below the shared checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but the re-read table carries its real
     file size as statistics, so iterative self-joins (pointer jumping) keep accurate
-    join-size estimates instead of compounding the estimates of earlier rounds.
+    join-size estimates instead of compounding the estimates of earlier rounds. The
+    shuffle files behind the table are removed as soon as it is written.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, scratch_path(df.sparkSession, name))
+
+
+class RoundTable:
+    """The state of an iterative job: every round's table replaces the one before it.
+
+    ``keep`` writes a round like ``materialize`` and then removes the table that the last
+    call wrote, so only the DataFrame of the latest call may be read.
+    """
+
+    def __init__(self, name: str) -> None:
+        self._name = name
+        self._path: str | None = None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        last, self._path = self._path, scratch_path(spark, self._name)
+        table = _write_and_read(df, self._path)
+        if last:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return table
