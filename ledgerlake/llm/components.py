@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import materialize
+from ledgerlake.session import RoundTable
 
 
 def component_labels(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -36,11 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     only its checksum reaches Spark's driver. No id's neighbours are gathered in one row.
     """
     a, b = links.columns
-    stars = materialize(
+    table = RoundTable("stars")
+    stars = table.keep(
         links.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("id"), F.least(a, b).alias("root"))
-        .distinct(),
-        "stars",
+        .distinct()
     )
 
     def checksum(state: DataFrame):
@@ -55,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = larger.distinct()
         lowest = larger.groupBy("id").agg(F.min("root").alias("low"))
         smaller = larger.join(lowest, "id").where("root <> low").select("root", "low")
-        stars = materialize(lowest.union(smaller).toDF("id", "root").distinct(), "stars")
+        stars = table.keep(lowest.union(smaller).toDF("id", "root").distinct())
         after = checksum(stars)
         if after == before:
             return stars.withColumnRenamed("root", "component")

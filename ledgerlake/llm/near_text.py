@@ -237,9 +237,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width))
         for k in range(REGISTERS // BAND)
     ]
-    buckets = classes.select("rep", F.explode(F.array(*bands)).alias("bucket"))
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("members_in_group")).where("members_in_group > 1")
-    members = materialize(buckets.join(crowded, "bucket"), "buckets")
+    buckets = classes.select(
+        "rep", F.xxhash64("rep", "low", "high").alias("member"), F.explode(F.array(*bands)).alias("bucket")
+    )
+    # near duplicates meet in most of their bands; buckets of the same members count once
+    crowded = (
+        buckets.groupBy("bucket")
+        .agg(F.count("*").alias("members_in_group"), F.bit_xor("member").alias("members"))
+        .where("members_in_group > 1")
+        .groupBy("members_in_group", "members")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("members")
+    )
+    members = materialize(buckets.drop("member").join(crowded, "bucket"), "buckets")
     sketches = _tiled(members, "bucket", SKETCH_TILE, 8192).join(
         classes.select("rep", "n_shingles", "registers"), "rep"
     )
