@@ -122,3 +122,13 @@ def timestamped_load(
     )
     insert_into(rows, target, schema)
     return spark.read.schema(schema).parquet(target)
+
+
+def history_versions_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record versions written per day and band of 1000 ids, to size retention windows.
+    Repeated rows are one version; versions without a time form a day of their own."""
+    versions = read_table(spark, tables_dir, "record_versions").distinct()
+    band = F.col("id") - F.pmod("id", F.lit(1000))
+    return versions.groupBy(
+        F.col("version_ts").cast("date").alias("version_day"), band.alias("id_band")
+    ).agg(F.count(F.lit(1)).alias("version_count"))

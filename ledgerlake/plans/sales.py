@@ -477,3 +477,35 @@ def sale_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("dist").cast("int").alias("depth"),
         (F.col("status") == "absent").alias("orphan"),
     )
+
+
+def customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each later month.
+
+    Every sale counts with its latest version; those without customer or date are left out.
+    Purchases are reduced to one row per customer and month before anything else, so a busy
+    customer costs no more than the months it bought in."""
+    sales = read_table(spark, tables_dir, "shop_sales")
+    latest = sales.groupBy("sale_id").agg(
+        F.max_by(F.struct("customer_id", "sale_date"), "loaded_at").alias("sale")
+    )
+    months = (
+        latest.select("sale.customer_id", month_start(F.col("sale.sale_date")).alias("month"))
+        .dropna()
+        .distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (
+        months.join(first, "customer_id")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    return active.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"),
+    )

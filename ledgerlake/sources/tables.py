@@ -35,6 +35,7 @@ SCHEMAS: dict[str, str] = {
         "employee_details string"
     ),
     "order_documents": "order_id bigint, order_data string",
+    "order_dates": "order_id bigint, order_date date",
     "record_versions": (
         "id bigint, data string, created_at timestamp_ntz, version_ts timestamp_ntz"
     ),

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "shop_sales", "customer_dim", "platform_systems", "system_overrides", "person_master",
-    "person_increments", "staff", "order_documents", "record_versions",
+    "person_increments", "staff", "order_documents", "order_dates", "record_versions",
 ]
 
 
