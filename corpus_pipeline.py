@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.bpe import ByteBpe, decode_tokens, encode_texts
+from ledgerlake.llm.bpe import ByteBpe, encode_and_decode
 from ledgerlake.llm.language import UNDETERMINED, identify_languages, learn_languages
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_text import near_duplicates
@@ -58,7 +58,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text: doc_id, lang, source, n_tokens, tokens, and whether the ids
     decode to the same bytes."""
     bpe = ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    coded = decode_tokens(encode_texts(docs, bpe), bpe)
+    coded = encode_and_decode(docs, bpe)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select(
         "doc_id", "lang", "source", F.size("tokens").alias("n_tokens"), "tokens", lossless.alias("lossless")

@@ -116,6 +116,20 @@ class ByteBpe:
         return np.frombuffer(b"".join(ids), np.int32), starts.astype(np.int32)
 
 
+def _encoded(bpe: ByteBpe, texts: pa.Array) -> pa.Array:
+    ids, starts = bpe.encode(pc.fill_null(texts, "").to_pylist())
+    return pa.ListArray.from_arrays(starts, ids)
+
+
+def _decoded(table: list[bytes], tokens: pa.Array) -> pa.Array:
+    ids, starts = _ids(tokens)
+    token = table.__getitem__
+    return pa.array(
+        [b"".join(map(token, ids[i:j].tolist())) for i, j in zip(starts[:-1], starts[1:], strict=True)],
+        pa.binary(),
+    )
+
+
 def _ids(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     tokens = pc.fill_null(tokens, pa.scalar([], tokens.type)) if tokens.null_count else tokens
     starts = tokens.offsets.to_numpy()
@@ -134,8 +148,7 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, offsets: bool = False) -> DataFr
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, starts = shared.value.encode(pc.fill_null(texts, "").to_pylist())
-        return pa.ListArray.from_arrays(starts, ids)
+        return _encoded(shared.value, texts)
 
     @F.arrow_udf("array<int>")
     def locate(texts: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -162,12 +175,21 @@ def decode_tokens(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(tokens: pa.Array) -> pa.Array:
-        ids, starts = _ids(tokens)
-        token = shared.value.__getitem__
-        texts = [
-            b"".join(map(token, ids[i:j].tolist()))
-            for i, j in zip(starts[:-1], starts[1:], strict=True)
-        ]
-        return pa.array(texts, pa.binary())
+        return _decoded(shared.value, tokens)
 
     return docs.withColumn("decoded", decode("tokens"))
+
+
+def encode_and_decode(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+    """``docs`` with ``tokens`` and ``decoded`` as ``encode_texts`` and ``decode_tokens`` give
+    them, in one pass: a task runs one Python process with one vocabulary instead of two."""
+    limit_batches(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(bpe)
+
+    @F.arrow_udf("struct<tokens: array<int>, decoded: binary>")
+    def code(texts: pa.Array) -> pa.Array:
+        tokens = _encoded(shared.value, texts)
+        return pa.StructArray.from_arrays([tokens, _decoded(shared.value.tokens, tokens)], ["tokens", "decoded"])
+
+    coded = docs.withColumn("tokens", code.asNondeterministic()("text"))
+    return coded.withColumns({"decoded": F.col("tokens.decoded"), "tokens": F.col("tokens.tokens")})

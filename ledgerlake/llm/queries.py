@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerlake.llm import near_vectors
-from ledgerlake.llm.bpe import ByteBpe, decode_tokens, encode_texts
+from ledgerlake.llm.bpe import ByteBpe, encode_and_decode
 from ledgerlake.llm.language import identify_languages, learn_languages
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.mixing import mix_sources
@@ -61,7 +61,7 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     bpe = ByteBpe.from_file(path)
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    coded = decode_tokens(encode_texts(docs, bpe), bpe)
+    coded = encode_and_decode(docs, bpe)
     return coded.select(
         "doc_id",
         F.size("tokens").cast("bigint").alias("n_tokens"),

@@ -132,6 +132,8 @@ def test_tokens_round_trip_and_offsets(docs):
     vocabulary = bpe.ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     extra = docs.sparkSession.createDataFrame([(30, "  a  b \n\n c d 漢字 🙂 it's\t", "", "", ""), (31, " x ", "", "", "")], DDL)
     coded = bpe.decode_tokens(bpe.encode_texts(docs.union(extra), vocabulary, offsets=True), vocabulary)
+    at_once = bpe.encode_and_decode(docs.union(extra), vocabulary).select("doc_id", "tokens", "decoded")
+    assert at_once.exceptAll(coded.select(at_once.columns)).count() == 0
     for row in coded.collect():
         text = row.text or ""
         assert bytes(row.decoded).decode() == text
