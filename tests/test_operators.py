@@ -1,11 +1,14 @@
 """Operators on small built frames: checked broadcast, bounded distinct counts, latest
 row per key with NULL ordering, null-safe joins."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.joins import broadcast_if_small, left_join_null_safe
 from ledgerlake.operators.windows import latest_per_key
+from ledgerlake.session import RoundTable
 
 
 def test_broadcast_only_below_the_bound(spark):
@@ -34,3 +37,12 @@ def test_null_safe_join_matches_nulls(spark):
     right = spark.createDataFrame([(None, 10), ("b", 20)], "k string, y int")
     got = sorted(((r.k, r.x, r.y) for r in left_join_null_safe(left, right, ["k"]).collect()), key=str)
     assert got == sorted([(None, 1, 10), ("a", 2, None)], key=str)
+
+
+def test_a_round_replaces_only_the_one_before(spark):
+    table = RoundTable("test-round")
+    first = table.keep(spark.range(3))
+    path = first.inputFiles()[0].removeprefix("file:")
+    second = table.keep(first.selectExpr("id + 1 AS id"))
+    assert sorted(r.id for r in second.collect()) == [1, 2, 3]
+    assert not os.path.exists(os.path.dirname(path))
