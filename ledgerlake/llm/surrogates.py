@@ -43,8 +43,8 @@ MALE_NAMES = (
 
 _TITLES = r"Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr"
 _KINDS = {
-    "secret": r"""(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?(?P<value>[^\s"',;]{8,})""",
-    "key": r"\b(?:AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|[0-9a-f]{32,})\b",
+    "secret": r"""(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']?\s*[=:]\s*["']?(?P<value>[^\s"',;]{8,})""",
+    "key": r"\b(?i:AKIA[0-9A-Z]{16}|gh[pousr]_\w{36}|[0-9a-f]{32,})\b",
     "email": r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": (
@@ -133,11 +133,12 @@ def _first_name(name: str, key: bytes) -> str:
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The replacement of one detected value."""
     if kind in ("secret", "key"):
-        is_hex = re.fullmatch("[0-9a-f]+", value) is not None
-        same_form = lambda x: re.fullmatch("[0-9a-f]+", x) is not None
-        if is_hex:
-            return scramble(value, key, "hex", HEX)
-        return _again_until(lambda x: scramble(x, key, "secret"), value, same_form)
+        is_hex = lambda x: re.fullmatch("[0-9a-fA-F]+", x) is not None
+        if is_hex(value):
+            other = scramble(value, key, "hex", HEX)
+            # a letter in a digit's place has no case of its own
+            return other.upper() if value.isupper() else other
+        return _again_until(lambda x: scramble(x, key, "secret"), value, is_hex)
     if kind == "email":
         whole, dot, top = value.rpartition(".")
         return scramble(whole, key, "email") + dot + top

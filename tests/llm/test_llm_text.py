@@ -128,6 +128,19 @@ def test_surrogates_keep_form_and_identity(spark):
     assert len({surrogates.permute(i, 10, 7, b"k", "") for i in range(70)}) == 70
 
 
+def test_secrets_are_found_in_any_case():
+    # all secrets are made up for the test
+    digits = "0123456789abcdef" * 2
+    for text in (f'token = "{digits}"', "Password: hunter2hunter2", "api_key=Zx81-Zx82-Zx83", f"see {digits} there"):
+        found = []
+        for variant in (text, text.upper()):
+            ((kind, start, end),) = surrogates.entities(variant)
+            other = surrogates.surrogate(kind, variant[start:end], b"test key")
+            assert kind in ("secret", "key") and other.lower() != variant[start:end].lower()
+            found.append(other)
+        assert found[1] == found[0].upper()
+
+
 def test_tokens_round_trip_and_offsets(docs):
     vocabulary = bpe.ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     extra = docs.sparkSession.createDataFrame([(30, "  a  b \n\n c d 漢字 🙂 it's\t", "", "", ""), (31, " x ", "", "", "")], DDL)
