@@ -59,6 +59,7 @@ _KINDS = {
 _ANY = re.compile("|".join(
     f"(?P<{kind}>{pattern.replace('?P<value>', '?P<secret_value>')})" for kind, pattern in _KINDS.items()
 ).replace("?P<name>[^", "?P<name_value>[^"))
+_WORD = re.compile(r"[^\W\d_]+")
 #: No entity is without one of these.
 _HINT = re.compile(rf"[0-9@]|[=:]|\b(?:{_TITLES})\b")
 
@@ -121,13 +122,16 @@ def _only_digits(text: str, change: Callable[[str], str]) -> str:
     return "".join(next(digits) if c.isdigit() else c for c in text)
 
 
-def _first_name(name: str, key: bytes) -> str:
+def _name_part(name: str, key: bytes) -> str:
+    """The surrogate of a first or last name, the same wherever it stands. Names of the lists
+    replace each other, also as last names; others never become one of them."""
     for pool in (FEMALE_NAMES, MALE_NAMES):
         if name.lower() in pool:
             turn = 1 + int.from_bytes(hashlib.blake2b(b"names", key=key).digest(), "big") % (len(pool) - 1)
             other = pool[(pool.index(name.lower()) + turn) % len(pool)]
             return other.upper() if name.isupper() else other.capitalize()
-    return scramble(name, key, "name")
+    is_listed = lambda x: x.lower() in FEMALE_NAMES or x.lower() in MALE_NAMES
+    return _again_until(lambda x: scramble(x, key, "name"), name, is_listed)
 
 
 def surrogate(kind: str, value: str, key: bytes) -> str:
@@ -146,8 +150,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         number = int.from_bytes(bytes(map(int, value.split("."))), "big")
         return ".".join(map(str, permute(number, 1 << 16, 1 << 16, key, "ip").to_bytes(4, "big")))
     if kind == "name":
-        first, space, last = value.rpartition(" ")
-        return (_first_name(first, key) if first else "") + space + scramble(last, key, "name")
+        return " ".join(_name_part(x, key) for x in value.split(" "))
     if kind == "iban":
         return value[:2] + scramble(value[2:], key, f"iban{value[:2]}")
     if kind == "phone":
@@ -160,16 +163,44 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
     return _only_digits(value, lambda x: scramble(x, key, kind))
 
 
-def entities(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of every detected value, from left to right."""
-    if not _HINT.search(text):
-        return
+def _detected(text: str) -> Iterator[tuple[str, int, int]]:
     for found in _ANY.finditer(text):
         kind = next(k for k in _KINDS if found[k] is not None)
         part = f"{kind}_value" if kind in ("secret", "name") else kind
         yield kind, found.start(part), found.end(part)
 
 
+def _names_again(text: str, found: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """Where parts of the names in ``found`` recur between the values found, as they were
+    written or in capitals, also with the s of a genitive or plural."""
+    known = {x for kind, start, end in found if kind == "name" for x in text[start:end].split(" ")}
+    known |= {form for x in known for form in (x.upper(), x.capitalize())}
+    if not known:
+        return
+    ends = [0, *(end for _, _, end in found)]
+    starts = [*(start for _, start, _ in found), len(text)]
+    for first, last in zip(ends, starts, strict=True):
+        names: list[tuple[int, int]] = []
+        for word in _WORD.finditer(text, first, last):
+            name = word[0] if word[0] in known else word[0][:-1] if word[0][-1] in "sS" else ""
+            if name not in known:
+                continue
+            start, end = word.start(), word.start() + len(name)
+            if names and text[names[-1][1] : start] == " ":
+                start = names.pop()[0]
+            names.append((start, end))
+        yield from (("name", *x) for x in names)
+
+
+def entities(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of every detected value, from left to right. A name is detected
+    after a title, and then wherever a part of it stands in the text."""
+    if not _HINT.search(text):
+        return
+    found = list(_detected(text))
+    yield from sorted([*found, *_names_again(text, found)], key=lambda x: x[1])
+
+
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and a list ``entities`` of what was replaced.
 

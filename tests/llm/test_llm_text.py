@@ -141,6 +141,27 @@ def test_secrets_are_found_in_any_case():
         assert found[1] == found[0].upper()
 
 
+def test_names_keep_their_surrogate_throughout_a_text(spark):
+    # all names are made up for the test
+    rows = [
+        (1, "Schmidt rang. Mrs. Anna Schmidt called. Schmidt said: ANNA SCHMIDT, Schmidts Haus, Schmidthausen"),
+        (2, "Ms Emma and Ms Emma Brown"), (3, "Schmidt alone is a word"), (4, "Herr Martin, Herr Hans Martin"),
+    ]
+    cleaned = surrogates.replace_private_data(spark.createDataFrame(rows, "doc_id bigint, text string"), "test key")
+    got = {r.doc_id: r.text for r in cleaned.collect()}
+    first, last = re.search(r"Mrs\. (\w+) (\w+) called", got[1]).groups()
+    assert first.lower() in surrogates.FEMALE_NAMES and first != "Anna" and last != "Schmidt"
+    assert got[1] == (
+        f"{last} rang. Mrs. {first} {last} called. {last} said: {first.upper()} {last.upper()}, {last}s Haus, Schmidthausen"
+    )
+    emma, again = re.fullmatch(r"Ms (\w+) and Ms (\w+) \w+", got[2]).groups()
+    assert emma == again != "Emma" and emma.lower() in surrogates.FEMALE_NAMES
+    assert got[3] == rows[2][1]
+    martin, again = re.fullmatch(r"Herr (\w+), Herr \w+ (\w+)", got[4]).groups()
+    assert martin == again != "Martin"
+    assert surrogates.surrogate_collisions(cleaned).count() == 0
+
+
 def test_tokens_round_trip_and_offsets(docs):
     vocabulary = bpe.ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     extra = docs.sparkSession.createDataFrame([(30, "  a  b \n\n c d 漢字 🙂 it's\t", "", "", ""), (31, " x ", "", "", "")], DDL)
