@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.bpe import ByteBpe, encode_and_decode
-from ledgerlake.llm.language import UNDETERMINED, identify_languages, learn_languages
+from ledgerlake.llm.language import UNDETERMINED, has_letter, identify_languages, learn_languages
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_text import near_duplicates
 from ledgerlake.llm.queries import SURROGATE_KEY
@@ -26,10 +26,11 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null and empty texts and those without letters.
-    Where ``lang`` is null it is filled with the language found."""
+    Where ``lang`` is null it is filled with the language found; it stays null if no document
+    has one to learn from."""
     found = identify_languages(docs.withColumnRenamed("lang", "__lang").withColumn("lang", F.col("__lang")), learn_languages(docs))
-    kept = found.where(F.col("lang_pred") != UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("__lang", "lang_pred")).select(docs.columns)
+    learned = F.nullif("lang_pred", F.lit(UNDETERMINED))
+    return found.where(has_letter("text")).withColumn("lang", F.coalesce("__lang", learned)).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -176,6 +176,11 @@ def _identifier(model: LanguageModel, spark):
     return identify
 
 
+def has_letter(text: str) -> Column:
+    """Whether the column ``text`` holds a letter; false for null."""
+    return F.coalesce(F.regexp_like(text, F.lit(r"\p{L}")), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (columns of these names are replaced).
 
@@ -186,13 +191,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     every text if the model has no languages.
     """
     limit_batches(docs.sparkSession)
-    has_letter: Column = F.coalesce(F.regexp_like("text", F.lit(r"\p{L}")), F.lit(False))
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     identify = _identifier(model, docs.sparkSession)
     return (
         docs.withColumn("__found", identify(F.lower("text")))
-        .withColumn("lang_pred", F.when(has_letter, F.col("__found.language")).otherwise(UNDETERMINED))
-        .withColumn("score", F.when(has_letter, F.col("__found.score")).otherwise(0.0))
+        .withColumn("lang_pred", F.when(has_letter("text"), F.col("__found.language")).otherwise(UNDETERMINED))
+        .withColumn("score", F.when(has_letter("text"), F.col("__found.score")).otherwise(0.0))
         .drop("__found")
     )
