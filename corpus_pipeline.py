@@ -20,6 +20,8 @@ from ledgerlake.llm.surrogates import replace_private_data
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.session import materialize
 
+#: Percentage of common shingles from which documents are near duplicates.
+NEAR_PERCENT = 80
 #: Rank file of the tokeniser, in the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -35,7 +37,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select("doc_id")
+    dropped = near_duplicates(docs, NEAR_PERCENT).where("not kept").select("doc_id")
     return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
 
 

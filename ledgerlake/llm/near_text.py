@@ -14,7 +14,9 @@ found, so results grow with the documents and never with the pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +28,42 @@ from ledgerlake.llm.text import limit_batches, mix, shingle_hashes, slices, utf8
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.session import materialize
 
-#: Words of a shingle, and the percentage of common shingles from which documents are linked.
+#: Words of a shingle.
 SHINGLE_WORDS = 5
-LEAST_PERCENT = 85
-#: Registers of a sketch, and those of one band; at 85% similarity all 16 bands differ for
-#: fewer than one pair in 100,000.
-REGISTERS = 64
+#: Registers of one band, and the share of pairs at the least similarity that may differ in all.
 BAND = 4
+BAND_LOSS = 1e-5
 #: Base and rate of the register scale.
 BASE, RATE = 1.001, 20.0
-#: Estimates from which pairs are verified: four standard errors below the limit.
-LEAST_ESTIMATE = LEAST_PERCENT / 100 - 4 * 0.045
+#: Standard errors below the least similarity from which estimates are verified.
+ERRORS = 4
 #: Members of a group that one tile compares, by sketches and by full sets.
 SKETCH_TILE, TEXT_TILE = 1024, 256
 
-_SEEDS = mix(np.arange(2 * REGISTERS, dtype=np.uint64))
+
+@dataclass(frozen=True)
+class Limit:
+    """The percentage of common shingles from which documents are linked, and what finding
+    such pairs takes."""
+
+    percent: int
+
+    @property
+    def bands(self) -> int:
+        """Bands of a sketch: at the limit all of them differ for at most BAND_LOSS of pairs."""
+        share = min(self.percent, 99) / 100  # equal sets agree in every band
+        return math.ceil(math.log(BAND_LOSS) / math.log1p(-(share**BAND)))
+
+    @property
+    def registers(self) -> int:
+        """Registers of a sketch."""
+        return BAND * self.bands
+
+    @property
+    def least_estimate(self) -> float:
+        """Estimated similarity from which pairs are verified."""
+        share = self.percent / 100
+        return share - ERRORS * math.sqrt(share * (1 - share) / self.registers)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -53,12 +76,13 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
             yield np.unique(shingles[a:b])
 
 
-def registers(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Registers of non-empty sets that stand in a row from ``starts`` on, a row for each."""
-    out = np.empty((len(starts), REGISTERS), np.uint16)
-    for k in range(REGISTERS):
-        hashes = shingles * (_SEEDS[2 * k] | np.uint64(1))
-        hashes += _SEEDS[2 * k + 1]
+def registers(shingles: np.ndarray, starts: np.ndarray, count: int = 64) -> np.ndarray:
+    """``count`` registers of non-empty sets that stand in a row from ``starts`` on, a row for each."""
+    out = np.empty((len(starts), count), np.uint16)
+    seeds = mix(np.arange(2 * count, dtype=np.uint64))
+    for k in range(count):
+        hashes = shingles * (seeds[2 * k] | np.uint64(1))
+        hashes += seeds[2 * k + 1]
         least = (np.minimum.reduceat(hashes, starts).astype(np.float64) + 0.5) / 2.0**64
         exponential = -np.log1p(-least) / RATE
         out[:, k] = np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 65535)
@@ -82,32 +106,35 @@ def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b
     return (half - inner) / (a.shape[1] * product)
 
 
-def _signatures(texts: pa.Array) -> pa.Array:
-    sizes, low, high, rows = [], [], [], []
-    batch: list[np.ndarray] = []
-
-    def flush() -> None:
-        filled = [x for x in batch if len(x)]
-        if filled:
-            starts = np.cumsum([0, *map(len, filled[:-1])])
-            rows.extend(x.tobytes() for x in registers(np.concatenate(filled), starts))
-        batch.clear()
-
-    kept = 0
-    for shingles in shingle_sets(texts):
-        sizes.append(len(shingles))
-        low.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
-        high.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
-        batch.append(shingles)
-        kept += len(shingles)
-        if kept > 100_000:
-            flush()
-            kept = 0
-    flush()
-    filled = iter(rows)
-    sketches = [next(filled) if n else None for n in sizes]
-    columns = [pa.array(x, pa.int64()) for x in (sizes, low, high)] + [pa.array(sketches, pa.binary())]
-    return pa.StructArray.from_arrays(columns, ["n_shingles", "low", "high", "registers"])
+def _signatures(count: int) -> Callable[[pa.Array], pa.Array]:
+    def run(texts: pa.Array) -> pa.Array:
+        sizes, low, high, rows = [], [], [], []
+        batch: list[np.ndarray] = []
+
+        def flush() -> None:
+            filled = [x for x in batch if len(x)]
+            if filled:
+                starts = np.cumsum([0, *map(len, filled[:-1])])
+                rows.extend(x.tobytes() for x in registers(np.concatenate(filled), starts, count))
+            batch.clear()
+
+        kept = 0
+        for shingles in shingle_sets(texts):
+            sizes.append(len(shingles))
+            low.append(int(shingles.sum(dtype=np.uint64).view(np.int64)))
+            high.append(int(mix(shingles).sum(dtype=np.uint64).view(np.int64)))
+            batch.append(shingles)
+            kept += len(shingles)
+            if kept > 100_000:
+                flush()
+                kept = 0
+        flush()
+        filled = iter(rows)
+        sketches = [next(filled) if n else None for n in sizes]
+        columns = [pa.array(x, pa.int64()) for x in (sizes, low, high)] + [pa.array(sketches, pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["n_shingles", "low", "high", "registers"])
+
+    return run
 
 
 def _runs(keys: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -131,63 +158,69 @@ def _links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"a": pa.array(ids[linked]), "b": pa.array(ids[label[linked]])})
 
 
-def _compare_sketches(pack: pa.Table) -> pa.Table:
-    pack = pack.sort_by("tile")
-    ids, sizes = pack["rep"].to_numpy(), pack["n_shingles"].to_numpy()
-    side, tiles = pack["side"].to_numpy(), pack["tile"].to_numpy()
-    sketches = np.frombuffer(b"".join(pack["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
-    found, waiting, count = [], [], 0
-
-    def judge() -> None:
-        left, right = (np.concatenate(x) for x in zip(*waiting, strict=True))
-        small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-        fits = 100 * small >= LEAST_PERCENT * large
-        left, right = left[fits], right[fits]
-        for at in range(0, len(left), 100_000):
-            a, b = left[at : at + 100_000], right[at : at + 100_000]
-            likely = estimate_similarity(sketches[a], sketches[b], sizes[a], sizes[b]) >= LEAST_ESTIMATE
-            found.append((a[likely], b[likely]))
-
-    for first, last in _runs(tiles):
-        waiting.append(_tile_pairs(side[first:last], first))
-        count += len(waiting[-1][0])
-        if count > 200_000:
+def _compare_sketches(limit: Limit) -> Callable[[pa.Table], pa.Table]:
+    def run(pack: pa.Table) -> pa.Table:
+        pack = pack.sort_by("tile")
+        ids, sizes = pack["rep"].to_numpy(), pack["n_shingles"].to_numpy()
+        side, tiles = pack["side"].to_numpy(), pack["tile"].to_numpy()
+        sketches = np.frombuffer(b"".join(pack["registers"].to_pylist()), np.uint16).reshape(-1, limit.registers)
+        found, waiting, count = [], [], 0
+
+        def judge() -> None:
+            left, right = (np.concatenate(x) for x in zip(*waiting, strict=True))
+            small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+            fits = 100 * small >= limit.percent * large
+            left, right = left[fits], right[fits]
+            for at in range(0, len(left), 100_000):
+                a, b = left[at : at + 100_000], right[at : at + 100_000]
+                likely = estimate_similarity(sketches[a], sketches[b], sizes[a], sizes[b]) >= limit.least_estimate
+                found.append((a[likely], b[likely]))
+
+        for first, last in _runs(tiles):
+            waiting.append(_tile_pairs(side[first:last], first))
+            count += len(waiting[-1][0])
+            if count > 200_000:
+                judge()
+                waiting, count = [], 0
+        if waiting:
             judge()
-            waiting, count = [], 0
-    if waiting:
-        judge()
-    left, right = (np.concatenate(x) for x in zip(*found, strict=True))
-    # the same document may stand in several tiles of the pack
-    distinct, place = np.unique(ids, return_inverse=True)
-    return _links(distinct, place[left], place[right])
-
-
-def _compare_texts(pack: pa.Table) -> pa.Table:
-    pack = pack.sort_by("tile")
-    ids, side, tiles = (pack[x].to_numpy() for x in ("rep", "side", "tile"))
-    sets = list(shingle_sets(pack["text"]))
-    sizes = np.array([len(x) for x in sets])
-    left, right = [], []
-    for first, last in _runs(tiles):
-        members = np.arange(first, last)
-        starts = np.cumsum(sizes[first:last]) - sizes[first:last]
-        vocabulary, numbers = np.unique(np.concatenate(sets[first:last]), return_inverse=True)
-        here = np.zeros(len(vocabulary), np.int32)
-        two_sided = side[first:last].any()
-        for k in range(last - first - 1 if not two_sided else last - first):
-            if two_sided and side[first + k]:
-                continue
-            own = numbers[starts[k] : starts[k] + sizes[first + k]]
-            here[own] = 1
-            common = np.add.reduceat(here[numbers], starts)
-            here[own] = 0
-            near = 100 * common >= LEAST_PERCENT * (sizes[first + k] + sizes[first:last] - common)
-            near &= side[first:last] if two_sided else members > first + k
-            right.append(members[near])
-            left.append(np.full(len(right[-1]), first + k))
-    distinct, place = np.unique(ids, return_inverse=True)
-    pairs = (np.concatenate([np.empty(0, np.int64), *x]) for x in (left, right))
-    return _links(distinct, *(place[x] for x in pairs))
+        left, right = (np.concatenate(x) for x in zip(*found, strict=True))
+        # the same document may stand in several tiles of the pack
+        distinct, place = np.unique(ids, return_inverse=True)
+        return _links(distinct, place[left], place[right])
+
+    return run
+
+
+def _compare_texts(limit: Limit) -> Callable[[pa.Table], pa.Table]:
+    def run(pack: pa.Table) -> pa.Table:
+        pack = pack.sort_by("tile")
+        ids, side, tiles = (pack[x].to_numpy() for x in ("rep", "side", "tile"))
+        sets = list(shingle_sets(pack["text"]))
+        sizes = np.array([len(x) for x in sets])
+        left, right = [], []
+        for first, last in _runs(tiles):
+            members = np.arange(first, last)
+            starts = np.cumsum(sizes[first:last]) - sizes[first:last]
+            vocabulary, numbers = np.unique(np.concatenate(sets[first:last]), return_inverse=True)
+            here = np.zeros(len(vocabulary), np.int32)
+            two_sided = side[first:last].any()
+            for k in range(last - first - 1 if not two_sided else last - first):
+                if two_sided and side[first + k]:
+                    continue
+                own = numbers[starts[k] : starts[k] + sizes[first + k]]
+                here[own] = 1
+                common = np.add.reduceat(here[numbers], starts)
+                here[own] = 0
+                near = 100 * common >= limit.percent * (sizes[first + k] + sizes[first:last] - common)
+                near &= side[first:last] if two_sided else members > first + k
+                right.append(members[near])
+                left.append(np.full(len(right[-1]), first + k))
+        distinct, place = np.unique(ids, return_inverse=True)
+        pairs = (np.concatenate([np.empty(0, np.int64), *x]) for x in (left, right))
+        return _links(distinct, *(place[x] for x in pairs))
+
+    return run
 
 
 def _tiled(members: DataFrame, group: str, tile_size: int, per_pack: int) -> DataFrame:
@@ -210,18 +243,19 @@ def _tiled(members: DataFrame, group: str, tile_size: int, per_pack: int) -> Dat
     return tiles.withColumn("pack", F.pmod("tile", F.lit(packs)))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, least_percent: int = 85) -> DataFrame:
     """Groups of near-duplicate documents: doc_id, n_shingles, component_id, kept.
 
-    Documents are linked from 85% common shingles on, words being separated by white space
+    Documents are linked from ``least_percent`` common shingles on, words being separated by white space
     and A-Z lower-cased; ``component_id`` is the smallest doc_id that a document reaches over
     links, and ``kept`` marks that document itself. Fewer than five words make one shingle; a
     null or empty text or one without words has no shingle and no link. Rows that repeat a
     doc_id are reported each, with the group of one of them.
     """
     limit_batches(docs.sparkSession)
+    limit = Limit(least_percent)
     columns = "struct<n_shingles: bigint, low: bigint, high: bigint, registers: binary>"
-    signature = F.arrow_udf(_signatures, columns).asNondeterministic()
+    signature = F.arrow_udf(_signatures(limit.registers), columns).asNondeterministic()
     sketched = materialize(
         docs.select("doc_id", signature("text").alias("x")).select("doc_id", "x.*"), "sketches"
     )
@@ -235,7 +269,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     width = 2 * BAND
     bands = [
         F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width))
-        for k in range(REGISTERS // BAND)
+        for k in range(limit.bands)
     ]
     buckets = classes.select(
         "rep", F.xxhash64("rep", "low", "high").alias("member"), F.explode(F.array(*bands)).alias("bucket")
@@ -253,7 +287,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = _tiled(members, "bucket", SKETCH_TILE, 8192).join(
         classes.select("rep", "n_shingles", "registers"), "rep"
     )
-    likely = connected_components(sketches.groupBy("pack").applyInArrow(_compare_sketches, "a bigint, b bigint"))
+    likely = connected_components(sketches.groupBy("pack").applyInArrow(_compare_sketches(limit), "a bigint, b bigint"))
 
     roots = likely.select(F.col("component").alias("rep"), "component").distinct()
     groups = likely.withColumnRenamed("id", "rep").union(roots)
@@ -262,7 +296,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("rep"), "text").join(
         broadcast_if_small(_tiled(groups, "component", TEXT_TILE, 1024)), "rep"
     )
-    linked = connected_components(texts.groupBy("pack").applyInArrow(_compare_texts, "a bigint, b bigint"))
+    linked = connected_components(texts.groupBy("pack").applyInArrow(_compare_texts(limit), "a bigint, b bigint"))
 
     component = classes.join(linked.withColumnRenamed("id", "rep"), "rep", "left").select(
         *key, F.coalesce("component", "rep").alias("component_id")

@@ -103,7 +103,7 @@ def private_data_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to, and which one stays."""
-    return near_duplicates(_table(spark, tables_dir, "documents"))
+    return near_duplicates(_table(spark, tables_dir, "documents"), least_percent=85)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,3 +9,11 @@ def test_documents_stay_when_no_language_is_known(spark):
     rows = [(1, "the cat", None, "a", 7), (2, "12 !!", None, "a", 5), (3, None, None, "a", None), (4, "", None, "a", 0)]
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, DDL), "").collect()
     assert [(r.doc_id, r.lang) for r in kept] == [(1, None)]
+
+
+def test_near_copies_go_from_four_fifths_on(spark):
+    words = [f"word{i}" for i in range(100)]
+    near, far = [*words[:91], *"abcdefghi"], [*words[:86], *"abcdefghijklmn"]  # 87 and 82 of 96 shingles in common
+    rows = [(i, " ".join(x), "en", "a", 0) for i, x in enumerate((words, near, far), 1)]
+    pairs = [corpus_pipeline.one_of_each_group(spark, spark.createDataFrame([rows[0], x], DDL), "") for x in rows[1:]]
+    assert [sorted(r.doc_id for r in x.collect()) for x in pairs] == [[1], [1, 3]]
