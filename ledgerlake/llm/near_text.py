@@ -35,8 +35,9 @@ BAND = 4
 BAND_LOSS = 1e-5
 #: Base and rate of the register scale.
 BASE, RATE = 1.001, 20.0
-#: Standard errors below the least similarity from which estimates are verified.
-ERRORS = 4
+#: Standard errors below the least similarity from which estimates are verified; fewer pairs
+#: fall below that than differ in all bands.
+ERRORS = 6
 #: Members of a group that one tile compares, by sketches and by full sets.
 SKETCH_TILE, TEXT_TILE = 1024, 256
 

@@ -213,6 +213,15 @@ def test_near_duplicates(docs):
     assert near_text.near_duplicates(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_few_near_duplicates_escape_the_sketches(percent):
+    limit, share = near_text.Limit(percent), percent / 100
+    n = limit.registers
+    bands_differ = (1 - share**near_text.BAND) ** limit.bands
+    below = sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(math.ceil(limit.least_estimate * n)))
+    assert below < bands_differ <= 1e-5
+
+
 def test_sketches_estimate_similarity():
     rng = np.random.default_rng(3)
     common, one, other = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (900, 50, 50))
