@@ -10,10 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlake.llm.bpe import ByteBpe, encode_and_decode
 from ledgerlake.llm.language import UNDETERMINED, has_letter, identify_languages, learn_languages
-from ledgerlake.llm.mixing import mix_sources
+from ledgerlake.llm.mixing import mix_sources, word_count
 from ledgerlake.llm.near_text import near_duplicates
 from ledgerlake.llm.queries import SURROGATE_KEY
 from ledgerlake.llm.surrogates import replace_private_data
@@ -35,10 +36,25 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.where(has_letter("text")).withColumn("lang", F.coalesce("__lang", learned)).select(docs.columns)
 
 
+def _one_row_per_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per doc_id and text, and a number ``row_id`` that is unique: the
+    doc_id, or for further texts of the same doc_id a hash above usual ids."""
+    repeated = materialize(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    repeated = broadcast_if_small(repeated)
+    nth_text = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    other_id = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 61))
+    texts = docs.join(repeated, "doc_id").dropDuplicates(["doc_id", "text"])
+    texts = texts.withColumn("row_id", F.when(nth_text == 1, F.col("doc_id")).otherwise(other_id))
+    return docs.join(repeated, "doc_id", "left_anti").withColumn("row_id", F.col("doc_id")).unionByName(texts)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    dropped = near_duplicates(docs, NEAR_PERCENT).where("not kept").select("doc_id")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of every group of near duplicates, and one of the rows that
+    repeat a doc_id with the same text."""
+    rows = _one_row_per_text(docs)
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), NEAR_PERCENT)
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(broadcast_if_small(dropped), "row_id", "left_anti").select(docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +65,13 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document taken twice appears twice."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    # rows of one doc_id are told apart by number; those of equal source and size are alike here
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size"))
+    copies = mix_sources(docs).withColumn("row", number).where("copies > 0").select("doc_id", "row", "copies")
     return (
-        docs.join(copies.hint("merge"), "doc_id")
+        docs.withColumn("size", word_count("text"))
+        .withColumn("row", number)
+        .join(copies.hint("merge"), ["doc_id", "row"])
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
         .select(docs.columns)
     )

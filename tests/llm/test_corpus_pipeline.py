@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+import collections
+
 import corpus_pipeline
 
 DDL = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -17,3 +19,16 @@ def test_near_copies_go_from_four_fifths_on(spark):
     rows = [(i, " ".join(x), "en", "a", 0) for i, x in enumerate((words, near, far), 1)]
     pairs = [corpus_pipeline.one_of_each_group(spark, spark.createDataFrame([rows[0], x], DDL), "") for x in rows[1:]]
     assert [sorted(r.doc_id for r in x.collect()) for x in pairs] == [[1], [1, 3]]
+
+
+def test_repeated_rows_count_once_each(spark):
+    one, other = ("".join(f"{x}{i} " for i in range(20)) for x in "ab")
+    rows = [(1, one, "en", "a", 0), (5, one, "en", "a", 0), *[(5, other, "en", "a", 0)] * 3, *[(7, None, "en", "a", 0)] * 2]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, DDL), "").collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, one), (5, other), (7, "")]
+
+    rows = [(i // 5, "w " * (i % 5 + 1), "en", "ab"[i % 2], 0) for i in range(200)]
+    mixed = corpus_pipeline.mixed_sources(spark, spark.createDataFrame([*rows, *rows], DDL), "")
+    taken = collections.Counter((r.doc_id, r.text) for r in mixed.collect())
+    assert max(taken.values()) <= 4
+    assert abs(sum(n * len(text.split()) for (_, text), n in taken.items()) - 1.5 * 2 * 600) <= 10
