@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.windows import latest_per_key
 from ledgerlake.session import scratch_path
-from ledgerlake.sources.session_tables import create_or_replace_table, insert_into
+from ledgerlake.sources.session_tables import conform, create_or_replace_table, insert_into
 from ledgerlake.sources.tables import read_table, schema_of
 from ledgerlake.sources.writers import read_current, replace_table
 
@@ -132,3 +132,25 @@ def history_versions_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.groupBy(
         F.col("version_ts").cast("date").alias("version_day"), band.alias("id_band")
     ).agg(F.count(F.lit(1)).alias("version_count"))
+
+
+def build_time_shift(history: DataFrame, now=None) -> DataFrame:
+    """``history`` with all times moved alike, so that the newest version is from ``now`` (the
+    session's local time when None). Without any version time, nothing moves."""
+    stamp = F.localtimestamp() if now is None else _ts(now)
+    gap = history.select(F.coalesce(stamp - F.max("version_ts"), F.expr("INTERVAL '0' DAY")))
+    moved = {x: F.col(x) + gap.scalar() for x in ("created_at", "version_ts")}
+    return history.withColumns(moved)
+
+
+def history_time_shift(
+    spark: SparkSession, tables_dir: str, now="2025-01-01 12:00:00", output_dir: str | None = None
+) -> DataFrame:
+    """Reload the record history as fresh sample data: the newest version is stamped with the
+    load time, and the time between any two stamps stays as it was. The table at
+    ``output_dir`` takes the declared schema and replaces the version before it."""
+    schema = schema_of("record_versions")
+    shifted = build_time_shift(read_table(spark, tables_dir, "record_versions"), now)
+    target = output_dir or scratch_path(spark, "history_time_shift")
+    replace_table(conform(shifted, schema), target)
+    return read_current(spark, target, schema)

@@ -54,3 +54,25 @@ def test_timestamped_load_replaces_and_stamps(spark, scratch):
     rows = history.timestamped_load(spark, tables, now="2025-01-01 12:00:00", output_dir=out).collect()
     assert len(rows) == len(VERSIONS)
     assert {r.created_at for r in rows} == {dt.datetime(2025, 1, 1, 12)}
+
+
+def test_time_shift_keeps_gaps_to_the_microsecond(spark):
+    rows = [
+        (1, "a", dt.datetime(2020, 2, 28, 1, 2, 3, 456789), dt.datetime(2020, 3, 1, 0, 0, 0, 1)),
+        (1, "a", dt.datetime(2020, 2, 28, 1, 2, 3, 456789), dt.datetime(2020, 3, 1, 0, 0, 0, 1)),
+        (2, None, None, dt.datetime(2024, 3, 1)),
+        (3, "c", dt.datetime(2021, 1, 1), None),
+    ]
+    now = dt.datetime(2025, 1, 1, 12)
+    moved = history.build_time_shift(spark.createDataFrame(rows, DDL), now).collect()
+    gap = now - dt.datetime(2024, 3, 1)
+    assert [tuple(r) for r in moved] == [
+        (i, d, *(None if t is None else t + gap for t in times)) for i, d, *times in rows
+    ]
+
+
+def test_time_shift_without_times_moves_nothing(spark):
+    rows = [(1, "a", dt.datetime(2020, 1, 1), None)]
+    table = spark.createDataFrame(rows, DDL)
+    assert [tuple(r) for r in history.build_time_shift(table).collect()] == rows
+    assert history.build_time_shift(table.limit(0)).count() == 0

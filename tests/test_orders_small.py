@@ -74,3 +74,11 @@ def test_text_after_a_json_value_is_invalid(spark):
     rows = spark.createDataFrame([(x,) for x in texts], "t string")
     got = {r.t: r.v for r in rows.select("t", js.is_valid(F.col("t")).alias("v")).collect()}
     assert got == texts
+
+
+def test_product_pairs_count_each_order_once(spark):
+    held = {1: "abb", 2: "ab", 3: "b", 4: "ac", 5: ""}
+    rows = [(order, product) for order, products in held.items() for product in products]
+    items = spark.createDataFrame([*rows, *rows, (1, None)], "order_id bigint, product string")
+    got = {tuple(r) for r in orders.build_product_pairs(items).collect()}
+    assert got == {("a", "b", 2, 3, 3, 2 * 4 / 9), ("a", "c", 1, 3, 1, 4 / 3)}

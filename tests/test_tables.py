@@ -41,7 +41,10 @@ def test_relative_dates_keep_the_gap_to_the_latest_sale(spark, data_root):
     staged = sales.relative_date_staging(spark, f"{data_root}/sf0.001", today="2030-06-30")
     rows = staged.collect()
     assert rows and max(r.sale_date for r in rows if r.sale_date) == dt.date(2030, 6, 30)
-    assert all(dt.date(2030, 6, 30) - r.sale_date == dt.timedelta(days=r.days_before_today) for r in rows)
+    dated = [r for r in rows if r.sale_date]
+    assert all(dt.date(2030, 6, 30) - r.sale_date == dt.timedelta(days=r.days_before_today) for r in dated)
+    undated = [r for r in rows if not r.sale_date]
+    assert undated and all(r.days_before_today is None for r in undated)
 
 
 def test_a_table_can_be_written_after_a_failed_write(spark, scratch):
