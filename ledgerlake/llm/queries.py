@@ -16,7 +16,10 @@ from pyspark.sql.types import StringType
 
 from ledgerlake.llm import near_vectors
 from ledgerlake.llm.bpe import ByteBpe, encode_and_decode
+from ledgerlake.llm.filters import audit_filters
+from ledgerlake.llm.infill import move_middles, restored
 from ledgerlake.llm.language import identify_languages, learn_languages
+from ledgerlake.llm.leaks import find_leaks
 from ledgerlake.llm.licenses import find_licenses
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.near_text import near_duplicates
@@ -142,3 +145,39 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     learned from nine documents out of ten; ``held_out`` marks the tenth."""
     scored = score_texts(_table(spark, tables_dir, "documents"), _fold(10) != 0)
     return scored.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document belong to runs of ten words from benchmark items, and
+    a digest of the items found."""
+    found = find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, x: n + x["end"] - x["start"])
+    ids = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("bigint").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from every source in each order in which they can run."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, as a digest, and the digest of the
+    text that can be rebuilt from it."""
+    cut = move_middles(_table(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
