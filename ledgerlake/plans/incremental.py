@@ -22,7 +22,7 @@ partial/final sort aggregate (``latest_per_key``), not a window sort per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.approx import bounded_distinct_count
@@ -217,18 +217,63 @@ def distinct_accounts_per_platform_approx(spark: SparkSession, tables_dir: str)
     )
 
 
-PROGRESS_SCHEMA = "batch_id bigint, target string, row_count bigint, checksum bigint"
+#: A target row's name for good: the table that it came from and its person_id there.
+ROW_KEY = ["row_origin", "row_id"]
+CHANGE_COLUMNS = [
+    "batch_id", *ROW_KEY, *[c for c in TARGET_COLUMNS if c != "batch_id"],
+]
+PROGRESS_SCHEMA = (
+    "batch_id bigint, changes string, row_count bigint, checksum bigint, basis bigint"
+)
+
+
+def _checksum(df: DataFrame) -> Column:
+    return F.coalesce(F.sum(F.shiftright(F.xxhash64(*df.columns), 24)), F.lit(0))
 
 
-def committed_progress(spark: SparkSession, root: str) -> list:
-    """The applied batches in order, each with the target version it led to and the number
-    and checksum of its rows."""
+def committed_progress(spark: SparkSession, root: str) -> list[Row]:
+    """The applied batches in order, each with the folder of its changes, the number and
+    checksum of its rows, and the checksum of the tables that the load started from."""
     try:
         return read_current(spark, f"{root}/progress", PROGRESS_SCHEMA).orderBy("batch_id").collect()
     except FileNotFoundError:
         return []
 
 
+def read_changes(spark: SparkSession, applied: list[Row], target: DataFrame) -> DataFrame:
+    """The change log of the ``applied`` batches: every row that a batch inserted or updated,
+    with its values after the batch. ``target`` gives the columns' types."""
+    schema = with_row_keys(target).select(*CHANGE_COLUMNS).schema
+    if not applied:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[x.changes for x in applied])
+
+
+def with_row_keys(initial: DataFrame) -> DataFrame:
+    return initial.select(
+        F.lit("master").alias("row_origin"), F.col("person_id").alias("row_id"), *TARGET_COLUMNS
+    )
+
+
+def changed_target(initial: DataFrame, changes: DataFrame) -> DataFrame:
+    """The target with its row keys after ``changes``: each row's newest entry in the log, and
+    the initial rows that have none."""
+    newest = latest_per_key(changes, ROW_KEY, [F.col("batch_id")])
+    kept = with_row_keys(initial).join(newest.select(*ROW_KEY), ROW_KEY, "left_anti")
+    return kept.unionByName(newest)
+
+
+def build_changes(target: DataFrame, staged: DataFrame) -> DataFrame:
+    """The rows of ``target`` (with row keys) that the staged rows update, and those that they
+    add: what ``build_entity_upsert`` changes, and nothing else."""
+    updates = staged.filter(F.col("change_operation") == "U").select(*MERGE_KEYS, *UPDATED_COLUMNS)
+    updated = target.drop(*UPDATED_COLUMNS).join(updates, MERGE_KEYS)
+    inserts = new_rows(
+        staged.filter(F.col("change_operation") == "I").select(*TARGET_COLUMNS), target, MERGE_KEYS
+    ).withColumns({"row_origin": F.lit("increment"), "row_id": F.col("person_id")})
+    return updated.select(*CHANGE_COLUMNS).unionByName(inserts.select(*CHANGE_COLUMNS))
+
+
 def apply_pending(
     spark: SparkSession,
     root: str,
@@ -236,24 +281,26 @@ def apply_pending(
     initial: DataFrame,
     lookup: DataFrame,
     stop_after: int | None = None,
-) -> DataFrame:
-    """Bring the target at ``root`` up to date with all of ``increment``, batch by batch.
+) -> list[Row]:
+    """Bring the change log at ``root`` up to date with all of ``increment``, batch by batch,
+    and return the applied batches (``committed_progress``).
 
     Batches that are applied with the rows they have now are left alone. From the first
-    new or changed batch on, all are applied again to the target version before it, so
-    the result always equals a load of the same increments from the start.
+    new or changed batch on, all are applied again to the state before it; all of them are if
+    the initial target or the lookup changed. So the log always equals that of a load of the
+    same tables from the start.
     """
-    rows = F.xxhash64(*increment.columns)
+    basis = initial.agg(_checksum(initial)).first()[0] ^ lookup.agg(_checksum(lookup)).first()[0]
     batches = (
         increment.groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("row_count"), F.sum(F.shiftright(rows, 24)).alias("checksum"))
+        .agg(F.count(F.lit(1)).alias("row_count"), _checksum(increment).alias("checksum"))
         .orderBy("batch_id")
         .collect()
     )
     applied = committed_progress(spark, root)
     same = 0
     for batch, old in zip(batches, applied, strict=False):
-        if (batch.batch_id, batch.row_count, batch.checksum) != (old.batch_id, old.row_count, old.checksum):
+        if (*batch, basis) != (old.batch_id, old.row_count, old.checksum, old.basis):
             break
         same += 1
     applied, pending = applied[:same], batches[same:]
@@ -267,11 +314,36 @@ def apply_pending(
         by_batch = read_current(spark, by_batch_path, increment.schema)
     for batch in pending:
         rows_of_batch = by_batch.filter(F.col("batch_id") == F.lit(batch.batch_id)).select(*increment.columns)
-        before = applied[-1].target if applied else None
-        target = apply_batch(spark, root, rows_of_batch, batch.batch_id, before, initial, lookup)
-        applied.append(Row(batch_id=batch.batch_id, target=target, row_count=batch.row_count, checksum=batch.checksum))
+        log = read_changes(spark, applied, initial)
+        changes = apply_batch(root, rows_of_batch, batch.batch_id, initial, log, lookup)
+        applied.append(Row(batch_id=batch.batch_id, changes=changes, row_count=batch.row_count,
+                           checksum=batch.checksum, basis=basis))
         replace_table(spark.createDataFrame(applied, PROGRESS_SCHEMA).coalesce(1), f"{root}/progress")
-    return current_target(spark, applied[-1].target if applied else None, initial)
+    return applied
+
+
+def apply_batch(
+    root: str,
+    batch: DataFrame,
+    batch_id: int,
+    initial: DataFrame,
+    log: DataFrame,
+    lookup: DataFrame,
+) -> str:
+    """Stage one increment batch against the current target and write the batch's audit and
+    the rows that it changes, whose folder is returned.
+
+    Rows of different accounts never meet in a load, so only the target rows of the batch's
+    accounts are put together from the initial table and the change log.
+    """
+    accounts = broadcast_if_small(batch.select("account_number").dropna().distinct())
+    target = changed_target(
+        initial.join(accounts, "account_number", "left_semi"),
+        log.join(accounts, "account_number", "left_semi"),
+    )
+    staged = build_stage_increment(batch, lookup, target).checkpoint(eager=True)
+    replace_table(build_load_audit(target, staged), f"{root}/audit/batch-{batch_id}")
+    return replace_table(build_changes(target, staged), f"{root}/changes/batch-{batch_id}")
 
 
 def entity_load_all_batches(
@@ -282,36 +354,34 @@ def entity_load_all_batches(
 ) -> DataFrame:
     """Run the incremental load batch by batch in ascending ``batch_id``.
 
-    Each batch is staged against the current target and merged into it; after each
-    batch the new target is written as a new version, then the progress is committed,
-    and the batch's outcome audit is written. A run started again with the same
-    ``output_dir`` resumes after the last committed batch and picks up batches and rows
-    that arrived since (``apply_pending``). ``stop_after`` stops after that many batches
-    (for resumable runs in bounded steps). Returns the final target.
+    Each batch is staged against the current target; the rows that it changes are added to
+    a change log, then the progress is committed. The target is the initial one with each
+    row's newest entry in the log, so a batch costs writes for what it changes, however large
+    the target is. A run started again with the same ``output_dir`` resumes after the last
+    committed batch and picks up batches and rows that arrived since (``apply_pending``).
+    ``stop_after`` stops after that many batches (for resumable runs in bounded steps).
+    Returns the final target.
     """
     increment, initial, lookup = _inputs(spark, tables_dir)
     root = output_dir or scratch_path(spark, "entity_load_all_batches")
-    return apply_pending(spark, root, increment, initial, lookup, stop_after)
-
+    applied = apply_pending(spark, root, increment, initial, lookup, stop_after)
+    return changed_target(initial, read_changes(spark, applied, initial)).select(*TARGET_COLUMNS)
 
-def current_target(spark: SparkSession, target_path: str | None, initial: DataFrame) -> DataFrame:
-    if target_path is None:
-        return initial.select(*TARGET_COLUMNS)
-    return spark.read.parquet(target_path).select(*TARGET_COLUMNS)
 
-
-def apply_batch(
+def account_change_feed(
     spark: SparkSession,
-    root: str,
-    batch: DataFrame,
-    batch_id: int,
-    target_path: str | None,
-    initial: DataFrame,
-    lookup: DataFrame,
-) -> str:
-    """Stage one increment batch against the current target and write the batch's audit
-    and the new target version, whose path is returned."""
-    target = current_target(spark, target_path, initial)
-    staged = build_stage_increment(batch, lookup, target).checkpoint(eager=True)
-    replace_table(build_load_audit(target, staged), f"{root}/audit/batch-{batch_id}")
-    return replace_table(build_entity_upsert(target, staged), f"{root}/target")
+    tables_dir: str,
+    output_dir: str | None = None,
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Every change that the batch loads make to the person target, so that copies can follow
+    it without rereading it.
+
+    Runs what is pending of the batch load at ``output_dir`` (see ``entity_load_all_batches``,
+    which can share the folder) and returns its change log. ``row_origin`` and ``row_id`` name
+    the target row; its newest entry up to a batch is its state after that batch.
+    """
+    increment, initial, lookup = _inputs(spark, tables_dir)
+    root = output_dir or scratch_path(spark, "account_change_feed")
+    applied = apply_pending(spark, root, increment, initial, lookup, stop_after)
+    return read_changes(spark, applied, initial)
