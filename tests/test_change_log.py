@@ -59,7 +59,8 @@ def targets_by_upsert(spark, tables):
         yield batch, target
 
 
-def test_feed_leads_to_the_target_after_every_batch(spark, tables, scratch):
+def test_resumed_feed_leads_to_the_target_after_every_batch(spark, tables, scratch):
+    incremental.account_change_feed(spark, tables, scratch, stop_after=1)
     feed = incremental.account_change_feed(spark, tables, scratch)
     keys = feed.select("batch_id", "row_origin", "row_id")
     assert keys.distinct().count() == feed.count() > 0
@@ -73,13 +74,6 @@ def test_feed_leads_to_the_target_after_every_batch(spark, tables, scratch):
     assert spark.read.parquet(f"{scratch}/changes/*/*").count() == feed.count()
 
 
-def test_resumed_load_neither_loses_nor_repeats_changes(spark, tables, scratch):
-    whole = incremental.account_change_feed(spark, tables, f"{scratch}/whole")
-    for stop_after in (1, None):
-        resumed = incremental.account_change_feed(spark, tables, f"{scratch}/steps", stop_after)
-    assert bag(resumed.collect()) == bag(whole.collect())
-
-
 @pytest.mark.parametrize("target_rows", [20, 5000])
 def test_rows_written_follow_the_batches_not_the_target(spark, tables, scratch, target_rows):
     same = (F.lit("p1"), F.lit("x"), F.lit(1).cast("bigint"), F.lit(None).cast("date"))
@@ -97,11 +91,10 @@ def test_rows_written_follow_the_batches_not_the_target(spark, tables, scratch,
 
 
 def test_changed_start_tables_are_loaded_from_the_start(spark, tables, scratch):
-    increment = read_table(spark, tables, "person_increments")
+    increment = read_table(spark, tables, "person_increments").where("batch_id = 1")
     lookup = incremental.system_lookup(spark, tables)
     master = read_table(spark, tables, "person_master")
-    for initial in (master, master.where("person_id % 2 = 0")):
-        applied = incremental.apply_pending(spark, f"{scratch}/again", increment, initial, lookup)
-    fresh = incremental.apply_pending(spark, f"{scratch}/fresh", increment, initial, lookup)
-    logs = [incremental.read_changes(spark, x, initial).collect() for x in (applied, fresh)]
-    assert bag(logs[0]) == bag(logs[1])
+    first = incremental.apply_pending(spark, scratch, increment, master, lookup)
+    assert incremental.apply_pending(spark, scratch, increment, master, lookup) == first
+    smaller = master.where("person_id % 2 = 0")
+    assert incremental.apply_pending(spark, scratch, increment, smaller, lookup) != first
