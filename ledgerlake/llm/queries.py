@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,9 @@ from ledgerlake.llm.surrogates import replace_private_data
 from ledgerlake.llm.top_k import top_k
 from ledgerlake.llm.vectors import usable
 
-#: Key of the surrogates where none is configured; production sets its own secret.
-SURROGATE_KEY = os.environ.get("SURROGATE_KEY", "example key, not a secret")
+#: Key of the surrogates. Where none is configured, every run draws its own: its surrogates
+#: agree with each other, but not with those of other runs.
+SURROGATE_KEY = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

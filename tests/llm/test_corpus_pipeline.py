@@ -32,3 +32,16 @@ def test_repeated_rows_count_once_each(spark):
     taken = collections.Counter((r.doc_id, r.text) for r in mixed.collect())
     assert max(taken.values()) <= 4
     assert abs(sum(n * len(text.split()) for (_, text), n in taken.items()) - 1.5 * 2 * 600) <= 10
+
+
+def test_other_columns_stay_whatever_their_names(spark):
+    names = ["score", "lang_pred", "row_id", "entities", "size", "row", "copy", "copies", "number", "kept"]
+    ddl = ", ".join([DDL, *(f"{x} string" for x in names)])
+    texts = [" ".join(f"{word}{i}" for i in range(30)) for word in ("ab", "cd", "ef")]
+    rows = [(i, x, "en", "a", len(x), *(f"{name} {i}" for name in names)) for i, x in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ddl)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        assert {tuple(r) for r in got.collect()} <= set(rows) and got.count() >= 3
+    assert corpus_pipeline.known_language(spark, docs.limit(0), "").count() == 0

@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -125,7 +126,8 @@ def test_surrogates_keep_form_and_identity(spark):
     assert [got[i].text for i in (3, 4, 5)] == [rows[2][1], None, ""]
     assert all(got[2].text[x.start :].startswith(x.surrogate) for x in got[2].entities)
     assert surrogates.surrogate_collisions(cleaned).count() == 0
-    assert len({surrogates.permute(i, 10, 7, b"k", "") for i in range(70)}) == 70
+    order = [surrogates.permute(i, 10, 7, b"k", "") for i in range(70)]
+    assert sorted(order) == list(range(70)) and all(i != x for i, x in enumerate(order))
 
 
 def test_secrets_are_found_in_any_case():
@@ -162,6 +164,50 @@ def test_names_keep_their_surrogate_throughout_a_text(spark):
     assert surrogates.surrogate_collisions(cleaned).count() == 0
 
 
+def cleaned_text(text, key=b"test key"):
+    parts, at = [], 0
+    for kind, start, end in surrogates.entities(text):
+        parts += [text[at:start], surrogates.surrogate(kind, text[start:end], key)]
+        at = end
+    return "".join([*parts, text[at:]])
+
+
+def test_names_are_found_in_every_script_and_with_any_title():
+    # all names are made up for the test
+    for before, name, after in (
+        ("Mr. ", "王伟", " called"), ("我叫", "王小明", "。"), ("Dr. ", "Anna Schmidt", ""), ("My name is ", "Anna Schmidt", "."),
+        ("Frau Dr. ", "Müller", " über alles"), ("Pan ", "Łukasz Żółć", " i"), ("Señora ", "Muñoz", ", y de la casa"),
+        ("so ", "Anna Schmidt", " kam"), ("Mr. ", "Иван Петров", ""),
+    ):
+        got = cleaned_text(before + name + after)
+        assert got.startswith(before) and got.endswith(after)
+        other = got[len(before) : len(got) - len(after)]
+        assert len(other.split()) == len(name.split())
+        assert not set(other.split()) & set(name.split())
+        assert [c.isupper() for c in other.split()[-1]] == [c.isupper() for c in name.split()[-1]]
+    two_letters = [a + b for a in "ABCDEFG" for b in "abcdefghijklmnopqrstuvwxyzß"]
+    others = [surrogates.surrogate("name", x, b"test key") for x in two_letters]
+    assert len(set(others)) == len(others) and all(x != y for x, y in zip(others, two_letters, strict=True))
+    assert cleaned_text("Herr über, Anna went, Frau Dr. ") == "Herr über, Anna went, Frau Dr. "
+
+
+def test_bank_accounts_keep_valid_check_digits():
+    # the published example of an account, and the same with a wrong digit
+    for account, valid in (("DE89 3704 0044 0532 0130 00", True), ("DE88 3704 0044 0532 0130 00", False)):
+        other = cleaned_text(account).replace(" ", "")
+        digits = "".join(str(int(c, 36)) for c in other[4:] + other[:4])
+        assert other[:2] == "DE" and other[4:] != account.replace(" ", "")[4:]
+        assert (int(digits) % 97 == 1) == valid
+
+
+@pytest.mark.parametrize("text", ["x" * 1_000_000, "a." * 500_000, "token=" + "z" * 200_000, "Mr. " * 100_000])
+def test_detection_takes_time_in_proportion_to_the_text(text):
+    start = time.process_time()
+    cleaned_text(text)
+    # a search that starts again at every character would take hours
+    assert time.process_time() - start < 20
+
+
 def test_tokens_round_trip_and_offsets(docs):
     vocabulary = bpe.ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     extra = docs.sparkSession.createDataFrame([(30, "  a  b \n\n c d 漢字 🙂 it's\t", "", "", ""), (31, " x ", "", "", "")], DDL)
