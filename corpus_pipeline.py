@@ -27,13 +27,24 @@ NEAR_PERCENT = 80
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but those ``used`` in one struct, out of an operator's way."""
+    return docs.select(*used, F.struct(*[x for x in docs.columns if x not in used]).alias("_rest"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of before ``_packed``; one that was worked on has its new value."""
+    return packed.select(*[x if x in packed.columns else F.col(f"_rest.`{x}`") for x in columns])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null and empty texts and those without letters.
     Where ``lang`` is null it is filled with the language found; it stays null if no document
     has one to learn from."""
-    found = identify_languages(docs.withColumnRenamed("lang", "__lang").withColumn("lang", F.col("__lang")), learn_languages(docs))
+    found = identify_languages(_packed(docs, "text", "lang"), learn_languages(docs))
     learned = F.nullif("lang_pred", F.lit(UNDETERMINED))
-    return found.where(has_letter("text")).withColumn("lang", F.coalesce("__lang", learned)).select(docs.columns)
+    found = found.where(has_letter("text")).withColumn("lang", F.coalesce("lang", learned))
+    return _unpacked(found.select("text", "lang", "_rest"), docs.columns)
 
 
 def _one_row_per_text(docs: DataFrame) -> DataFrame:
@@ -51,30 +62,32 @@ def _one_row_per_text(docs: DataFrame) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near duplicates, and one of the rows that
     repeat a doc_id with the same text."""
-    rows = _one_row_per_text(docs)
+    rows = _one_row_per_text(_packed(docs, "doc_id", "text"))
     groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), NEAR_PERCENT)
     dropped = groups.where("not kept").select(F.col("doc_id").alias("row_id"))
-    return rows.join(broadcast_if_small(dropped), "row_id", "left_anti").select(docs.columns)
+    kept = rows.join(broadcast_if_small(dropped), "row_id", "left_anti")
+    return _unpacked(kept.drop("row_id"), docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and secrets in the texts by surrogates."""
-    cleaned = replace_private_data(docs, SURROGATE_KEY)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    cleaned = replace_private_data(_packed(docs, "text", "n_chars"), SURROGATE_KEY).drop("entities")
+    return _unpacked(cleaned.withColumn("n_chars", F.length("text").cast("bigint")), docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights; a document taken twice appears twice."""
     # rows of one doc_id are told apart by number; those of equal source and size are alike here
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "size"))
-    copies = mix_sources(docs).withColumn("row", number).where("copies > 0").select("doc_id", "row", "copies")
-    return (
-        docs.withColumn("size", word_count("text"))
+    packed = _packed(docs, "doc_id", "text", "source")
+    copies = mix_sources(packed).withColumn("row", number).where("copies > 0").select("doc_id", "row", "copies")
+    mixed = (
+        packed.withColumn("size", word_count("text"))
         .withColumn("row", number)
         .join(copies.hint("merge"), ["doc_id", "row"])
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
-        .select(docs.columns)
     )
+    return _unpacked(mixed.select("doc_id", "text", "source", "_rest"), docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
