@@ -1,39 +1,41 @@
 """Scoring text with a probabilistic suffix tree, beside a plain word-frequency score.
 
-The tree predicts the next byte from as much of the text before it as training text supports:
-a longer context is kept where its next bytes are distributed clearly differently from those of
-the context without its oldest byte. Scoring follows the longest kept context through the text.
-Counts come from all training text; only contexts that make up a given share of it can enter the
-tree, which bounds its size for a corpus of any size.
+The tree predicts the next byte from as much of the text before it as training text supports.
+A context belongs to the tree if its next bytes are distributed clearly differently from those
+of the context without its oldest byte; a place in a text is scored by the longest of its
+contexts that does. Distributions are smoothed by those of the shorter context.
+
+The tree grows with the training text and is never in one place. Contexts that end in the same
+bytes meet in one bucket, which knows all that their part of the tree depends on; only the
+distributions after up to two bytes, at most 2**24 numbers, are sent to every task.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.automata import Pieces
 from ledgerlake.llm.shares import bucket_bounds, deal_documents, joined, lengths, messages
 from ledgerlake.llm.text import limit_batches, lower_ascii, slices, utf8, word_hashes, word_starts
 from ledgerlake.session import materialize
 
 #: Bytes of the longest context.
 DEPTH = 5
-#: Share of all training bytes that a context must precede; at most DEPTH / LEAST_SHARE enter.
-LEAST_SHARE = 2e-4
-#: Bits per training byte that a context's own distribution must save to be kept.
-LEAST_GAIN = 1e-6
-#: Weight of the shorter context's distribution, in observations.
-SMOOTHING = 2.0
+#: Bits that a context's own distribution must save over all training text to enter the tree.
+LEAST_GAIN = 8
 #: Added to the count of every word in the word-frequency score.
 WORD_SMOOTHING = 0.1
 
 _SPACE, _END = 0x20, 0x0A
-_LOG2 = np.log10(2)
+#: An odd number and its inverse modulo 2**24, to spread contexts over the buckets.
+_FACTOR = 0x9E3779
+_INVERSE = pow(_FACTOR, -1, 1 << 24)
+#: Parts of a code that contexts of 0 to 2 bytes leave, and of a spread code for 3 to 5 bytes.
+_NEAR = (0xFF, 0xFFFF, 0xFFFFFF)
+_FAR = (0xFFFFFF00000000FF, 0xFFFFFF000000FFFF, 0xFFFFFF0000FFFFFF)
 
 
 def spelled(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,114 +74,60 @@ def context_codes(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return codes
 
 
-def _count_codes(batches):
+def _texts_codes(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code of every byte of the spelled texts, and each text's range in that list."""
+    parts, bounds, before = [np.empty(0, np.uint64)], [np.zeros(1, np.int64)], 0
+    for i, j in slices(starts):
+        symbols, ranges, _ = spelled(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
+        parts.append(context_codes(symbols, ranges))
+        bounds.append(ranges[1:] + before)
+        before += len(symbols)
+    return np.concatenate(parts), np.concatenate(bounds)
+
+
+def spread(codes: np.ndarray) -> np.ndarray:
+    """Codes rearranged so that the three nearest bytes, shuffled, decide their bucket."""
+    near = (codes >> np.uint64(8)) * np.uint64(_FACTOR) & np.uint64(0xFFFFFF)
+    far = codes >> np.uint64(32) & np.uint64(0xFFFF)
+    return near << np.uint64(40) | far << np.uint64(8) | codes & np.uint64(0xFF)
+
+
+def refined(codes: np.ndarray, counts: np.ndarray, shorter: np.ndarray, part: int) -> np.ndarray:
+    """Probability of each code's byte after a context one byte longer than that of ``shorter``,
+    or as it was where that context is not in the tree. ``part`` is the part of a code that
+    holds the longer context and the byte; ``counts`` are those of the training text."""
+    longer, first, number = np.unique(codes & np.uint64(part), return_index=True, return_inverse=True)
+    shorter = shorter[first]
+    n = np.bincount(number, counts, len(longer))
+    _, context = np.unique(longer >> np.uint64(8), return_inverse=True)
+    total, kinds = np.bincount(context, n)[context], np.bincount(context, n > 0)[context]
+    saved = n * np.log2(np.maximum(n, 1) / np.maximum(total, 1) / shorter)
+    kept = np.bincount(context, saved)[context] >= LEAST_GAIN
+    # a context with many different next bytes says less about those it has not seen yet
+    own = (n + kinds * shorter) / np.maximum(total + kinds, 1)
+    return np.where(kept, own, shorter)[number]
+
+
+def _count_near(batches):
     for batch in batches:
-        data, starts = utf8(batch.column(0))
-        parts = []
-        for i, j in slices(starts):
-            codes = context_codes(*spelled(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])[:2])
-            parts.append(np.unique(codes, return_counts=True))
-        codes, number = np.unique(np.concatenate([x[0] for x in parts]), return_inverse=True)
-        counts = np.bincount(number, np.concatenate([x[1] for x in parts]))
-        yield pa.RecordBatch.from_pydict({"code": codes.astype(np.int64), "n": counts.astype(np.int64)})
-
-
-@dataclass
-class SuffixTree:
-    """The tree as an automaton: a row per context with the next context and the log10
-    probability for each symbol."""
-
-    symbols: np.ndarray
-    following: np.ndarray
-    weights: np.ndarray
-    start: int
-
-    def scores(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token, given the text before it."""
-        symbols, starts, tokens = spelled(data, starts)
-        pieces = Pieces(self.symbols[symbols], starts, lead=DEPTH)
-        return np.add.reduceat(pieces.weigh(self.following, self.weights, self.start), tokens)
-
-
-def grow_tree(counts: dict[bytes, dict[int, int]]) -> SuffixTree:
-    """Build the tree from next-byte counts per context (oldest byte first), b"" included."""
-    everything = sum(counts.get(b"", {}).values())
-    seen = sorted({s for following in counts.values() for s in following} | {_END})
-    symbols = np.zeros(256, np.int32)
-    symbols[seen] = np.arange(1, len(seen) + 1)
-    width, unseen = len(seen) + 1, 256 - len(seen)
-
-    def observed(context: bytes) -> np.ndarray:
-        out = np.zeros(width)
-        for symbol, n in counts[context].items():
-            out[symbols[symbol]] = n
-        return out
-
-    # every byte is possible; those never seen share the first place
-    first = np.ones(width)
-    first[0] = unseen
-    root = (observed(b"") if everything else 0) + first
-    probability = {b"": root / root.sum()}
-    kept = {b""}
-    for context in sorted((x for x in counts if x), key=len):
-        shorter = context[1:]
-        if shorter not in probability:
-            continue
-        own = observed(context)
-        probability[context] = (own + SMOOTHING * probability[shorter]) / (own.sum() + SMOOTHING)
-        some = own > 0
-        gain = (own[some] * np.log2(own[some] / own.sum() / probability[shorter][some])).sum()
-        if gain >= LEAST_GAIN * everything:
-            kept.add(context)
-    # with each context the tree needs those without its oldest and without its newest byte
-    waiting = list(kept)
-    while waiting:
-        context = waiting.pop()
-        for part in (context[1:], context[:-1]):
-            if part not in kept and part in probability:
-                kept.add(part)
-                waiting.append(part)
-    contexts = sorted(kept, key=lambda x: (len(x), x))
-    number = {context: i for i, context in enumerate(contexts)}
-    following = np.zeros((len(contexts), width), np.int32)
-    weights = np.empty((len(contexts), width))
-    for i, context in enumerate(contexts):
-        if context:
-            following[i] = following[number[context[1:]]]
-        for symbol in seen:
-            longer = number.get(context + bytes([symbol]))
-            if longer is not None:
-                following[i, symbols[symbol]] = longer
-        weights[i] = np.log10(probability[context])
-    weights[:, 0] -= np.log10(max(unseen, 1))
-    start = width * number.get(bytes([_END]), 0)
-    return SuffixTree(symbols, (following * width).ravel(), weights.ravel(), start)
-
-
-def learn_tree(training: DataFrame) -> SuffixTree:
-    """Count every context in all ``text`` of ``training`` and grow the tree from the frequent
-    ones, of which at most (DEPTH + 1) / LEAST_SHARE exist whatever the corpus."""
-    limit_batches(training.sparkSession)
-    text = training.select(F.coalesce("text", F.lit("")).alias("text"))
-    grams = text.mapInArrow(_count_codes, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    sizes = F.explode(F.sequence(F.lit(0), F.lit(DEPTH)))
-    cut = F.col("code").bitwiseAND(F.element_at(F.array(*[F.lit((1 << 8 * (d + 1)) - 1) for d in range(DEPTH + 1)]), F.col("size") + 1))
-    pairs = (
-        grams.withColumn("size", sizes)
-        .groupBy("size", cut.alias("code"))
-        .agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("code", 8))
-    )
-    pairs = materialize(pairs, "contexts")
-    total = pairs.where("size = 0").agg(F.sum("n")).first()[0] or 0
-    frequent = pairs.groupBy("size", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_SHARE * total)
-    chosen = pairs.join(frequent, ["size", "context"]).select("size", "code", "n").toArrow()
-    counts: dict[bytes, dict[int, int]] = {}
-    for size, code, n in zip(*(x.to_pylist() for x in chosen.columns), strict=True):
-        context = (code >> 8).to_bytes(DEPTH, "big")[DEPTH - size :]
-        if not context.startswith(b"\0"):  # nothing stands before a text's start
-            counts.setdefault(context, {})[code & 255] = n
-    return grow_tree(counts)
+        codes, bounds = _texts_codes(*utf8(batch.column(0)))
+        training = np.repeat(batch.column(1).to_numpy(zero_copy_only=False), np.diff(bounds))
+        both = (codes & np.uint64(_NEAR[-1])) << np.uint64(1) | training.astype(np.uint64)
+        both, counts = np.unique(both, return_counts=True)
+        counts *= (both & np.uint64(1)).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"code": (both >> np.uint64(1)).astype(np.int64), "n": counts})
+
+
+def near_probabilities(docs: DataFrame, training) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all bytes with up to two before them, sorted, and their probabilities."""
+    text = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    counted = text.mapInArrow(_count_near, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    counted = counted.toArrow().sort_by("code")
+    codes, counts = counted["code"].to_numpy().astype(np.uint64), counted["n"].to_numpy()
+    probability = np.full(len(codes), 1 / 256)
+    for part in _NEAR:
+        probability = refined(codes, counts, probability, part)
+    return codes, probability
 
 
 def _share_words(share: pa.Table) -> tuple[np.ndarray, ...]:
@@ -195,51 +143,69 @@ def _share_words(share: pa.Table) -> tuple[np.ndarray, ...]:
     return distinct, number, np.concatenate(bounds)
 
 
-def _send_words(buckets: int):
+def _send(buckets: int):
+    """A share's distinct words and codes with their counts in training texts, by bucket."""
+
     def run(share: pa.Table) -> pa.Table:
-        distinct, number, bounds = _share_words(share)
-        training = np.repeat(share["training"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        counts = np.bincount(number[training], minlength=len(distinct)).astype(np.uint32)
-        numbers, cuts = bucket_bounds(distinct, buckets)
-        return messages(numbers, share["share"][0].as_py(), cuts, words=distinct, counts=counts)
+        training = share["training"].to_numpy(zero_copy_only=False)
+        words, number, bounds = _share_words(share)
+        counts = np.bincount(number[np.repeat(training, np.diff(bounds))], minlength=len(words))
+        codes, bounds = _texts_codes(*utf8(share["text"]))
+        codes = spread(codes)
+        distinct = np.unique(codes)
+        seen, often = np.unique(codes[np.repeat(training, np.diff(bounds))], return_counts=True)
+        code_counts = np.zeros(len(distinct), np.uint32)
+        code_counts[np.searchsorted(distinct, seen)] = often
+        tables = []
+        for kind, values, n in (("words", words, counts), ("codes", distinct, code_counts)):
+            numbers, cuts = bucket_bounds(values, buckets)
+            sent = messages(numbers, share["share"][0].as_py(), cuts, values=values, counts=n.astype(np.uint32))
+            tables.append(sent.append_column("kind", pa.array([kind] * len(sent), pa.string())))
+        return pa.concat_tables(tables)
 
     return run
 
 
-def _answer_words(bucket: pa.Table) -> pa.Table:
-    """The whole corpus's count of each word sent, and the bucket's totals in its first row."""
-    _, number = np.unique(joined(bucket, "words", np.uint64), return_inverse=True)
-    totals = np.bincount(number, joined(bucket, "counts", np.uint32)).astype(np.int64)
-    cuts = np.cumsum(lengths(bucket, "words", np.uint64))[:-1]
-    answers = pa.array([x.tobytes() for x in np.split(totals[number], cuts)], pa.binary())
-    once = np.zeros((2, len(bucket)), np.int64)
-    once[:, 0] = totals.sum(), (totals > 0).sum()
-    return pa.table(
-        {"share": bucket["share"], "bucket": bucket["bucket"], "answer": answers, "tokens": once[0], "known": once[1]}
-    )
+def _answer(near):
+    """For every word sent, the whole corpus's count; for every code, its byte's log10
+    probability. The first row of a bucket of words has its totals."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        distinct, number = np.unique(joined(bucket, "values", np.uint64), return_inverse=True)
+        totals = np.bincount(number, joined(bucket, "counts", np.uint32))
+        once = np.zeros((2, len(bucket)), np.int64)
+        if bucket["kind"][0].as_py() == "words":
+            answers = totals.astype(np.int64)
+            once[:, 0] = totals.sum(), (totals > 0).sum()
+        else:
+            codes, probability = near.value
+            nearest = (distinct >> np.uint64(40)) * np.uint64(_INVERSE) & np.uint64(0xFFFF)
+            probability = probability[np.searchsorted(codes, nearest << np.uint64(8) | distinct & np.uint64(0xFF))]
+            for part in _FAR:
+                probability = refined(distinct, totals, probability, part)
+            answers = np.log10(probability).astype(np.float32)
+        cuts = np.cumsum(lengths(bucket, "values", np.uint64))[:-1]
+        sent = pa.array([x.tobytes() for x in np.split(answers[number], cuts)], pa.binary())
+        columns = {x: bucket[x] for x in ("share", "kind", "bucket")}
+        return pa.table({**columns, "answer": sent, "tokens": once[0], "known": once[1]})
+
+    return run
 
 
-def _score(tree, tokens: int, known: int, ends: int):
+def _score(tokens: int, known: int, ends: int):
     def run(share: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("bucket")
+        words, codes = (answers.filter(pc.equal(answers["kind"], x)) for x in ("words", "codes"))
         _, number, bounds = _share_words(share)
-        counts = joined(answers.sort_by("bucket"), "answer", np.int64)[number]
+        counts = joined(words, "answer", np.int64)[number]
         logs = np.append(0, np.cumsum(np.log10(counts + WORD_SMOOTHING)))
         seen = np.append(0, np.cumsum(counts > 0))
         n_tokens = np.diff(bounds) + 1
         mass = np.log10(tokens + WORD_SMOOTHING * (known + 1))
         base = np.diff(logs[bounds]) + np.log10(ends + WORD_SMOOTHING) - n_tokens * mass
-        data, starts = utf8(share["text"])
-        # a token is spelled as often as a training token was new when it came
-        new = np.log10((known + 1) / (tokens + known + 2))
-        repeated = np.log10((tokens + 1) / (tokens + known + 2)) - mass
-        scores = []
-        for i, j in slices(starts):
-            spelling = new + tree.value.scores(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
-            before = bounds[i : j + 1] - bounds[i]
-            count = np.insert(counts[bounds[i] : bounds[j]], before[1:], ends)
-            frequency = np.log10(count + WORD_SMOOTHING) + repeated
-            token = np.logaddexp2(spelling / _LOG2, frequency / _LOG2) * _LOG2
-            scores.append(np.add.reduceat(token, before[:-1] + np.arange(j - i)))
+        spelling, starts = _texts_codes(*utf8(share["text"]))
+        _, number = np.unique(spread(spelling), return_inverse=True)
+        logs = joined(codes, "answer", np.float32)[number].astype(float)
         return pa.table(
             {
                 "doc_id": share["doc_id"],
@@ -248,7 +214,7 @@ def _score(tree, tokens: int, known: int, ends: int):
                 "n_known": np.diff(seen[bounds]) + (ends > 0),
                 "train_tokens": np.full(len(share), tokens),
                 "base_score": base,
-                "score": np.concatenate([np.empty(0), *scores]),
+                "score": np.add.reduceat(logs, starts[:-1]),
             }
         )
 
@@ -260,29 +226,30 @@ def score_texts(docs: DataFrame, training) -> DataFrame:
 
     ``training`` is a boolean column of ``docs`` that depends on doc_id alone. Returns doc_id,
     training, n_tokens (words and one end), n_known (tokens that occur in training texts),
-    train_tokens, base_score (from single words' frequencies) and score: the suffix tree spells
-    every word byte by byte in its context, and is mixed with the word's own frequency by the share
-    of training tokens that were new when they came. As in base_score, all words that training
-    texts lack count as one more word in that frequency. Words are separated
-    by white space, with A-Z lower-cased. A null or empty text is its end alone. Without
-    training texts all counts are zero and all bytes equally likely.
+    train_tokens, base_score (from single words' frequencies) and score (the suffix tree's, which
+    spells every word byte by byte). Words are separated by white space, with A-Z lower-cased.
+    A null or empty text is its end alone. Rows that repeat a doc_id are scored, and learned
+    from, one by one. Without training texts all counts are zero and all bytes equally likely.
+    Other columns are ignored.
     """
-    tree = docs.sparkSession.sparkContext.broadcast(learn_tree(docs.where(training)))
+    limit_batches(docs.sparkSession)
+    near = docs.sparkSession.sparkContext.broadcast(near_probabilities(docs, training))
     dealt, shares = deal_documents(docs)
-    dealt = dealt.withColumn("training", training)
-    words = dealt.groupBy("share").applyInArrow(
-        _send_words(2 * shares), "bucket bigint, share bigint, words binary, counts binary"
+    dealt = dealt.withColumn("training", F.coalesce(training, F.lit(False)))
+    sent = dealt.groupBy("share").applyInArrow(
+        _send(1 + shares // 4), "bucket bigint, share bigint, values binary, counts binary, kind string"
     )
     answers = materialize(
-        words.groupBy("bucket").applyInArrow(
-            _answer_words, "share bigint, bucket bigint, answer binary, tokens bigint, known bigint"
+        sent.groupBy("kind", "bucket").applyInArrow(
+            _answer(near),
+            "share bigint, kind string, bucket bigint, answer binary, tokens bigint, known bigint",
         ),
-        "word-counts",
+        "word-and-code-counts",
     )
     tokens, known = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("known")).first())
     ends = docs.where(training).count()  # every training text ends once
     return dealt.groupBy("share").cogroup(answers.groupBy("share")).applyInArrow(
-        _score(tree, tokens + ends, known + (ends > 0), ends),
+        _score(tokens + ends, known + (ends > 0), ends),
         "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
         "base_score double, score double",
     )

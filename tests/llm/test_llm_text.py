@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, odd ones included."""
 
 import collections
+import functools
 import hashlib
 import math
 import os
@@ -233,7 +234,34 @@ def test_scores(docs):
         base = sum(math.log10((counts[w] + 0.1) / mass) for w in words) + math.log10((len(training) + 0.1) / mass)
         row = got[doc_id]
         assert (row.n_tokens, row.train_tokens) == (len(words) + 1, total)
-        assert row.base_score == pytest.approx(base) and row.score < 0
+        assert row.base_score == pytest.approx(base)
+        assert row.score == pytest.approx(tree_score(text, [r[1] for r in ROWS if r[0] % 2]), rel=1e-5)
+
+
+def tree_score(text, training):
+    """The suffix tree's score of a text, one byte and one context after the other."""
+
+    def places(text):
+        words = (text or "").lower().encode().split()
+        spelled = b"".join(w + b" " for w in words) + b"\n"
+        before = b"\0" * suffix_tree.DEPTH + b"\n"
+        return [((before + spelled[:i])[-suffix_tree.DEPTH :], x) for i, x in enumerate(spelled)]
+
+    following = collections.defaultdict(collections.Counter)
+    for context, symbol in (x for text in training for x in places(text)):
+        for size in range(suffix_tree.DEPTH + 1):
+            following[context[len(context) - size :]][symbol] += 1
+
+    @functools.cache
+    def probability(context, symbol):
+        shorter = (lambda x: probability(context[1:], x)) if context else (lambda x: 1 / 256)
+        own = following[context]
+        total = own.total()
+        if sum(n * math.log2(n / total / shorter(x)) for x, n in own.items()) < suffix_tree.LEAST_GAIN:
+            return shorter(symbol)
+        return (own[symbol] + len(own) * shorter(symbol)) / (total + len(own))
+
+    return sum(math.log10(probability(*place)) for place in places(text))
 
 
 def test_mix_meets_targets(spark):
