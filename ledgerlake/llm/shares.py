@@ -37,10 +37,25 @@ def bucket_bounds(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndar
     return own[first].astype(np.int64), np.append(first, len(own))
 
 
-def messages(numbers: np.ndarray, share: int, bounds: np.ndarray, **columns: np.ndarray) -> pa.Table:
+def in_planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: sorted or small numbers
+    compress much better so."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def from_planes(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of a binary column written with ``in_planes``, in a row."""
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(width, -1).T for x in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts)).view(kind).ravel()
+
+
+def messages(
+    numbers: np.ndarray, share: int, bounds: np.ndarray, write=np.ndarray.tobytes, **columns: np.ndarray
+) -> pa.Table:
     """One row per bucket with its part of each array as a binary value."""
     parts = {
-        name: pa.array([x[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+        name: pa.array([write(x[i:j]) for i, j in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
         for name, x in columns.items()
     }
     return pa.table(

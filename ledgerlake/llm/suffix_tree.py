@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.shares import bucket_bounds, deal_documents, joined, lengths, messages
+from ledgerlake.llm.shares import (
+    bucket_bounds,
+    deal_documents,
+    from_planes,
+    in_planes,
+    joined,
+    lengths,
+    messages,
+)
 from ledgerlake.llm.text import limit_batches, lower_ascii, slices, utf8, word_hashes, word_starts
 from ledgerlake.session import materialize
 
@@ -159,7 +167,8 @@ def _send(buckets: int):
         tables = []
         for kind, values, n in (("words", words, counts), ("codes", distinct, code_counts)):
             numbers, cuts = bucket_bounds(values, buckets)
-            sent = messages(numbers, share["share"][0].as_py(), cuts, values=values, counts=n.astype(np.uint32))
+            own = share["share"][0].as_py()
+            sent = messages(numbers, own, cuts, in_planes, values=values, counts=n.astype(np.uint32))
             tables.append(sent.append_column("kind", pa.array([kind] * len(sent), pa.string())))
         return pa.concat_tables(tables)
 
@@ -171,8 +180,8 @@ def _answer(near):
     probability. The first row of a bucket of words has its totals."""
 
     def run(bucket: pa.Table) -> pa.Table:
-        distinct, number = np.unique(joined(bucket, "values", np.uint64), return_inverse=True)
-        totals = np.bincount(number, joined(bucket, "counts", np.uint32))
+        distinct, number = np.unique(from_planes(bucket["values"], np.uint64), return_inverse=True)
+        totals = np.bincount(number, from_planes(bucket["counts"], np.uint32))
         once = np.zeros((2, len(bucket)), np.int64)
         if bucket["kind"][0].as_py() == "words":
             answers = totals.astype(np.int64)
