@@ -316,14 +316,16 @@ def _level(jumps: list[tuple[DataFrame, int]], below: DataFrame) -> DataFrame:
 
 
 def ancestors_or_self(starts: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """All (start, ancestor-or-self) pairs for a small set of ``starts`` (column
-    ``node``), using the jump tables of ``tree_descendant_counts``: after applying the
-    jumps of 1, 2, ..., 2^k links the pairs cover every distance up to 2^(k+1) - 1.
-    Each level is written before the next reads it, so no level is recomputed."""
+    """All (start, ancestor-or-self) pairs for a small set of ``starts`` (column ``node``,
+    distinct), using the jump tables of ``tree_descendant_counts``.
+
+    Every distance is a sum of different powers of two, so taking or leaving out each jump
+    in turn gives every ancestor once. A pair is read once per level: all levels run as one
+    plan, with nothing written between them.
+    """
     pairs = starts.select(F.col("node").alias("start"), F.col("node").alias("anc"))
     for jump in jumps:
-        up = pairs.join(
-            jump.select(F.col("node").alias("anc"), F.col("anc").alias("__up")), "anc"
-        ).select("start", F.col("__up").alias("anc"))
-        pairs = _written(pairs.unionByName(up).distinct())
+        higher = jump.select(F.col("node").alias("anc"), F.col("anc").alias("__up"))
+        reached = F.explode(F.array_compact(F.array("anc", "__up")))
+        pairs = pairs.join(higher, "anc", "left").select("start", reached.alias("anc"))
     return pairs

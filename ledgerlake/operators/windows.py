@@ -9,17 +9,19 @@ distinct (partition, order value) pairs, not by the number of rows, and the join
 a many-to-one equi-join that adaptive execution broadcasts when the small side is small
 and splits with skew-join handling when it is not.
 
-``latest_per_key`` picks one row per key with ``max(struct(order..., row))``: a hash
+``latest_per_key`` picks one row per key with ``max(struct(order..., row))``: a sort
 aggregate with partial aggregation before the shuffle, so a hot key ships one row per
 map task instead of all its rows.
 """
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerlake.operators.joins import left_join_null_safe
 
@@ -59,6 +61,14 @@ def running_total(
     return left_join_null_safe(df, totals, [*partition_by, order_by])
 
 
+def _range_width(df: DataFrame, value: str) -> decimal.Decimal:
+    """Width that cuts the values of a decimal or whole-number column into about as many
+    ranges as a range can hold different values."""
+    kind = df.schema[value].dataType
+    digits, scale = (kind.precision, kind.scale) if isinstance(kind, DecimalType) else (18, 0)
+    return decimal.Decimal(10) ** ((digits + 1) // 2 - scale)
+
+
 def rank_table(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -67,17 +77,28 @@ def rank_table(
 ) -> DataFrame:
     """One row per distinct (partition, value) with ``out``: 1 plus the number of rows
     of the partition with a strictly greater value; NULL counts as greater than any
-    number (``RANK()`` over ``value DESC NULLS FIRST``)."""
+    number (``RANK()`` over ``value DESC NULLS FIRST``).
+
+    ``value`` is a decimal or whole number. Values are cut into ranges of fixed width: one
+    window counts the rows of greater ranges, another those of greater values in the same
+    range. For a ``decimal(10,2)`` neither sorts more than 200,000 rows of a partition
+    together, however many values it holds.
+    """
     keys = [*partition_by, value]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    before = (
-        Window.partitionBy(*partition_by)
-        .orderBy(F.col(value).desc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return counts.select(
-        *keys, (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("int").alias(out)
-    )
+    in_range = F.floor(F.col(value) / F.lit(_range_width(df, value))).alias("__range")
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).select("*", in_range)
+
+    def greater(within: Sequence[str], order: str) -> Column:
+        rows = Window.partitionBy(*within).orderBy(F.col(order).desc_nulls_first())
+        before = rows.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("__n").over(before), F.lit(0))
+
+    range_keys = [*partition_by, "__range"]
+    ranges = counts.groupBy(*range_keys).agg(F.sum("__n").alias("__n"))
+    ranges = ranges.select(*range_keys, greater(partition_by, "__range").alias("__above"))
+    inside = counts.withColumn("__inside", greater(range_keys, value))
+    rank = F.col("__above") + F.col("__inside") + 1
+    return left_join_null_safe(inside, ranges, range_keys).select(*keys, rank.cast("int").alias(out))
 
 
 def rank_descending(

@@ -2,12 +2,13 @@
 row per key with NULL ordering, null-safe joins."""
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.joins import broadcast_if_small, left_join_null_safe
-from ledgerlake.operators.windows import latest_per_key
+from ledgerlake.operators.windows import latest_per_key, rank_table
 from ledgerlake.session import RoundTable
 
 
@@ -32,6 +33,18 @@ def test_latest_per_key_prefers_non_null_then_breaks_ties_by_row(spark):
     assert got == {1: (5, "b"), 2: (None, "y"), None: (1, "n")}
 
 
+def test_rank_counts_greater_values_across_ranges(spark):
+    amounts = [None, None, "-2500.00", "-0.01", "0.00", "999.99", "1000.00", "1000.00", "54321.10", "99999999.99"]
+    rows = [(g, Decimal(x) if x else None) for g in ("a", None) for x in amounts] + [("b", Decimal(5))]
+    df = spark.createDataFrame(rows, "g string, v decimal(10,2)")
+    got = {(r.g, r.v): r.sales_rank for r in rank_table(df, ["g"], "v").collect()}
+
+    def above(x, y):
+        return y is not None and (x is None or x > y)
+
+    assert got == {(g, y): 1 + sum(above(x, y) for h, x in rows if h == g) for g, y in rows}
+
+
 def test_null_safe_join_matches_nulls(spark):
     left = spark.createDataFrame([(None, 1), ("a", 2)], "k string, x int")
     right = spark.createDataFrame([(None, 10), ("b", 20)], "k string, y int")

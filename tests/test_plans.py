@@ -3,7 +3,9 @@ pruning reach the parquet scan."""
 
 import pytest
 
+from helpers import bag
 from ledgerlake.plans import history, incremental, orders, sales, staff
+from ledgerlake.sources.tables import read_table
 
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"]
 CARTESIAN = ["CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -47,7 +49,27 @@ def test_json_filter_reads_only_the_document_column(spark, data_root):
     assert "ReadSchema: struct<order_data:string>" in plan
 
 
-def test_latest_row_selection_is_a_hash_aggregate_not_a_window(spark, data_root):
+def test_latest_row_selection_is_an_aggregate_not_a_window(spark, data_root):
     plan = plan_of(sales.sales_latest_version(spark, f"{data_root}/sf0.001"))
-    assert "Window" not in plan
     assert "SortAggregate" in plan and "Window" not in plan
+
+
+STORED_ORDER_JOBS = [
+    orders.order_items,
+    orders.json_order_filter,
+    orders.order_item_totals,
+    orders.customer_order_objects,
+    orders.order_items_by_customer_month,
+    orders.products_ordered_together,
+]
+
+
+def test_order_jobs_read_stored_documents_without_parsing(spark, data_root, scratch):
+    received, once = f"{data_root}/sf0.001", f"{scratch}/once"
+    orders.order_documents_ingest(spark, received, scratch)
+    read_table(spark, received, "order_documents").distinct().write.parquet(f"{once}/order_documents.parquet")
+    read_table(spark, received, "order_dates").write.parquet(f"{once}/order_dates.parquet")
+    for job in STORED_ORDER_JOBS:
+        stored, parsing = job(spark, received, orders_dir=scratch), job(spark, once)
+        assert "parseJson" in plan_of(parsing) and "parseJson" not in plan_of(stored), job.__name__
+        assert bag(stored.collect()) == bag(parsing.collect()), job.__name__
