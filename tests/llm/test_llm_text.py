@@ -104,7 +104,7 @@ def test_licenses(spark):
     assert list(got[1].phrase_starts) == [0, 2, 4] and list(got[1].phrase_labels) == ["cc-by", "reserved"]
     assert list(got[2].phrase_starts) == [1] and got[2].n_words == 4
     assert got[3].n_words == got[4].n_words == 0 and not got[3].phrase_starts
-    assert [x.label for x in got[5].notices] == [] or got[5].notices[0].label == "mit"
+    assert {x.label for x in got[5].notices} == {"mit"}
     assert not got[6].phrase_starts and got[7].n_words == 1
 
 
