@@ -189,6 +189,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the runner-up's share of the two lowest costs: 0.5 for a tie, near 1 for a
     clear case. Texts that are null, empty or hold no letter give ``und`` and 0, and so does
     every text if the model has no languages.
+    Texts are parsed whole, in pieces of ``automata.PIECE_BYTES``; a phrase ends with its piece
+    in every language alike. Repeated rows are each judged by their text.
     """
     limit_batches(docs.sparkSession)
     if not model.languages:

@@ -215,7 +215,7 @@ def _send_anchors(buckets: int):
         return messages(
             numbers, share["share"][0].as_py(), bounds,
             high=(spread >> np.uint64(56)).astype(np.uint8), low=(spread >> np.uint64(24)).astype(np.uint32),
-        )
+        )
 
     return run
 
@@ -247,7 +247,7 @@ def _send_segments(buckets: int):
         out = messages(
             numbers, number, bounds,
             sizes=sizes.astype(np.uint8), documents=segments.ids[segments.document[first]],
-        )
+        )
         texts = []
         for i, j in zip(bounds[:-1], bounds[1:], strict=True):
             rows = segments.table(first[i:j])
@@ -334,8 +334,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     common = anchors.groupBy("bucket").applyInArrow(_answer_anchors, answer)
     segments = dealt.groupBy("share").cogroup(common.groupBy("share")).applyInArrow(
         _send_segments(buckets), "bucket bigint, share bigint, sizes binary, documents binary, texts binary"
-    )
+    )
     repeated = segments.groupBy("bucket").applyInArrow(_answer_segments, answer)
     return dealt.groupBy("share").cogroup(repeated.groupBy("share")).applyInArrow(
         _remove, "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, bytes: bigint>>, kept binary"
-    )
+    )

@@ -99,7 +99,7 @@ def test_licenses(spark):
     rows = [
         (1, "CC BY. cc-by! All rights reserved"), (2, "GNU General Public License"), (3, None), (4, ""),
         (5, "note: released under the old mit license, thanks"), (6, "general license public"), (7, "cc"),
-    ]
+    ]
     got = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert list(got[1].phrase_starts) == [0, 2, 4] and list(got[1].phrase_labels) == ["cc-by", "reserved"]
     assert list(got[2].phrase_starts) == [1] and got[2].n_words == 4
@@ -114,7 +114,7 @@ def test_surrogates_keep_form_and_identity(spark):
         (1, "Mail ann@example.com or ANN@EXAMPLE.COM, call +1 (415) 555-0100."),
         (2, "Card 4111 1111 1111 1111, host 10.0.0.7, Mrs. Anna Schmidt, token = \"0123456789abcdef0123\""),
         (3, "Nothing private, version 2.0 of 1999."), (4, None), (5, ""), (6, "ann@example.com"),
-    ]
+    ]
     cleaned = surrogates.replace_private_data(spark.createDataFrame(rows, "doc_id bigint, text string"), "test key")
     got = {r.doc_id: r for r in cleaned.collect()}
     mails = [x.surrogate for x in got[1].entities if x.kind == "email"]
@@ -149,7 +149,7 @@ def test_names_keep_their_surrogate_throughout_a_text(spark):
     rows = [
         (1, "Schmidt rang. Mrs. Anna Schmidt called. Schmidt said: ANNA SCHMIDT, Schmidts Haus, Schmidthausen"),
         (2, "Ms Emma and Ms Emma Brown"), (3, "Schmidt alone is a word"), (4, "Herr Martin, Herr Hans Martin"),
-    ]
+    ]
     cleaned = surrogates.replace_private_data(spark.createDataFrame(rows, "doc_id bigint, text string"), "test key")
     got = {r.doc_id: r.text for r in cleaned.collect()}
     first, last = re.search(r"Mrs\. (\w+) (\w+) called", got[1]).groups()
@@ -179,7 +179,7 @@ def test_names_are_found_in_every_script_and_with_any_title():
         ("Mr. ", "王伟", " called"), ("我叫", "王小明", "。"), ("Dr. ", "Anna Schmidt", ""), ("My name is ", "Anna Schmidt", "."),
         ("Frau Dr. ", "Müller", " über alles"), ("Pan ", "Łukasz Żółć", " i"), ("Señora ", "Muñoz", ", y de la casa"),
         ("so ", "Anna Schmidt", " kam"), ("Mr. ", "Иван Петров", ""),
-    ):
+    ):
         got = cleaned_text(before + name + after)
         assert got.startswith(before) and got.endswith(after)
         other = got[len(before) : len(got) - len(after)]
