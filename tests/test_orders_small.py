@@ -70,7 +70,7 @@ def test_text_after_a_json_value_is_invalid(spark):
         '{"a":1}': True, ' {"a": 1}\n': True, "[1, 2]": True, '"x"': True, "7": True,
         '{"a":1} trailing': False, '{"a":1}{"b":2}': False, "1,2": False, "1],[2": False,
         "1}": False, '1,"b":2': False, "": False, " ": False,
-    }
+    }
     rows = spark.createDataFrame([(x,) for x in texts], "t string")
     got = {r.t: r.v for r in rows.select("t", js.is_valid(F.col("t")).alias("v")).collect()}
     assert got == texts
