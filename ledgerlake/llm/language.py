@@ -21,7 +21,7 @@ from ledgerlake.llm.text import limit_batches, lower_ascii, slices, utf8
 
 #: Language of texts that hold no letter.
 UNDETERMINED = "und"
-#: Passages of labelled text that a language's sample takes at most, and their characters.
+#: Passages of labelled text that a language's sample takes at most, and their length.
 SAMPLE_PASSAGES = 160
 PASSAGE_CHARS = 200
 #: Bytes of text that are parsed together.
@@ -123,31 +123,29 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of ``labelled``; rows without either are left out.
 
-    The model is fitted on a bounded sample: of every language, ``SAMPLE_PASSAGES`` documents
-    drawn by a hash of ``doc_id``, and of each of them one passage of ``PASSAGE_CHARS``
-    characters at a place that the hash chooses. An empty table gives a model without
-    languages.
+    Every labelled text is cut into passages of ``PASSAGE_CHARS`` characters from its start to
+    its end, and the model is fitted on a bounded sample of them: ``SAMPLE_PASSAGES`` of every
+    language, drawn by a hash of ``doc_id`` and place, so that each part of each text has the
+    same chance. An empty table gives a model without languages.
     """
-    drawn = F.xxhash64(F.col("doc_id"), F.lit("language sample"))
-    order = Window.partitionBy("lang").orderBy("__drawn", "doc_id")
+    labelled = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    key = ["lang", "doc_id", "__part"]
+    last = F.floor((F.length("text") - 1) / PASSAGE_CHARS).cast("int")
+    order = Window.partitionBy("lang").orderBy("__drawn", "doc_id", "__part")
     chosen = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-        .select("doc_id", "lang", drawn.alias("__drawn"))
+        labelled.select("lang", "doc_id", F.explode(F.sequence(F.lit(0), last)).alias("__part"))
+        .withColumn("__drawn", F.xxhash64("doc_id", "__part", F.lit("language sample")))
         .withColumn("__rank", F.row_number().over(order))
         .where(F.col("__rank") <= SAMPLE_PASSAGES)
-        .select("doc_id", "__drawn")
+        .select(*key)
+        .distinct()
     )
-    spare = F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(0)) + 1
+    passage = F.col("text").substr(F.col("__part") * PASSAGE_CHARS + 1, F.lit(PASSAGE_CHARS))
     passages = (
-        labelled.where(F.col("lang").isNotNull())
-        .select("doc_id", "lang", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select(
-            "lang",
-            F.lower(
-                F.col("text").substr((F.pmod("__drawn", spare) + 1).cast("int"), F.lit(PASSAGE_CHARS))
-            ).alias("passage"),
-        )
+        labelled.select("lang", "doc_id", "text")
+        .join(F.broadcast(chosen), ["lang", "doc_id"])
+        .groupBy(*key)
+        .agg(F.min(F.lower(passage)).alias("passage"))
     )
     samples: dict[str, list[str]] = {}
     for row in passages.collect():  # at most SAMPLE_PASSAGES short rows per language
@@ -189,8 +187,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the runner-up's share of the two lowest costs: 0.5 for a tie, near 1 for a
     clear case. Texts that are null, empty or hold no letter give ``und`` and 0, and so does
     every text if the model has no languages.
-    Texts are parsed whole, in pieces of ``automata.PIECE_BYTES``; a phrase ends with its piece
-    in every language alike. Repeated rows are each judged by their text.
+    Texts of any length are parsed whole. Repeated rows are each judged by their text.
     """
     limit_batches(docs.sparkSession)
     if not model.languages:

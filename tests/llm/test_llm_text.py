@@ -5,6 +5,7 @@ import functools
 import hashlib
 import math
 import os
+import random
 import re
 import time
 
@@ -14,6 +15,7 @@ import pytest
 
 from ledgerlake.llm import bpe, language, licenses, mixing, near_text, repeats, suffix_tree, surrogates
 from ledgerlake.llm.components import component_labels
+from ledgerlake.llm.text import utf8
 
 DDL = "doc_id bigint, text string, lang string, source string, score string"
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -46,6 +48,22 @@ def test_languages(docs):
     assert language.identify_languages(docs, empty).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_of_any_length_are_parsed_in_one_run():
+    draw = random.Random(1)
+    words = {"a": ["the", "cat", "sat", "aaa"], "b": ["der", "hund", "lief", "aab"]}
+    model = language.LanguageModel.of({k: [" ".join(draw.choices(v, k=900))] for k, v in words.items()})
+    texts = ["", "a" * 5000, "ab" * 3000, *(" ".join(draw.choices([*words["a"], *words["b"], "zz"], k=k)) for k in range(1, 900, 60))]
+    data, starts = utf8(pa.array(texts))
+    costs = model.costs(data, starts)
+    for i, text in enumerate(texts):
+        for j, (table, bits) in enumerate(zip(model.tables, model.phrase_bits, strict=True)):
+            state, phrases = 0, 1
+            for symbol in model.symbols[list(text.encode())]:
+                step = int(table[state + symbol])
+                state, phrases = step >> 1, phrases + (step & 1)
+            assert costs[i, j] == phrases * bits
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     moves = language.suffix_automaton(b"abcbc")
 
