@@ -7,9 +7,10 @@ register about as often as their similarity says. Documents that agree in a whol
 registers are compared by a joint likelihood of similarity given both set sizes; groups of
 likely duplicates are then verified on the full sets of shingles.
 
-Copies of one set are represented by one document throughout. Large groups are cut into tiles
-that are compared pair by pair, and a tile passes on only enough links to connect what it
-found, so results grow with the documents and never with the pairs.
+Copies of one set are represented by one document throughout. Large groups are dealt into small
+tiles at random, which links most of their members; only members that are still apart then meet
+all others. A tile passes on only enough links to connect what it found, so results grow with
+the documents and never with the pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlake.llm.components import component_labels, connected_components
 from ledgerlake.llm.text import limit_batches, mix, shingle_hashes, slices, utf8, word_hashes
@@ -40,6 +42,8 @@ BASE, RATE = 1.001, 20.0
 ERRORS = 6
 #: Members of a group that one tile compares, by sketches and by full sets.
 SKETCH_TILE, TEXT_TILE = 1024, 256
+#: Times that the members of a larger group are mixed, before those still apart are compared.
+MIXES = 3
 
 
 @dataclass(frozen=True)
@@ -224,24 +228,83 @@ def _compare_texts(limit: Limit) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
-def _tiled(members: DataFrame, group: str, tile_size: int, per_pack: int) -> DataFrame:
-    """Deal the members of groups into tiles, and whole tiles into packs for one task each.
+def mixed_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Deal the members of groups at random into tiles of about ``tile_size``, ``MIXES`` times:
+    rep, side, tile. Rows grow in proportion to the members."""
+    tiles = F.ceil(F.col("members_in_group") / tile_size)
+    number = F.pmod(F.xxhash64("rep", "mix"), tiles)
+    return members.withColumn("mix", F.explode(F.sequence(F.lit(1), F.lit(MIXES)))).select(
+        "rep", F.lit(False).alias("side"), F.xxhash64("crowd", "mix", number).alias("tile")
+    )
+
+
+def open_tiles(members: DataFrame, tile_size: int, linked: DataFrame) -> DataFrame:
+    """Tiles in which all pairs of a group meet that ``linked`` (id, component) leaves apart:
+    rep, side, tile.
 
-    ``members`` holds ``group`` and ``members_in_group``. A group of more than ``tile_size``
-    members is cut into parts; every two parts meet in one tile, where ``side`` tells them
-    apart, and every part meets itself.
+    A group is cut into parts. Members that are linked to more than ``tile_size`` others have
+    parts of their own, which need not meet; every two other parts meet in one tile, where
+    ``side`` tells them apart. A group whose members are all linked has no tile, and one with
+    few members left over takes rows in proportion to its size.
     """
-    parts = F.ceil(F.col("members_in_group") / tile_size)
+    pieces = members.join(linked.withColumnRenamed("id", "rep"), "rep", "left").select(
+        "crowd", "rep", F.coalesce("component", "rep").alias("piece")
+    )
+    large = F.col("n") > tile_size
+    sizes = (
+        pieces.groupBy("crowd", "piece")
+        .agg(F.count("*").alias("n"))
+        .select("crowd", "piece", "n", large.alias("large"), F.when(large, F.col("piece")).otherwise(0).alias("block"))
+    )
+    blocks = sizes.groupBy("crowd", "large", "block").agg(F.ceil(F.sum("n") / tile_size).alias("parts"))
+    before = Window.partitionBy("crowd").orderBy("large", "block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "*",
+        F.coalesce(F.sum("parts").over(before), F.lit(0)).alias("first"),
+        F.sum("parts").over(Window.partitionBy("crowd")).alias("total"),
+    )
     own, other = F.col("own"), F.col("other")
-    tiles = (
-        members.withColumn("own", F.pmod(F.xxhash64("rep", F.lit("part")), parts))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
-        .withColumn("side", own > other)
-        .withColumn("tile", F.xxhash64(group, F.least(own, other), F.greatest(own, other)))
-        .drop("own", "other", "members_in_group", group)
+    apart = ~F.col("large") | (other < F.col("first")) | (other >= F.col("first") + F.col("parts"))
+    return (
+        pieces.join(sizes.drop("n").join(blocks, ["crowd", "large", "block"]), ["crowd", "piece"])
+        .withColumn("own", F.col("first") + F.pmod(F.xxhash64("rep", F.lit("part")), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1)))
+        .where(apart)
+        .select(
+            "rep", (own > other).alias("side"), F.xxhash64("crowd", F.least(own, other), F.greatest(own, other)).alias("tile")
+        )
     )
-    packs = max(1, -(-members.count() // per_pack))
-    return tiles.withColumn("pack", F.pmod("tile", F.lit(packs)))
+
+
+def _linked_members(
+    members: DataFrame,
+    tile_size: int,
+    per_pack: int,
+    fetch: Callable[[DataFrame], DataFrame],
+    compare: Callable[[pa.Table], pa.Table],
+) -> DataFrame:
+    """Connected components of the links that ``compare`` finds within groups.
+
+    ``members`` holds rep, crowd (its group) and members_in_group; ``fetch`` joins what is compared to
+    their tiles. Whole tiles are dealt into packs of about ``per_pack`` rows for one task each.
+    Groups of more than ``tile_size`` members are first compared in random tiles, which links
+    most of what belongs together, and then wherever members are still apart.
+    """
+
+    def links(tiles: DataFrame) -> DataFrame:
+        tiles = materialize(tiles, "tiles")
+        packs = max(1, -(-tiles.count() // per_pack))
+        packed = fetch(tiles.withColumn("pack", F.pmod("tile", F.lit(packs))))
+        return packed.groupBy("pack").applyInArrow(compare, "a bigint, b bigint")
+
+    crowded = F.col("members_in_group") > tile_size
+    tiles = members.where(~crowded).select("rep", F.lit(False).alias("side"), F.xxhash64("crowd").alias("tile"))
+    if members.where(crowded).isEmpty():
+        return connected_components(links(tiles))
+    large = members.where(crowded)
+    mixed = connected_components(links(mixed_tiles(large, tile_size)))
+    rest = links(tiles.union(open_tiles(large, tile_size, mixed)))
+    return connected_components(rest.union(mixed.select("id", "component")))
 
 
 def near_duplicates(docs: DataFrame, least_percent: int = 85) -> DataFrame:
@@ -285,19 +348,27 @@ def near_duplicates(docs: DataFrame, least_percent: int = 85) -> DataFrame:
         .drop("members")
     )
     members = materialize(buckets.drop("member").join(crowded, "bucket"), "buckets")
-    sketches = _tiled(members, "bucket", SKETCH_TILE, 8192).join(
-        classes.select("rep", "n_shingles", "registers"), "rep"
+    sketches = classes.select("rep", "n_shingles", "registers")
+    likely = _linked_members(
+        members.withColumnRenamed("bucket", "crowd"),
+        SKETCH_TILE,
+        8192,
+        lambda tiles: tiles.join(sketches, "rep"),
+        _compare_sketches(limit),
     )
-    likely = connected_components(sketches.groupBy("pack").applyInArrow(_compare_sketches(limit), "a bigint, b bigint"))
 
     roots = likely.select(F.col("component").alias("rep"), "component").distinct()
     groups = likely.withColumnRenamed("id", "rep").union(roots)
     sizes = groups.groupBy("component").agg(F.count("*").alias("members_in_group"))
     groups = materialize(groups.join(sizes, "component"), "groups")
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").join(
-        broadcast_if_small(_tiled(groups, "component", TEXT_TILE, 1024)), "rep"
+    texts = docs.select(F.col("doc_id").alias("rep"), "text")
+    linked = _linked_members(
+        groups.withColumnRenamed("component", "crowd"),
+        TEXT_TILE,
+        1024,
+        lambda tiles: texts.join(broadcast_if_small(tiles), "rep"),
+        _compare_texts(limit),
     )
-    linked = connected_components(texts.groupBy("pack").applyInArrow(_compare_texts(limit), "a bigint, b bigint"))
 
     component = classes.join(linked.withColumnRenamed("id", "rep"), "rep", "left").select(
         *key, F.coalesce("component", "rep").alias("component_id")
