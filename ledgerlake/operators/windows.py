@@ -74,10 +74,12 @@ def rank_table(
     partition_by: Sequence[str],
     value: str,
     out: str = "sales_rank",
+    rows: str | None = None,
 ) -> DataFrame:
     """One row per distinct (partition, value) with ``out``: 1 plus the number of rows
     of the partition with a strictly greater value; NULL counts as greater than any
-    number (``RANK()`` over ``value DESC NULLS FIRST``).
+    number (``RANK()`` over ``value DESC NULLS FIRST``). If ``rows`` is given, a row stands
+    for as many rows as that column says.
 
     ``value`` is a decimal or whole number. Values are cut into ranges of fixed width: one
     window counts the rows of greater ranges, another those of greater values in the same
@@ -86,7 +88,8 @@ def rank_table(
     """
     keys = [*partition_by, value]
     in_range = F.floor(F.col(value) / F.lit(_range_width(df, value))).alias("__range")
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).select("*", in_range)
+    count = F.sum(rows) if rows else F.count(F.lit(1))
+    counts = df.groupBy(*keys).agg(count.alias("__n")).select("*", in_range)
 
     def greater(within: Sequence[str], order: str) -> Column:
         rows = Window.partitionBy(*within).orderBy(F.col(order).desc_nulls_first())

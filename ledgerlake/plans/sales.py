@@ -79,18 +79,35 @@ def category_counts(sales: DataFrame, group_keys: list[str]) -> DataFrame:
     )
 
 
-def build_report(
-    pairs: DataFrame, period_sales: DataFrame, period_keys: list[str]
-) -> DataFrame:
-    """Report columns for ``pairs``; windows and category lists are taken per
-    ``period_keys`` (empty for a single period, ``["sale_month"]`` for monthly)."""
+def build_report(sales: DataFrame, customers: DataFrame, period_keys: list[str]) -> DataFrame:
+    """Report columns for every pair of a sale and a customer row; windows and category
+    lists are taken per ``period_keys`` (empty for a single period, ``["sale_month"]`` for
+    monthly).
+
+    Everything that sales are joined to is worked out first, per customer, date and amount.
+    The sales with their details text are then shuffled once, by all three, so that a busy
+    customer's rows spread over many tasks.
+    """
     region = ["customer_region", *period_keys]
-    totals = running_total_table(pairs, region, "sale_date", "sale_amount")
-    ranks = rank_table(pairs, region, "sale_amount")
-    with_total = left_join_null_safe(pairs, totals, [*region, "sale_date"])
+    amounts = sales.groupBy("customer_id", *period_keys, "sale_date", "sale_amount").agg(
+        F.count(F.lit(1)).alias("__sales"), F.sum("sale_amount").alias("__amount")
+    )
+    pairs = sale_pairs(amounts, customers)
+    totals = running_total_table(pairs, region, "sale_date", "__amount")
+    ranks = rank_table(pairs, region, "sale_amount", rows="__sales")
+    with_total = left_join_null_safe(pairs.drop("__sales", "__amount"), totals, [*region, "sale_date"])
     with_rank = left_join_null_safe(with_total, ranks, [*region, "sale_amount"])
-    cats = category_counts(period_sales, ["customer_id", *period_keys])
-    joined = with_rank.join(cats, ["customer_id", *period_keys], "left")
+    cats = category_counts(sales, ["customer_id", *period_keys])
+    found = with_rank.join(cats, ["customer_id", *period_keys], "left").select(
+        *[F.col(k).alias(f"__{k}") for k in ("customer_id", "sale_date", "sale_amount")],
+        "customer_name", "customer_region", "running_total", "sales_rank", "__cat_counts",
+    )
+    joined = sales.join(
+        found,
+        (F.col("customer_id") == F.col("__customer_id"))
+        & F.col("sale_date").eqNullSafe(F.col("__sale_date"))
+        & F.col("sale_amount").eqNullSafe(F.col("__sale_amount")),
+    )
     return joined.select(
         "customer_name",
         "customer_region",
@@ -115,7 +132,7 @@ def build_sales_report(
     in_period = sales.filter(
         F.col("sale_date").between(F.lit(_as_date(start)), F.lit(_as_date(end)))
     )
-    report = build_report(sale_pairs(in_period, customers), in_period, [])
+    report = build_report(in_period, customers, [])
     return report.orderBy(
         F.col("customer_region").asc_nulls_last(), F.col("sale_date").asc_nulls_last()
     )
@@ -139,8 +156,7 @@ def build_monthly_sales_report(sales: DataFrame, customers: DataFrame) -> DataFr
     dated = sales.filter(F.col("sale_date").isNotNull()).withColumn(
         "sale_month", month_start(F.col("sale_date"))
     )
-    pairs = sale_pairs(dated, customers)
-    return build_report(pairs, dated, ["sale_month"])
+    return build_report(dated, customers, ["sale_month"])
 
 
 def monthly_sales_report(

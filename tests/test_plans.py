@@ -1,6 +1,8 @@
 """Physical plans: no Python evaluation, no Cartesian products, filters and column
 pruning reach the parquet scan."""
 
+import re
+
 import pytest
 
 from helpers import bag
@@ -44,6 +46,23 @@ def test_period_filter_and_columns_reach_the_scan(spark, data_root):
     assert "parent_sale_id" not in plan and "loaded_at" not in plan
 
 
+def test_report_shuffles_details_texts_once(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = sales.build_monthly_sales_report(
+            read_table(spark, f"{data_root}/sf0.001", "shop_sales"),
+            read_table(spark, f"{data_root}/sf0.001", "customer_dim"),
+        )
+        nodes = report._jdf.queryExecution().explainString(
+            report.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput.*$", nodes, re.MULTILINE)
+    assert len(shuffles) > 1 and sum("sale_details" in x for x in shuffles) == 1
+
+
 def test_json_filter_reads_only_the_document_column(spark, data_root):
     plan = plan_of(orders.json_order_filter(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<order_data:string>" in plan
