@@ -1,10 +1,10 @@
-"""Near-duplicate vectors by products of quantised tiles.
+"""Near-duplicate vectors by products of tiles.
 
-Unit vectors are rounded to 8 bits per component, and each keeps the length of its rounding
-error. Products of the rounded vectors then bound the true cosine from both sides: most pairs
-are decided by them, and only those that could lie on either side of the limit are computed in
-double precision. Equal vectors are represented by one of them, and a pair of tiles passes on
-numbers of links and just enough links to connect what it found.
+Cosines are computed in single precision first. The few that its rounding could put on either
+side of the limit are computed again in double precision. Equal vectors are represented by one
+of them. Tiles are dealt into a few large parts, and a pair of parts meets in one task, which
+passes on numbers of links and just enough links to connect what it found. So a vector is
+shipped once per part, not once per tile.
 """
 
 from __future__ import annotations
@@ -13,90 +13,89 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from ledgerlake.llm.components import component_labels, connected_components
-from ledgerlake.llm.vectors import dealt, matrix, packed, unpacked, usable
+from ledgerlake.llm.vectors import dealt, matrix, packed, usable
 from ledgerlake.session import materialize
 
 #: Cosine from which vectors are linked.
 LEAST_COSINE = 0.9
-#: Vectors of a tile, and rows of it that are compared at once.
-TILE_VECTORS, ROWS_AT_ONCE = 4096, 512
-
-_TILE = "width int, tile bigint, ids binary, copies binary, codes binary, scales binary, errors binary, units binary"
-
-
-def quantise(units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Unit vectors as 8-bit codes, the factor that turns codes back, and the error's length."""
-    scales = np.abs(units).max(1) / 127
-    codes = np.rint(units / scales[:, None]).astype(np.int8)
-    errors = np.linalg.norm(units - codes * scales[:, None], axis=1)
-    return codes, scales, errors
-
-
-def _pack(tile: pa.Table) -> pa.Table:
-    vectors = matrix(tile["vector"], len(tile))
-    vectors /= np.abs(vectors).max(1, keepdims=True)  # else squares could over- or underflow
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    codes, scales, errors = quantise(units)
-    return pa.table(
-        {
-            "width": tile["width"][:1],
-            "tile": tile["tile"][:1],
-            "ids": packed(tile["id"].to_numpy(), np.int64),
-            "copies": packed(tile["copies"].to_numpy(), np.int64),
-            "codes": packed(codes, np.int8),
-            "scales": packed(scales, np.float64),
-            "errors": packed(errors, np.float64),
-            "units": packed(units, np.float64),
-        }
-    )
+#: Vectors of a tile, and rows and columns of a product that is held at once.
+TILE_VECTORS, ROWS_AT_ONCE, COLUMNS_AT_ONCE = 4096, 512, 16384
+#: A table has so many parts, for tasks to share the pairs of them, and more only where a part
+#: would hold more components than a task should keep in memory.
+LEAST_PARTS, PART_COMPONENTS = 8, 8 << 20
+
+_TILE = "width int, tile bigint, ids binary, copies binary, vectors binary"
+
+
+def _pack(kind: type):
+    def run(tile: pa.Table) -> pa.Table:
+        return pa.table(
+            {
+                "width": tile["width"][:1],
+                "tile": tile["tile"][:1],
+                "ids": packed(tile["id"].to_numpy(), np.int64),
+                "copies": packed(tile["copies"].to_numpy(), np.int64),
+                "vectors": packed(matrix(tile["vector"], len(tile)), kind),
+            }
+        )
+
+    return run
+
+
+def _joined(tiles: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_py(), kind) for x in tiles[name]])
+
+
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True)  # else squares could over- or underflow
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def near_pairs(a: tuple, b: tuple, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``a`` and of ``b`` whose cosine is at least ``least``; each of the two is a
-    tuple of codes, scales, errors and unit vectors."""
-    product = a[0].astype(np.float32) @ b[0].astype(np.float32).T  # whole numbers, exact
-    product *= a[1].astype(np.float32)[:, None]
-    product *= b[1].astype(np.float32)
-    # |xy - x'y'| <= |x'||y - y'| + |x - x'||y|, with |x'| <= 1 + |x - x'|; a little for floats
-    far = (1 + a[2])[:, None].astype(np.float32) * (b[2] + 1e-6).astype(np.float32)
-    far += (a[2] + 2e-6).astype(np.float32)[:, None]
-    left, right = np.nonzero(product + far >= least)
-    unsure = product[left, right] - far[left, right] < least
-    near = ~unsure
-    places = np.flatnonzero(unsure)
-    for at in range(0, len(places), 65536):
-        some = places[at : at + 65536]
-        near[some] = np.einsum("ij,ij->i", a[3][left[some]], b[3][right[some]]) >= least
+def near_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``a`` and of ``b``, both unit vectors, whose cosine is at least ``least``."""
+    product = (a.astype(np.float32) @ b.astype(np.float32).T).ravel()
+    # more than rounding the components, their products and the sums can add up to
+    slack = np.float32((a.shape[1] + 4) * np.finfo(np.float32).eps)
+    places = np.flatnonzero(product >= np.float32(least) - slack)
+    left, right = np.divmod(places, len(b))
+    near = product[places] >= np.float32(least) + slack
+    unsure = np.flatnonzero(~near)
+    for at in range(0, len(unsure), 65536):
+        some = unsure[at : at + 65536]
+        near[some] = np.einsum("ij,ij->i", a[left[some]], b[right[some]]) >= least
     return left[near], right[near]
 
 
-def _compare(least: float):
+def _compare(least: float, kind: type):
     def run(one: pa.Table, other: pa.Table) -> pa.Table:
         columns = {"id": [], "links": [], "root": []}
         if len(one) and len(other):
+            same = one["part"][0] == other["part"][0]
+            one, other = one.sort_by("tile"), other.sort_by("tile")
             width = one["width"][0].as_py()
-            kinds = (("codes", np.int8, width), ("scales", np.float64), ("errors", np.float64), ("units", np.float64, width))
-            a, b = (tuple(unpacked(x, *kind) for kind in kinds) for x in (one, other))
-            same = one["tile"][0] == other["tile"][0]
-            ids = [unpacked(x, "ids", np.int64) for x in (one, other)]
-            copies = [unpacked(x, "copies", np.int64) for x in (one, other)]
+            a, b = (unit_vectors(_joined(x, "vectors", kind).reshape(-1, width).astype(np.float64)) for x in (one, other))
+            ids, copies = ([_joined(x, name, np.int64) for x in (one, other)] for name in ("ids", "copies"))
             names, place = np.unique(np.concatenate(ids), return_inverse=True)
-            places = place[: len(ids[0])], place[len(ids[0]) :]
+            places = place[: len(a)], place[len(a) :]
             links, label = np.zeros(len(names), np.int64), np.arange(len(names))
-            for first in range(0, len(ids[0]), ROWS_AT_ONCE):
-                left, right = near_pairs(tuple(x[first : first + ROWS_AT_ONCE] for x in a), b, least)
-                left = left + first
-                if same:
-                    left, right = left[left < right], right[left < right]
-                x, y = places[0][left], places[1][right]
-                links += np.bincount(x, copies[1][right], len(names)).astype(np.int64)
-                links += np.bincount(y, copies[0][left], len(names)).astype(np.int64)
-                known = np.flatnonzero(label != np.arange(len(names)))
-                label = component_labels(
-                    len(names), np.concatenate([x, known]), np.concatenate([y, label[known]])
-                )
+            for first in range(0, len(a), ROWS_AT_ONCE):
+                for start in range(first if same else 0, len(b), COLUMNS_AT_ONCE):
+                    left, right = near_pairs(a[first : first + ROWS_AT_ONCE], b[start : start + COLUMNS_AT_ONCE], least)
+                    left, right = left + first, right + start
+                    if same:
+                        left, right = left[left < right], right[left < right]
+                    if not len(left):
+                        continue
+                    x, y = places[0][left], places[1][right]
+                    np.add.at(links, x, copies[1][right])
+                    np.add.at(links, y, copies[0][left])
+                    known = np.flatnonzero(label != np.arange(len(names)))
+                    label = component_labels(
+                        len(names), np.concatenate([x, known]), np.concatenate([y, label[known]])
+                    )
             linked = links > 0
             columns = {"id": names[linked], "links": links[linked], "root": names[label[linked]]}
         return pa.table({name: pa.array(x, pa.int64()) for name, x in columns.items()})
@@ -124,15 +123,20 @@ def near_duplicates(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
         "tile",
         TILE_VECTORS,
     )
-    packs = materialize(tiles.groupBy("width", "tile").applyInArrow(_pack, _TILE), "tiles")
-    # every tile meets itself and each later one
-    start, end = F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")
-    one = packs.select("*", F.col("tile").alias("low"), F.explode(F.sequence("tile", end)).alias("high"))
-    other = packs.select("*", F.explode(F.sequence(start, F.col("tile"))).alias("low"), F.col("tile").alias("high"))
+    single = isinstance(vectors.schema["vector"].dataType.elementType, FloatType)
+    kind = np.float32 if single else np.float64
+    packs = materialize(tiles.groupBy("width", "tile").applyInArrow(_pack(kind), _TILE), "tiles")
+    components = classes.agg(F.sum(F.size("vector").cast("bigint"))).first()[0] or 0
+    parts = min(count, max(LEAST_PARTS, -(-components // PART_COMPONENTS)))
+    packs = packs.withColumn("part", F.col("tile") % parts)
+    # every part meets itself and each later one
+    start, end = F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint")
+    one = packs.select("*", F.col("part").alias("low"), F.explode(F.sequence("part", end)).alias("high"))
+    other = packs.select("*", F.explode(F.sequence(start, F.col("part"))).alias("low"), F.col("part").alias("high"))
     pair = ["width", "low", "high"]
     schema = "id bigint, links bigint, root bigint"
     found = materialize(
-        one.groupBy(pair).cogroup(other.groupBy(pair)).applyInArrow(_compare(least), schema), "links"
+        one.groupBy(pair).cogroup(other.groupBy(pair)).applyInArrow(_compare(least, kind), schema), "links"
     )
     links = found.groupBy(F.col("id").alias("rep")).agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "root")).withColumnRenamed("id", "rep")

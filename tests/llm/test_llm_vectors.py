@@ -40,3 +40,30 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     for i in range(200):
         assert (got[i].n_links, got[i].component_id) == (near[i].sum() - 1, int(np.argmax(reach[i])))
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(900, 906))
+
+
+def test_near_vectors_are_shipped_once_per_part_not_per_tile(spark, monkeypatch):
+    """Twice the tiles of made-up vectors must not meet in more pairs of parts."""
+    monkeypatch.setattr(near_vectors, "LEAST_PARTS", 2)
+    points = np.random.default_rng(3).normal(size=(300, 4))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(1) - 1
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), DDL)
+    compare = near_vectors._compare
+    for tile in (40, 20):
+        monkeypatch.setattr(near_vectors, "TILE_VECTORS", tile)
+        pairs = spark.sparkContext.accumulator(0)
+
+        def counted(*args, pairs=pairs):
+            run = compare(*args)
+
+            def counting(one, other):
+                pairs.add(1)
+                return run(one, other)
+
+            return counting
+
+        monkeypatch.setattr(near_vectors, "_compare", counted)
+        got = {r.id: r.n_links for r in near_vectors.near_duplicates(vectors).collect()}
+        assert got == dict(enumerate(links.tolist()))
+        assert pairs.value == 3
