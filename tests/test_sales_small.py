@@ -196,3 +196,16 @@ def test_category_arrays_keep_duplicates_in_binary_order(spark, scratch):
     }
     assert rows[106] == (["Garden", "Garden", "Garden ", "garden"], 5)
     assert rows[101] == (["Electronics", "Electronics"], 2)
+
+
+def test_category_lists_are_made_after_the_last_shuffle(spark, data_root, scratch, monkeypatch):
+    """A busy customer's list stands in each of its rows: shuffled, it would fill the disk."""
+    src = f"{data_root}/sf0.001"
+    written, replace_table = [], sales.replace_table
+    monkeypatch.setattr(sales, "replace_table", lambda df, *a, **k: written.append(df) or replace_table(df, *a, **k))
+    sales.monthly_sales_report(spark, src, scratch)
+    for report in (sales.sales_report(spark, src), *written):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        made = [line for line in plan.splitlines() if "array_repeat" in line]
+        assert made == plan.splitlines()[:1]
+    assert len(written) == 1
