@@ -22,6 +22,9 @@ partial/final sort aggregate (``latest_per_key``), not a window sort per key.
 
 from __future__ import annotations
 
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.joins import broadcast_if_small, flag_matches
 from ledgerlake.operators.merge import apply_updates, new_rows
 from ledgerlake.operators.windows import latest_per_key
-from ledgerlake.session import scratch_path
+from ledgerlake.session import materialize, scratch_path
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.writers import read_current, replace_table
 
@@ -48,6 +51,9 @@ UPDATED_COLUMNS = [
 ]
 CLASSIFY_KEYS = ["account_number", "map_id"]
 MERGE_KEYS = ["account_number", "platform"]
+KEY_COLUMNS = ["account_number", "platform", "map_id"]
+# Accounts are dealt into so many shares when many batches are staged together.
+ACCOUNT_SHARES = 512
 
 
 def build_system_lookup(systems: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -70,16 +76,16 @@ def system_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def build_stage_increment(
-    increment: DataFrame, lookup: DataFrame, target: DataFrame
-) -> DataFrame:
+def _with_systems(increment: DataFrame, lookup: DataFrame) -> DataFrame:
     systems = broadcast_if_small(lookup.select("platform", "system_id"))
-    candidates = increment.join(systems, "platform", "left")
-    flagged = flag_matches(candidates, target, CLASSIFY_KEYS, "__seen")
-    staged = flagged.select(
+    return increment.join(systems, "platform", "left")
+
+
+def _newest(candidates: DataFrame, operation: Column, keys: list[str]) -> DataFrame:
+    staged = candidates.select(
         "person_id", "account_number", "platform", "code", "map_id", "start_date",
         "system_id",
-        F.when(F.col("__seen"), F.lit("U")).otherwise(F.lit("I")).alias("change_operation"),
+        operation.alias("change_operation"),
         "batch_id", "insert_timestamp",
         F.col("insert_timestamp").alias("update_timestamp"),
         F.lit(1).alias("rn"),
@@ -87,12 +93,18 @@ def build_stage_increment(
     # Newest insert_timestamp (NULL last), then greatest person_id, then smallest
     # system_id (NULL last).
     return latest_per_key(
-        staged,
-        ["platform", "account_number"],
-        [F.col("insert_timestamp"), F.col("person_id"), -F.col("system_id")],
+        staged, keys, [F.col("insert_timestamp"), F.col("person_id"), -F.col("system_id")]
     ).select(*STAGED_COLUMNS)
 
 
+def build_stage_increment(
+    increment: DataFrame, lookup: DataFrame, target: DataFrame
+) -> DataFrame:
+    flagged = flag_matches(_with_systems(increment, lookup), target, CLASSIFY_KEYS, "__seen")
+    operation = F.when(F.col("__seen"), F.lit("U")).otherwise(F.lit("I"))
+    return _newest(flagged, operation, ["platform", "account_number"])
+
+
 def _inputs(spark: SparkSession, tables_dir: str):
     return (
         read_table(spark, tables_dir, "person_increments"),
@@ -125,7 +137,10 @@ def build_entity_upsert(target: DataFrame, staged: DataFrame) -> DataFrame:
 
 def build_load_audit(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Staged row count per (batch_id, outcome) against the original target."""
-    flagged = flag_matches(staged, target, MERGE_KEYS, "__held")
+    return _count_outcomes(flag_matches(staged, target, MERGE_KEYS, "__held"))
+
+
+def _count_outcomes(flagged: DataFrame) -> DataFrame:
     is_update = F.col("change_operation") == "U"
     outcome = (
         F.when(is_update & F.col("__held"), F.lit("updated"))
@@ -263,15 +278,80 @@ def changed_target(initial: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(newest)
 
 
+def _classify(staged: pa.Table, target: pa.Table) -> pa.Table:
+    """Stage the rows of some accounts, batch by batch.
+
+    ``staged`` has the newest row per batch, platform and account, ``target`` the accounts'
+    platforms and maps before the first batch. A row sees what earlier batches left: its
+    operation is set, and ``__held`` says whether the target holds its account and platform.
+    ``row_id`` and ``inserted_at`` name the target row that it updates if one of these batches
+    inserted it."""
+    staged = staged.sort_by("batch_id")
+    maps: dict = {}
+    for account, platform, map_id in zip(*(target[c].to_pylist() for c in KEY_COLUMNS), strict=True):
+        maps.setdefault(account, {}).setdefault(platform, set()).add(map_id)
+    operations, held, updated, inserted = [], [], [], {}
+    keys = zip(*(staged[c].to_pylist() for c in ("batch_id", *KEY_COLUMNS)), strict=True)
+    for _, batch in groupby(enumerate(keys), lambda row: row[1][0]):
+        changes = []
+        for place, (_, account, platform, map_id) in batch:
+            known = maps.get(account, {})
+            is_update = map_id is not None and any(map_id in x for x in known.values())
+            is_held = platform is not None and platform in known
+            operations.append("U" if is_update else "I")
+            held.append(is_held)
+            updated.append(inserted.get((account, platform)) if is_update and is_held else None)
+            if is_update == is_held and account is not None:
+                changes.append((place, account, platform, map_id, is_update))
+        for place, account, platform, map_id, is_update in changes:
+            if platform is None:  # matches no later row, so it stays as it is
+                maps.setdefault(account, {}).setdefault(None, set()).add(map_id)
+                continue
+            maps.setdefault(account, {})[platform] = {map_id}
+            if not is_update:
+                inserted[account, platform] = place
+    places = pa.array(updated, pa.int64())
+    at = staged.column_names.index("change_operation")
+    staged = staged.set_column(at, "change_operation", pa.array(operations, pa.string()))
+    staged = staged.append_column("__held", pa.array(held, pa.bool_()))
+    staged = staged.append_column("row_id", staged["person_id"].take(places))
+    return staged.append_column("inserted_at", staged["insert_timestamp"].take(places))
+
+
+def stage_batches(increment: DataFrame, lookup: DataFrame, target: DataFrame) -> DataFrame:
+    """All batches of ``increment`` staged in one pass, each against the target that the earlier
+    ones leave (``_classify``).
+
+    Rows of different accounts never meet in a load, so accounts are dealt to tasks. A busy one
+    has no more rows there than platforms per batch, and different maps in the target."""
+    newest = _newest(
+        _with_systems(increment, lookup), F.lit(None).cast("string"), ["batch_id", "platform", "account_number"]
+    )
+    keys = target.select(*KEY_COLUMNS).where("account_number is not null").distinct()
+    share = F.pmod(F.xxhash64("account_number"), F.lit(ACCOUNT_SHARES)).alias("__share")
+    schema = newest.withColumns(
+        {"__held": F.lit(True), "row_id": F.col("person_id"), "inserted_at": F.col("insert_timestamp")}
+    ).schema
+    return newest.groupBy(share).cogroup(keys.groupBy(share)).applyInArrow(_classify, schema)
+
+
 def build_changes(target: DataFrame, staged: DataFrame) -> DataFrame:
-    """The rows of ``target`` (with row keys) that the staged rows update, and those that they
-    add: what ``build_entity_upsert`` changes, and nothing else."""
-    updates = staged.filter(F.col("change_operation") == "U").select(*MERGE_KEYS, *UPDATED_COLUMNS)
-    updated = target.drop(*UPDATED_COLUMNS).join(updates, MERGE_KEYS)
-    inserts = new_rows(
-        staged.filter(F.col("change_operation") == "I").select(*TARGET_COLUMNS), target, MERGE_KEYS
-    ).withColumns({"row_origin": F.lit("increment"), "row_id": F.col("person_id")})
-    return updated.select(*CHANGE_COLUMNS).unionByName(inserts.select(*CHANGE_COLUMNS))
+    """Every row that the batches of ``stage_batches`` insert or update, with its values after
+    the batch. ``target`` has row keys and is the one before the first batch."""
+    is_update = F.col("change_operation") == "U"
+    updates = staged.where(is_update & F.col("__held"))
+    of_target = target.drop(*UPDATED_COLUMNS).join(
+        updates.where("row_id is null").select(*MERGE_KEYS, *UPDATED_COLUMNS), MERGE_KEYS
+    )
+    inserted = F.lit("increment").alias("row_origin")
+    of_batches = updates.where("row_id is not null").withColumns(
+        {"row_origin": inserted, "insert_timestamp": F.col("inserted_at")}
+    )
+    inserts = staged.where(~is_update & ~F.col("__held")).withColumns(
+        {"row_origin": inserted, "row_id": F.col("person_id")}
+    )
+    parts = [x.select(*CHANGE_COLUMNS) for x in (of_target, of_batches, inserts)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def apply_pending(
@@ -289,6 +369,9 @@ def apply_pending(
     new or changed batch on, all are applied again to the state before it; all of them are if
     the initial target or the lookup changed. So the log always equals that of a load of the
     same tables from the start.
+
+    What all pending batches change is worked out together, so the target is read once and not
+    once per batch. Then each batch in turn gets its audit, its changes and its progress.
     """
     basis = initial.agg(_checksum(initial)).first()[0] ^ lookup.agg(_checksum(lookup)).first()[0]
     batches = (
@@ -306,46 +389,26 @@ def apply_pending(
     applied, pending = applied[:same], batches[same:]
     if stop_after is not None:
         pending = pending[:stop_after]
-    if pending:
-        lookup = lookup.checkpoint(eager=True)
-        by_batch_path = f"{root}/increments_by_batch"
-        waiting = increment.filter(F.col("batch_id").between(pending[0].batch_id, pending[-1].batch_id))
-        replace_table(waiting.hint("rebalance", "batch_id"), by_batch_path, partition_by=["batch_id"])
-        by_batch = read_current(spark, by_batch_path, increment.schema)
+    if not pending:
+        return applied
+    waiting = increment.filter(F.col("batch_id").between(pending[0].batch_id, pending[-1].batch_id))
+    target = changed_target(initial, read_changes(spark, applied, initial)) if applied else with_row_keys(initial)
+    staged = materialize(stage_batches(waiting, lookup, target), "staged-batches")
+    audit = materialize(_count_outcomes(staged).coalesce(1), "audit")
+    prepared = f"{root}/changes_by_batch"
+    changes = build_changes(target, staged)
+    replace_table(changes.hint("rebalance", "batch_id"), prepared, partition_by=["batch_id"])
+    changes = read_current(spark, prepared, changes.schema).select(*CHANGE_COLUMNS)
     for batch in pending:
-        rows_of_batch = by_batch.filter(F.col("batch_id") == F.lit(batch.batch_id)).select(*increment.columns)
-        log = read_changes(spark, applied, initial)
-        changes = apply_batch(root, rows_of_batch, batch.batch_id, initial, log, lookup)
-        applied.append(Row(batch_id=batch.batch_id, changes=changes, row_count=batch.row_count,
+        of_batch = F.col("batch_id") == F.lit(batch.batch_id)
+        replace_table(audit.where(of_batch), f"{root}/audit/batch-{batch.batch_id}")
+        written = replace_table(changes.where(of_batch), f"{root}/changes/batch-{batch.batch_id}")
+        applied.append(Row(batch_id=batch.batch_id, changes=written, row_count=batch.row_count,
                            checksum=batch.checksum, basis=basis))
         replace_table(spark.createDataFrame(applied, PROGRESS_SCHEMA).coalesce(1), f"{root}/progress")
     return applied
 
 
-def apply_batch(
-    root: str,
-    batch: DataFrame,
-    batch_id: int,
-    initial: DataFrame,
-    log: DataFrame,
-    lookup: DataFrame,
-) -> str:
-    """Stage one increment batch against the current target and write the batch's audit and
-    the rows that it changes, whose folder is returned.
-
-    Rows of different accounts never meet in a load, so only the target rows of the batch's
-    accounts are put together from the initial table and the change log.
-    """
-    accounts = broadcast_if_small(batch.select("account_number").dropna().distinct())
-    target = changed_target(
-        initial.join(accounts, "account_number", "left_semi"),
-        log.join(accounts, "account_number", "left_semi"),
-    )
-    staged = build_stage_increment(batch, lookup, target).checkpoint(eager=True)
-    replace_table(build_load_audit(target, staged), f"{root}/audit/batch-{batch_id}")
-    return replace_table(build_changes(target, staged), f"{root}/changes/batch-{batch_id}")
-
-
 def entity_load_all_batches(
     spark: SparkSession,
     tables_dir: str,
@@ -354,8 +417,8 @@ def entity_load_all_batches(
 ) -> DataFrame:
     """Run the incremental load batch by batch in ascending ``batch_id``.
 
-    Each batch is staged against the current target; the rows that it changes are added to
-    a change log, then the progress is committed. The target is the initial one with each
+    Each batch is staged against the target that the earlier ones leave; the rows that it changes
+    are added to a change log, then the progress is committed. The target is the initial one with each
     row's newest entry in the log, so a batch costs writes for what it changes, however large
     the target is. A run started again with the same ``output_dir`` resumes after the last
     committed batch and picks up batches and rows that arrived since (``apply_pending``).

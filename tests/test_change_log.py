@@ -98,3 +98,18 @@ def test_changed_start_tables_are_loaded_from_the_start(spark, tables, scratch):
     assert incremental.apply_pending(spark, scratch, increment, master, lookup) == first
     smaller = master.where("person_id % 2 = 0")
     assert incremental.apply_pending(spark, scratch, increment, smaller, lookup) != first
+
+
+def test_a_batch_more_costs_few_jobs(spark, tables, scratch):
+    """The target is read for all batches together, not again for each."""
+    master, lookup = read_table(spark, tables, "person_master"), incremental.system_lookup(spark, tables)
+    rows = read_table(spark, tables, "person_increments")
+    jobs = {}
+    for batches in (2, 7):
+        spark.sparkContext.setJobGroup(f"load-{batches}", "")
+        increment = rows.withColumn("batch_id", F.col("person_id") % batches)
+        applied = incremental.apply_pending(spark, f"{scratch}/{batches}", increment, master, lookup)
+        assert len(applied) == batches
+        jobs[batches] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load-{batches}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[7] - jobs[2] <= 5 * 4
