@@ -7,8 +7,9 @@ label with partial aggregation; the model is one row per (token, label) seen plu
 row per label, with add-one smoothing. Scoring joins each row's tokens to the model,
 sums log-likelihoods per (row, label) and keeps the best label per row with a hash
 aggregate. Everything runs as Spark joins and aggregates; the model grows with the
-token vocabulary, not with the number of sales, and is broadcast only after a size
-check.
+token vocabulary, which product codes let grow with the sales, and is broadcast whole only
+after a size check. Beyond it, common tokens still are, so that the many rows that hold one
+of them never meet in one task.
 
 Labels are the trimmed, lower-cased categories. Rows whose ``sale_id`` is divisible by
 ``holdout_modulus`` are held out for evaluation; the rest train the model.
@@ -23,8 +24,12 @@ from ledgerlake.functions import json as js
 from ledgerlake.functions.text import trimmed
 from ledgerlake.operators.joins import broadcast_if_small
 from ledgerlake.operators.windows import latest_per_key
+from ledgerlake.session import materialize
 from ledgerlake.sources.tables import read_table
 
+# A token is common from this share of all tokens on, so there are at most as many common ones.
+COMMON_SHARE = 10_000
+
 # Detail keys whose values become tokens.
 DETAIL_KEYS = ["color", "warranty", "size", "material"]
 
@@ -81,10 +86,24 @@ def train(training: DataFrame) -> tuple[DataFrame, DataFrame]:
     return weights, labels
 
 
+def _token_weights(tokens: DataFrame, weights: DataFrame) -> DataFrame:
+    """``tokens`` joined to the model's weights of them."""
+    model = broadcast_if_small(weights)
+    if model is not weights:
+        return tokens.join(model, "token")
+    totals = weights.groupBy("token").agg(F.sum(F.exp("delta") - 1).alias("n"))
+    least = totals.agg(F.sum("n")).first()[0] / COMMON_SHARE
+    common = F.broadcast(totals.where(F.col("n") >= least).select("token"))
+    of_common = F.broadcast(weights.join(common, "token", "left_semi"))
+    of_others = weights.join(common, "token", "left_anti").hint("merge")
+    others = tokens.join(common, "token", "left_anti").join(of_others, "token")
+    return tokens.join(of_common, "token").unionByName(others)
+
+
 def predict(rows: DataFrame, weights: DataFrame, labels: DataFrame) -> DataFrame:
     """Best label per row; ``rows`` needs ``row_id`` and ``tokens``."""
     exploded = rows.select("row_id", F.size("tokens").alias("n_tokens"), F.explode("tokens").alias("token"))
-    scored = exploded.join(broadcast_if_small(weights), "token").groupBy("row_id", "n_tokens", "label").agg(
+    scored = _token_weights(exploded, weights).groupBy("row_id", "n_tokens", "label").agg(
         F.sum("delta").alias("delta")
     )
     scored = scored.join(broadcast_if_small(labels), "label").select(
@@ -101,7 +120,8 @@ def sale_category_classifier(
 ) -> DataFrame:
     """Predicted category of every held-out sale (``sale_id`` divisible by
     ``holdout_modulus``) from a model trained on all other sales."""
-    data = labelled(read_table(spark, tables_dir, "shop_sales"))
+    # written, as training and scoring read it several times
+    data = materialize(labelled(read_table(spark, tables_dir, "shop_sales")), "labelled-sales")
     held = F.col("sale_id") % holdout_modulus == 0
     weights, labels = train(data.filter(~held))
     holdout = data.filter(held).withColumn("row_id", F.monotonically_increasing_id())

@@ -66,3 +66,16 @@ def test_classifier_beats_majority_by_ten_points(spark, data_root):
     accuracy = predicted.filter(F.col("label") == F.col("predicted_category")).count() / n
     baseline = predicted.filter(F.col("label") == majority).count() / n
     assert accuracy >= baseline + 0.10
+
+
+def test_common_tokens_of_a_large_model_are_not_shuffled(spark, monkeypatch):
+    """Made-up tokens: one in every row, one per row."""
+    tokens = spark.range(3000).select(F.explode(F.array(F.lit("bias"), F.concat(F.lit("p"), "id"))).alias("token"))
+    counted = tokens.groupBy("token").count()
+    weights = counted.select("token", F.lit("a").alias("label"), F.log(F.col("count") + 1).alias("delta"))
+    monkeypatch.setattr(classifier, "COMMON_SHARE", 100)
+    monkeypatch.setattr(classifier, "broadcast_if_small", lambda df: df)
+    joined = classifier._token_weights(tokens, weights)
+    assert joined.count() == 6000 and joined.where("token = 'bias'").count() == 3000
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
