@@ -22,6 +22,7 @@ partial/final sort aggregate (``latest_per_key``), not a window sort per key.
 
 from __future__ import annotations
 
+import json
 from itertools import groupby
 
 import pyarrow as pa
@@ -34,7 +35,13 @@ from ledgerlake.operators.merge import apply_updates, new_rows
 from ledgerlake.operators.windows import latest_per_key
 from ledgerlake.session import materialize, scratch_path
 from ledgerlake.sources.tables import read_table
-from ledgerlake.sources.writers import read_current, replace_table
+from ledgerlake.sources.writers import (
+    folder_names,
+    is_directory,
+    read_current,
+    replace_table,
+    write_text,
+)
 
 # Multiplier turning a source-system id into its account-number prefix.
 ACCOUNT_PREFIX_FACTOR = 1_000_000_000
@@ -238,7 +245,8 @@ CHANGE_COLUMNS = [
     "batch_id", *ROW_KEY, *[c for c in TARGET_COLUMNS if c != "batch_id"],
 ]
 PROGRESS_SCHEMA = (
-    "batch_id bigint, changes string, row_count bigint, checksum bigint, basis bigint"
+    "entry bigint, place bigint, batch_id bigint, changes string, row_count bigint, "
+    "checksum bigint, basis bigint"
 )
 
 
@@ -246,22 +254,36 @@ def _checksum(df: DataFrame) -> Column:
     return F.coalesce(F.sum(F.shiftright(F.xxhash64(*df.columns), 24)), F.lit(0))
 
 
-def committed_progress(spark: SparkSession, root: str) -> list[Row]:
-    """The applied batches in order, each with the folder of its changes, the number and
-    checksum of its rows, and the checksum of the tables that the load started from."""
-    try:
-        return read_current(spark, f"{root}/progress", PROGRESS_SCHEMA).orderBy("batch_id").collect()
-    except FileNotFoundError:
+def _progress_entries(spark: SparkSession, root: str) -> list[Row]:
+    if not is_directory(spark, f"{root}/progress_log"):
         return []
+    return spark.read.schema(PROGRESS_SCHEMA).json(f"{root}/progress_log").orderBy("entry").collect()
+
+
+def _applied_batches(entries: list[Row]) -> list[Row]:
+    """A batch applied again takes its old place and undoes the old ones from there on."""
+    applied: list[Row] = []
+    for x in entries:
+        applied[x.place:] = [Row(batch_id=x.batch_id, changes=x.changes, row_count=x.row_count,
+                                 checksum=x.checksum, basis=x.basis)]
+    return applied
+
+
+def committed_progress(spark: SparkSession, root: str) -> list[Row]:
+    """The applied batches in order, each with the folder of its changes (none if it changed
+    nothing), the number and checksum of its rows, and the checksum of the tables that the load
+    started from."""
+    return _applied_batches(_progress_entries(spark, root))
 
 
 def read_changes(spark: SparkSession, applied: list[Row], target: DataFrame) -> DataFrame:
     """The change log of the ``applied`` batches: every row that a batch inserted or updated,
     with its values after the batch. ``target`` gives the columns' types."""
     schema = with_row_keys(target).select(*CHANGE_COLUMNS).schema
-    if not applied:
+    folders = [x.changes for x in applied if x.changes]
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[x.changes for x in applied])
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def with_row_keys(initial: DataFrame) -> DataFrame:
@@ -370,8 +392,10 @@ def apply_pending(
     the initial target or the lookup changed. So the log always equals that of a load of the
     same tables from the start.
 
-    What all pending batches change is worked out together, so the target is read once and not
-    once per batch. Then each batch in turn gets its audit, its changes and its progress.
+    What all pending batches change is worked out and written together, with a folder of audit
+    and one of changes per batch, so the target is read once and a batch more costs no Spark job.
+    Then each batch in turn is committed by a small entry of its own in the progress log; a
+    batch without one is not applied.
     """
     basis = initial.agg(_checksum(initial)).first()[0] ^ lookup.agg(_checksum(lookup)).first()[0]
     batches = (
@@ -380,7 +404,8 @@ def apply_pending(
         .orderBy("batch_id")
         .collect()
     )
-    applied = committed_progress(spark, root)
+    entries = _progress_entries(spark, root)
+    applied = _applied_batches(entries)
     same = 0
     for batch, old in zip(batches, applied, strict=False):
         if (*batch, basis) != (old.batch_id, old.row_count, old.checksum, old.basis):
@@ -394,18 +419,20 @@ def apply_pending(
     waiting = increment.filter(F.col("batch_id").between(pending[0].batch_id, pending[-1].batch_id))
     target = changed_target(initial, read_changes(spark, applied, initial)) if applied else with_row_keys(initial)
     staged = materialize(stage_batches(waiting, lookup, target), "staged-batches")
-    audit = materialize(_count_outcomes(staged).coalesce(1), "audit")
-    prepared = f"{root}/changes_by_batch"
-    changes = build_changes(target, staged)
-    replace_table(changes.hint("rebalance", "batch_id"), prepared, partition_by=["batch_id"])
-    changes = read_current(spark, prepared, changes.schema).select(*CHANGE_COLUMNS)
-    for batch in pending:
-        of_batch = F.col("batch_id") == F.lit(batch.batch_id)
-        replace_table(audit.where(of_batch), f"{root}/audit/batch-{batch.batch_id}")
-        written = replace_table(changes.where(of_batch), f"{root}/changes/batch-{batch.batch_id}")
-        applied.append(Row(batch_id=batch.batch_id, changes=written, row_count=batch.row_count,
-                           checksum=batch.checksum, basis=basis))
-        replace_table(spark.createDataFrame(applied, PROGRESS_SCHEMA).coalesce(1), f"{root}/progress")
+    # the folder's column is a copy, so that the files of a batch have all columns
+    of_batch = F.col("batch_id").alias("batch")
+    audit = _count_outcomes(staged).coalesce(1).select("*", of_batch)
+    replace_table(audit, f"{root}/audit", partition_by=["batch"])
+    changes = build_changes(target, staged).select("*", of_batch).hint("rebalance", "batch")
+    written = replace_table(changes, f"{root}/changes", partition_by=["batch"])
+    changed = folder_names(spark, written)
+    for number, batch in enumerate(pending, entries[-1].entry + 1 if entries else 0):
+        folder = f"batch={batch.batch_id}"
+        commit = {"batch_id": batch.batch_id, "changes": f"{written}/{folder}" if folder in changed else None,
+                  "row_count": batch.row_count, "checksum": batch.checksum, "basis": basis}
+        entry = {"entry": number, "place": len(applied), **commit}
+        write_text(spark, f"{root}/progress_log/{number:08d}.json", json.dumps(entry))
+        applied.append(Row(**commit))
     return applied
 
 

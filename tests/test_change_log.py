@@ -101,7 +101,7 @@ def test_changed_start_tables_are_loaded_from_the_start(spark, tables, scratch):
 
 
 def test_a_batch_more_costs_few_jobs(spark, tables, scratch):
-    """The target is read for all batches together, not again for each."""
+    """All batches are worked out and written together; one more costs no job of its own."""
     master, lookup = read_table(spark, tables, "person_master"), incremental.system_lookup(spark, tables)
     rows = read_table(spark, tables, "person_increments")
     jobs = {}
@@ -112,4 +112,21 @@ def test_a_batch_more_costs_few_jobs(spark, tables, scratch):
         assert len(applied) == batches
         jobs[batches] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load-{batches}"))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < jobs[7] - jobs[2] <= 5 * 4
+    assert 0 < jobs[7] == jobs[2]
+
+
+def test_a_changed_batch_undoes_the_later_ones(spark, tables, scratch):
+    """Batch 2 changes nothing at first: its only row has a known key and another map."""
+    master, lookup = read_table(spark, tables, "person_master"), incremental.system_lookup(spark, tables)
+    schema = SCHEMAS["person_increments"]
+    rows = [(1, "new", "p1", "x", 1, None, 1, T0), (2, "new", "p1", "x", 2, None, 2, T0),
+            (3, "other", "p1", "x", 1, None, 3, T0)]
+
+    def load(increments):
+        applied = incremental.apply_pending(spark, scratch, spark.createDataFrame(increments, schema), master, lookup)
+        assert applied == incremental.committed_progress(spark, scratch)
+        found = incremental.read_changes(spark, applied, master).select("batch_id", "person_id", "change_operation")
+        return sorted(map(tuple, found.collect()))
+
+    assert load(rows) == [(1, 1, "I"), (3, 3, "I")]
+    assert load([rows[0], (2, "new", "p1", "y", 1, None, 2, T0)]) == [(1, 1, "I"), (2, 2, "U")]
