@@ -4,7 +4,9 @@ A breadth-first walk down a reporting line of depth D takes D Spark jobs. Pointe
 jumping takes about log2(D): in round k every unresolved node holds the ancestors it
 reaches in exactly 2^k links, and one self-join doubles that distance. Each round's
 state is written to the shared checkpoint folder, which keeps the lineage flat and
-lets a lost executor recompute only the current round.
+lets a lost executor recompute only the current round. Tables with a row per node are
+shuffled to each other and never broadcast (``merge`` hints): in file they look small for
+long, and the rounds together would send many of them through the driver.
 
 Operators:
 
@@ -83,7 +85,7 @@ def climb_to_roots(ids: DataFrame, links: DataFrame, roots: DataFrame):
     regroups by id: two shuffles for the join and one for the regrouping.
     """
     store = _RoundStore()
-    known = ids.select(F.col("node").alias("parent"), F.lit(True).alias("__known"))
+    known = ids.select(F.col("node").alias("parent"), F.lit(True).alias("__known")).hint("merge")
     typed = links.join(known, "parent", "left")
     no_best = F.lit(None).cast("struct<dist:bigint,root:bigint>")
     seeds = roots.select(
@@ -134,7 +136,7 @@ def _advance(state: DataFrame, step: int) -> DataFrame:
         F.col("missing").alias("t_missing"),
         F.col("opens").alias("t_opens"),
     )
-    hop = pointing.join(target, "anc").select(
+    hop = pointing.join(target.hint("merge"), "anc").select(
         "node",
         F.when(
             F.col("t_best").isNotNull(),
@@ -278,7 +280,7 @@ def tree_descendant_counts(parent_of: DataFrame, max_depth: int) -> tuple[DataFr
 
 
 def _double(jump: DataFrame, below: DataFrame) -> tuple[DataFrame, DataFrame]:
-    carried = jump.join(below, "node").groupBy(F.col("anc").alias("node")).agg(
+    carried = jump.join(below.hint("merge"), "node").groupBy(F.col("anc").alias("node")).agg(
         F.sum("below").alias("extra")
     )
     below = below.join(carried, "node", "full").select(
@@ -287,7 +289,7 @@ def _double(jump: DataFrame, below: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     jump = (
         jump.alias("a")
-        .join(jump.alias("b"), F.col("a.anc") == F.col("b.node"))
+        .join(jump.alias("b").hint("merge"), F.col("a.anc") == F.col("b.node"))
         .select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc"))
     )
     return jump, below
@@ -325,7 +327,7 @@ def ancestors_or_self(starts: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """
     pairs = starts.select(F.col("node").alias("start"), F.col("node").alias("anc"))
     for jump in jumps:
-        higher = jump.select(F.col("node").alias("anc"), F.col("anc").alias("__up"))
+        higher = jump.select(F.col("node").alias("anc"), F.col("anc").alias("__up")).hint("merge")
         reached = F.explode(F.array_compact(F.array("anc", "__up")))
         pairs = pairs.join(higher, "anc", "left").select("start", reached.alias("anc"))
     return pairs

@@ -81,7 +81,7 @@ def _graph(staff: DataFrame):
 def _reached_rows(staff: DataFrame, reached: DataFrame) -> DataFrame:
     """Staff rows with a NULL manager or a reached manager."""
     reached_managers = reached.select(F.col("node").alias("manager_id"), F.lit(True).alias("__r"))
-    flagged = staff.join(reached_managers, "manager_id", "left")
+    flagged = staff.join(reached_managers.hint("merge"), "manager_id", "left")
     return flagged.filter(F.col("manager_id").isNull() | F.col("__r").isNotNull()).drop("__r")
 
 
@@ -138,12 +138,13 @@ def subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     staff = read_table(spark, tables_dir, "staff").select("employee_id", "manager_id")
     reached, _ = _graph(staff)
     rows = _reached_rows(staff, reached).filter(F.col("manager_id").isNotNull())
+    # As large as the staff, like all tables per node here: shuffled, never broadcast.
     depth = reached.select("node", "dist")
 
     # Shortest-path parent of each non-root id: a reached manager one level up.
-    with_depth = rows.join(
-        depth.select(F.col("node").alias("employee_id"), F.col("dist").alias("e_dist")), "employee_id"
-    ).join(depth.select(F.col("node").alias("manager_id"), F.col("dist").alias("m_dist")), "manager_id")
+    of_employee = depth.select(F.col("node").alias("employee_id"), F.col("dist").alias("e_dist"))
+    of_manager = depth.select(F.col("node").alias("manager_id"), F.col("dist").alias("m_dist"))
+    with_depth = rows.join(of_employee.hint("merge"), "employee_id").join(of_manager.hint("merge"), "manager_id")
     tree_edges = (
         with_depth.filter((F.col("e_dist") > 0) & (F.col("m_dist") == F.col("e_dist") - 1))
         .groupBy("employee_id")
@@ -155,7 +156,7 @@ def subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
         with_depth.join(
             tree_edges.select(
                 F.col("node").alias("employee_id"), F.col("parent").alias("manager_id"), F.lit(True).alias("__t")
-            ),
+            ).hint("merge"),
             ["employee_id", "manager_id"],
             "left",
         )
@@ -166,7 +167,7 @@ def subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     max_depth = reached.agg(F.max("dist")).first()[0] or 0
     below, jumps = tree_descendant_counts(tree_edges, max(max_depth, 1))
-    size = reached.select("node").join(below, "node", "left").select(
+    size = reached.select("node").join(below.hint("merge"), "node", "left").select(
         "node", (F.coalesce(F.col("below"), F.lit(0)) + 1).alias("size")
     )
     counts = _headcount_with_extra_links(extra, jumps, depth, size)
@@ -179,8 +180,8 @@ def subtree_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return (
         reached.select("node")
-        .join(direct, "node", "left")
-        .join(counts, "node", "left")
+        .join(direct.hint("merge"), "node", "left")
+        .join(counts.hint("merge"), "node", "left")
         .select(
             F.col("node").alias("employee_id"),
             F.coalesce(F.col("direct_reports"), F.lit(0)).cast("bigint").alias("direct_reports"),
@@ -276,12 +277,11 @@ def _headcount_with_extra_links(
 
     # Forest ancestors-or-self of every element: chains for extra-link children, and
     # for x the part of a p's chain at or above x.
-    dep = depth.select(F.col("node"), F.col("dist"))
     x_paths = (
         affected.groupBy("x").agg(F.min("p").alias("p"))
         .join(chains.withColumnRenamed("start", "p"), "p")
-        .join(dep.select(F.col("node").alias("x"), F.col("dist").alias("dx")), "x")
-        .join(dep.select(F.col("node").alias("anc"), F.col("dist").alias("da")), "anc")
+        .join(depth.select(F.col("node").alias("x"), F.col("dist").alias("dx")).hint("merge"), "x")
+        .join(depth.select(F.col("node").alias("anc"), F.col("dist").alias("da")).hint("merge"), "anc")
         .filter(F.col("da") <= F.col("dx"))
         .select(F.col("x").alias("node"), "anc")
     )
@@ -295,7 +295,7 @@ def _headcount_with_extra_links(
     )
     union_size = (
         elements.join(dominated, ["x", "z"], "left_anti")
-        .join(size.withColumnRenamed("node", "z"), "z")
+        .join(size.withColumnRenamed("node", "z").hint("merge"), "z")
         .groupBy("x")
         .agg(F.sum("size").alias("union_size"))
     )

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import graph
 from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.joins import broadcast_if_small, left_join_null_safe
 from ledgerlake.operators.windows import latest_per_key, rank_table
@@ -59,3 +60,13 @@ def test_a_round_replaces_only_the_one_before(spark):
     second = table.keep(first.selectExpr("id + 1 AS id"))
     assert sorted(r.id for r in second.collect()) == [1, 2, 3]
     assert not os.path.exists(os.path.dirname(path))
+
+
+def test_node_tables_are_never_broadcast(spark):
+    jump = spark.range(1, 9).select(F.col("id").alias("node"), F.floor(F.col("id") / 2).alias("anc"))
+    below = jump.groupBy(F.col("anc").alias("node")).agg(F.count(F.lit(1)).alias("below"))
+    farther, counts = graph._double(jump, below)
+    above = graph.ancestors_or_self(spark.range(8, 9).toDF("node"), [jump, farther])
+    for joined in (farther, counts, above):
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.anc for r in above.collect()) == [1, 2, 4, 8]
