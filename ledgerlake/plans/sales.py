@@ -45,6 +45,9 @@ WARRANTY_RULES = [
     ('"warranty": "2 years"', "2 years warranty"),
 ]
 
+# Entries of category lists that one task of an ordered report writes.
+ENTRIES_PER_TASK = 20_000_000
+
 REPORT_COLUMNS = [
     "customer_name", "customer_region", "product_category", "sale_date", "sale_amount",
     "running_total", "sales_rank", "sale_month", "customer_info", "sale_category",
@@ -136,6 +139,29 @@ def finish_report(rows: DataFrame) -> DataFrame:
     )
 
 
+def _list_entries(sales: DataFrame) -> int:
+    """About how many entries the category lists of a report on ``sales`` have in all: each of
+    a customer's rows has a list as long as the customer's sales."""
+    per_customer = sales.where("customer_id is not null").groupBy("customer_id").agg(
+        F.count(F.lit(1)).cast("double").alias("n")
+    )
+    return int(per_customer.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0)
+
+
+def _order_report(rows: DataFrame, list_entries: int) -> DataFrame:
+    """Order ``rows`` by region and date, NULLs last.
+
+    Rows are short before they get their lists, so adaptive execution would put a busy customer's
+    into a few tasks. If the lists are long, there are as many tasks as their entries need, and
+    amounts part the rows of a region and day."""
+    order = [F.col("customer_region").asc_nulls_last(), F.col("sale_date").asc_nulls_last()]
+    if list_entries <= ENTRIES_PER_TASK:
+        return rows.orderBy(*order)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual, list_entries // ENTRIES_PER_TASK)
+    return rows.repartitionByRange(tasks, *order, "sale_amount").sortWithinPartitions(*order)
+
+
 def build_sales_report(
     sales: DataFrame, customers: DataFrame, start, end
 ) -> DataFrame:
@@ -145,9 +171,7 @@ def build_sales_report(
         F.col("sale_date").between(F.lit(_as_date(start)), F.lit(_as_date(end)))
     )
     rows = build_report_rows(in_period, customers, [])
-    return finish_report(
-        rows.orderBy(F.col("customer_region").asc_nulls_last(), F.col("sale_date").asc_nulls_last())
-    )
+    return finish_report(_order_report(rows, _list_entries(in_period)))
 
 
 def sales_report(

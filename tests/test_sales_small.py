@@ -4,6 +4,8 @@ plus odd rows (NULL amounts and dates, ties, band edges, unknown customers)."""
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from helpers import write_tables
 from ledgerlake.plans import sales
 
@@ -209,3 +211,21 @@ def test_category_lists_are_made_after_the_last_shuffle(spark, data_root, scratc
         made = [line for line in plan.splitlines() if "array_repeat" in line]
         assert made == plan.splitlines()[:1]
     assert len(written) == 1
+
+
+def test_long_category_lists_are_spread_over_tasks(spark, monkeypatch):
+    """A busy customer's rows come from several tasks, still ordered by region and date."""
+    monkeypatch.setattr(sales, "ENTRIES_PER_TASK", 1000)
+    days = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 2).cast("int"))
+    sold = spark.range(300).select(
+        F.lit(1).cast("bigint").alias("customer_id"), days.alias("sale_date"),
+        F.col("id").cast("decimal(10,2)").alias("sale_amount"),
+        F.lit("toys").alias("product_category"), F.lit(None).cast("string").alias("sale_details"),
+    )
+    customers = spark.createDataFrame([(1, "Ann", "north"), (1, "Ann", None)], CUSTOMER_DDL)
+    report = sales.build_sales_report(sold, customers, "2024-01-01", "2024-01-31")
+    rows = report.select("*", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 600 and {len(x.product_categories) for x in rows} == {300}
+    order = [(x.customer_region is None, x.sale_date) for x in rows]
+    assert order == sorted(order)
+    assert len({x.task for x in rows}) > 4
