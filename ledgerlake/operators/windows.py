@@ -138,3 +138,16 @@ def latest_per_key(
         F.max("__best").alias("__best")
     )
     return best.select("__best.__row.*")
+
+
+def latest_in_place(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+) -> DataFrame:
+    """The rows of ``latest_per_key``, for rows that are dealt to tasks by some of ``keys``
+    already and of which few share all of them: they are sorted once, where they are, and not
+    combined first."""
+    newest_first = [x.desc_nulls_last() for x in (*order, *map(F.col, df.columns))]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*newest_first))
+    return df.withColumn("__place", place).where("__place = 1").drop("__place")

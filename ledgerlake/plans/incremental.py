@@ -26,13 +26,15 @@ import json
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.joins import broadcast_if_small, flag_matches
 from ledgerlake.operators.merge import apply_updates, new_rows
-from ledgerlake.operators.windows import latest_per_key
+from ledgerlake.operators.windows import latest_in_place, latest_per_key
 from ledgerlake.session import materialize, scratch_path
 from ledgerlake.sources.tables import read_table
 from ledgerlake.sources.writers import (
@@ -40,7 +42,7 @@ from ledgerlake.sources.writers import (
     is_directory,
     read_current,
     replace_table,
-    write_text,
+    write_texts,
 )
 
 # Multiplier turning a source-system id into its account-number prefix.
@@ -61,6 +63,8 @@ MERGE_KEYS = ["account_number", "platform"]
 KEY_COLUMNS = ["account_number", "platform", "map_id"]
 # Accounts are dealt into so many shares when many batches are staged together.
 ACCOUNT_SHARES = 512
+# Tasks that write the audit of many batches, each with a small file per batch.
+AUDIT_TASKS = 16
 
 
 def build_system_lookup(systems: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -88,7 +92,9 @@ def _with_systems(increment: DataFrame, lookup: DataFrame) -> DataFrame:
     return increment.join(systems, "platform", "left")
 
 
-def _newest(candidates: DataFrame, operation: Column, keys: list[str]) -> DataFrame:
+def _newest(
+    candidates: DataFrame, operation: Column, keys: list[str], pick=latest_per_key, kept: tuple = ()
+) -> DataFrame:
     staged = candidates.select(
         "person_id", "account_number", "platform", "code", "map_id", "start_date",
         "system_id",
@@ -96,12 +102,13 @@ def _newest(candidates: DataFrame, operation: Column, keys: list[str]) -> DataFr
         "batch_id", "insert_timestamp",
         F.col("insert_timestamp").alias("update_timestamp"),
         F.lit(1).alias("rn"),
+        *kept,
     )
     # Newest insert_timestamp (NULL last), then greatest person_id, then smallest
     # system_id (NULL last).
-    return latest_per_key(
+    return pick(
         staged, keys, [F.col("insert_timestamp"), F.col("person_id"), -F.col("system_id")]
-    ).select(*STAGED_COLUMNS)
+    ).select(*STAGED_COLUMNS, *kept)
 
 
 def build_stage_increment(
@@ -295,11 +302,19 @@ def with_row_keys(initial: DataFrame) -> DataFrame:
 def changed_target(initial: DataFrame, changes: DataFrame) -> DataFrame:
     """The target with its row keys after ``changes``: each row's newest entry in the log, and
     the initial rows that have none."""
-    newest = latest_per_key(changes, ROW_KEY, [F.col("batch_id")])
+    newest = latest_in_place(changes.repartition(*ROW_KEY), ROW_KEY, [F.col("batch_id")])
     kept = with_row_keys(initial).join(newest.select(*ROW_KEY), ROW_KEY, "left_anti")
     return kept.unionByName(newest)
 
 
+def _codes(*columns: pa.ChunkedArray) -> list[list]:
+    """The columns with a number for each different value, NULL staying None."""
+    both = pa.chunked_array([x for c in columns for x in c.chunks], columns[0].type).combine_chunks()
+    codes = both.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    codes = [None if x != x else x for x in codes.tolist()]
+    return [codes[: len(columns[0])], codes[len(columns[0]) :]]
+
+
 def _classify(staged: pa.Table, target: pa.Table) -> pa.Table:
     """Stage the rows of some accounts, batch by batch.
 
@@ -308,12 +323,14 @@ def _classify(staged: pa.Table, target: pa.Table) -> pa.Table:
     operation is set, and ``__held`` says whether the target holds its account and platform.
     ``row_id`` and ``inserted_at`` name the target row that it updates if one of these batches
     inserted it."""
-    staged = staged.sort_by("batch_id")
+    staged = staged.drop_columns("__share").sort_by("batch_id")
+    target = target.filter(pc.is_in(target["account_number"], staged["account_number"]))
+    staged_keys, target_keys = zip(*(_codes(staged[c], target[c]) for c in KEY_COLUMNS), strict=True)
     maps: dict = {}
-    for account, platform, map_id in zip(*(target[c].to_pylist() for c in KEY_COLUMNS), strict=True):
+    for account, platform, map_id in zip(*target_keys, strict=True):
         maps.setdefault(account, {}).setdefault(platform, set()).add(map_id)
     operations, held, updated, inserted = [], [], [], {}
-    keys = zip(*(staged[c].to_pylist() for c in ("batch_id", *KEY_COLUMNS)), strict=True)
+    keys = zip(staged["batch_id"].to_pylist(), *staged_keys, strict=True)
     for _, batch in groupby(enumerate(keys), lambda row: row[1][0]):
         changes = []
         for place, (_, account, platform, map_id) in batch:
@@ -344,17 +361,29 @@ def stage_batches(increment: DataFrame, lookup: DataFrame, target: DataFrame) ->
     """All batches of ``increment`` staged in one pass, each against the target that the earlier
     ones leave (``_classify``).
 
-    Rows of different accounts never meet in a load, so accounts are dealt to tasks. A busy one
-    has no more rows there than platforms per batch, and different maps in the target."""
+    Rows of different accounts never meet in a load, so accounts are dealt to tasks first, and
+    all steps run there without another shuffle. A busy one has no more rows in ``_classify`` than
+    platforms per batch, and different maps in the target."""
+    share = F.pmod(F.xxhash64("account_number"), F.lit(ACCOUNT_SHARES))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("__share", share).repartition("__share")
+
     newest = _newest(
-        _with_systems(increment, lookup), F.lit(None).cast("string"), ["batch_id", "platform", "account_number"]
+        _with_systems(dealt(increment), lookup),
+        F.lit(None).cast("string"),
+        ["__share", "batch_id", "platform", "account_number"],
+        latest_in_place,
+        ("__share",),
     )
-    keys = target.select(*KEY_COLUMNS).where("account_number is not null").distinct()
-    share = F.pmod(F.xxhash64("account_number"), F.lit(ACCOUNT_SHARES)).alias("__share")
-    schema = newest.withColumns(
+    # columns of their own, as both tables may come from the same one
+    keys = target.where("account_number is not null").select(*[F.col(c).alias(c) for c in KEY_COLUMNS])
+    keys = dealt(keys).distinct()
+    found = newest.drop("__share").withColumns(
         {"__held": F.lit(True), "row_id": F.col("person_id"), "inserted_at": F.col("insert_timestamp")}
-    ).schema
-    return newest.groupBy(share).cogroup(keys.groupBy(share)).applyInArrow(_classify, schema)
+    )
+    schema = StructType([StructField(x.name, x.dataType) for x in found.schema])  # all may be NULL
+    return newest.groupBy("__share").cogroup(keys.groupBy("__share")).applyInArrow(_classify, schema)
 
 
 def build_changes(target: DataFrame, staged: DataFrame) -> DataFrame:
@@ -421,18 +450,20 @@ def apply_pending(
     staged = materialize(stage_batches(waiting, lookup, target), "staged-batches")
     # the folder's column is a copy, so that the files of a batch have all columns
     of_batch = F.col("batch_id").alias("batch")
-    audit = _count_outcomes(staged).coalesce(1).select("*", of_batch)
+    audit = _count_outcomes(staged).select("*", of_batch).repartition(AUDIT_TASKS, "batch")
     replace_table(audit, f"{root}/audit", partition_by=["batch"])
     changes = build_changes(target, staged).select("*", of_batch).hint("rebalance", "batch")
     written = replace_table(changes, f"{root}/changes", partition_by=["batch"])
     changed = folder_names(spark, written)
+    log = {}
     for number, batch in enumerate(pending, entries[-1].entry + 1 if entries else 0):
         folder = f"batch={batch.batch_id}"
         commit = {"batch_id": batch.batch_id, "changes": f"{written}/{folder}" if folder in changed else None,
                   "row_count": batch.row_count, "checksum": batch.checksum, "basis": basis}
         entry = {"entry": number, "place": len(applied), **commit}
-        write_text(spark, f"{root}/progress_log/{number:08d}.json", json.dumps(entry))
+        log[f"{root}/progress_log/{number:08d}.json"] = json.dumps(entry)
         applied.append(Row(**commit))
+    write_texts(spark, log)
     return applied
 
 

@@ -130,3 +130,10 @@ def test_a_changed_batch_undoes_the_later_ones(spark, tables, scratch):
 
     assert load(rows) == [(1, 1, "I"), (3, 3, "I")]
     assert load([rows[0], (2, "new", "p1", "y", 1, None, 2, T0)]) == [(1, 1, "I"), (2, 2, "U")]
+
+
+def test_batches_are_staged_with_one_shuffle_of_each_table(spark, tables):
+    lookup = incremental.system_lookup(spark, tables)
+    increment, master = (read_table(spark, tables, x) for x in ("person_increments", "person_master"))
+    plan = incremental.stage_batches(increment, lookup, master)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

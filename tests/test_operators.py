@@ -6,10 +6,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from helpers import bag
 from ledgerlake.operators import graph
 from ledgerlake.operators.approx import bounded_distinct_count
 from ledgerlake.operators.joins import broadcast_if_small, left_join_null_safe
-from ledgerlake.operators.windows import latest_per_key, rank_table
+from ledgerlake.operators.windows import latest_in_place, latest_per_key, rank_table
 from ledgerlake.session import RoundTable
 
 
@@ -70,3 +71,13 @@ def test_node_tables_are_never_broadcast(spark):
     for joined in (farther, counts, above):
         assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.anc for r in above.collect()) == [1, 2, 4, 8]
+
+
+def test_latest_in_place_picks_the_rows_of_latest_per_key(spark):
+    """Ties, repeated rows and NULLs in keys, order and other columns."""
+    values = [None, 1, 2]
+    rows = [(k, o, v) for k in values for o in values for v in values] * 2
+    df = spark.createDataFrame(rows + [(3, None, None), (3, None, 1)], "k int, o int, v int")
+    for order in ([F.col("o")], [-F.col("o")], [F.col("o").isNull()]):
+        found, expected = (f(df, ["k"], order).collect() for f in (latest_in_place, latest_per_key))
+        assert bag(found) == bag(expected) and len(found) == 4
