warranty_cover_by_month: details are parsed once, latest sales are read once

Symptom: Most of the time went to reading warranties, and the shuffled latest sales were read twice, the second time only to find the last month.
Evidence: Over 0.06 GB, 1,491 CPU seconds a GB, 213 MB shuffled and 393 MB read back; the stage that picks the latest sales and reads their warranties took 77 s of task time. The filter on warranty months repeated the whole JSON parse for each use of the text.
Fix: Parsing, reading the warranty and counting its months are steps of their own. Sales without cover stay in the monthly sums as changes of zero, so the last month is known from one row per region and month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1332 -> 459 s, shuffle 2.15 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.53 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 537 -> 319 MB; at 6 GB of input CPU 6342 -> 1690 s, shuffle 12.93 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.18 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 1228 -> 454 s, shuffle 2.09 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 537 -> 319 MB.

@@ -37,14 +37,16 @@ def _month_number(date: Column) -> Column:
 
 def build_warranty_cover(sales: DataFrame, regions: DataFrame) -> DataFrame:
     """Cover of ``sales`` (each once) by region: see ``warranty_cover_by_month``."""
-    last = sales.agg(F.max(_month_number(F.col("sale_date")))).scalar()
-    warranty = js.string_at(js.parse(F.col("sale_details")), "$.warranty")
+    # one step at a time, so that no text is parsed again for every use of what it says
+    details = sales.where("sale_date IS NOT NULL").select(
+        "customer_id", "sale_amount", _month_number(F.col("sale_date")).alias("begin"),
+        js.parse(F.col("sale_details")).alias("details"),
+    )
+    warranties = details.withColumn("warranty", js.string_at(F.col("details"), "$.warranty"))
+    terms = warranties.withColumn("months", F.coalesce(covered_months(F.col("warranty")), F.lit(0)))
+    # sales without cover only tell how far the months go: they end where they begin
     per_customer = (
-        sales.select(
-            "customer_id", "sale_amount", _month_number(F.col("sale_date")).alias("begin"),
-            covered_months(warranty).alias("months"),
-        )
-        .where("begin IS NOT NULL AND months > 0")
+        terms.withColumn("customer_id", F.when(F.col("months") > 0, F.col("customer_id")))
         .groupBy("customer_id", "begin", "months")
         .agg(
             F.count(F.lit(1)).alias("sales"),
@@ -57,13 +59,15 @@ def build_warranty_cover(sales: DataFrame, regions: DataFrame) -> DataFrame:
     end = F.struct((F.col("begin") + F.col("months")).alias("month"), *((-F.col(x)).alias(x) for x in measures))
     changes = (
         per_customer.join(regions, "customer_id", "left")
-        .select("customer_region", F.inline(F.array(begin, end)))
+        .select("customer_region", "begin", F.inline(F.array(begin, end)))
         .groupBy("customer_region", "month")
-        .agg(*(F.sum(x).alias(x) for x in measures))
-        .where(F.col("month") <= last)
+        .agg(F.max("begin").alias("begin"), *(F.sum(x).alias(x) for x in measures))
+        # over all regions, which have one row per month by now
+        .withColumn("last", F.max("begin").over(Window.partitionBy()))
+        .where("month <= last")
     )
     along = Window.partitionBy("customer_region").orderBy("month")
-    until = F.coalesce(F.lead("month").over(along) - 1, last)
+    until = F.coalesce(F.lead("month").over(along) - 1, "last")
     cover = changes.select(
         "customer_region", "month", until.alias("until"), *(F.sum(x).over(along).alias(x) for x in measures)
     ).where("sales > 0")

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from ledgerlake.plans.warranties import build_warranty_cover
+from ledgerlake.plans.warranties import build_warranty_cover, warranty_cover_by_month
 
 DDL = "customer_id bigint, sale_date date, sale_amount decimal(10,2), sale_details string"
 
@@ -26,3 +26,20 @@ def test_cover_begins_and_ends_with_the_month(spark):
         ("NORTH", 1): (1, 10), ("NORTH", 2): (2, 10), ("NORTH", 4): (1, 5), ("NORTH", 5): (1, 5),
         (None, 3): (1, None), (None, 4): (1, None), (None, 5): (2, 1),
     }
+
+
+def test_lifetime_cover_goes_on_to_the_latest_sale_of_any_kind(spark):
+    rows = [
+        (1, dt.date(2023, 11, 30), Decimal(10), '{"warranty": "lifetime"}'),
+        (1, dt.date(2024, 2, 1), Decimal(3), "no json"), (None, dt.date(2024, 1, 1), None, '{"warranty": "1 month"}'),
+    ]
+    regions = spark.createDataFrame([(1, "NORTH")], "customer_id bigint, customer_region string")
+    got = {tuple(r) for r in build_warranty_cover(spark.createDataFrame(rows, DDL), regions).collect()}
+    ends = [dt.date(2023, 11, 30), dt.date(2023, 12, 31), dt.date(2024, 1, 31), dt.date(2024, 2, 29)]
+    assert got == {("NORTH", end, 1, Decimal(10)) for end in ends} | {(None, ends[2], 1, None)}
+
+
+def test_details_are_parsed_once(spark, data_root):
+    plan = warranty_cover_by_month(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    # a parse reads the text in a list and in an object
+    assert plan.count("parseJson") == 2 and "Subquery" not in plan
