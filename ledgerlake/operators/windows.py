warranty_cover_by_month: latest versions of sales are shuffled with each column once

Symptom: Picking the latest version of each sale shuffled far more than the table holds.
Evidence: Over 0.06 GB, 213 MB shuffled and 213 MB read back. Load time, amount and details text travelled twice, as order values and as parts of the row, and category and parent sale were shipped without being used.
Fix: latest_per_key takes order columns by name and ships them once; sales_latest_version, sales_ingest and net_sales_by_region_month use this, too. warranty_cover_by_month leaves out the two unused columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1332 -> 459 s, shuffle 2.15 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.53 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 537 -> 319 MB; at 6 GB of input CPU 6342 -> 1690 s, shuffle 12.93 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.18 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 1228 -> 454 s, shuffle 2.09 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 537 -> 319 MB.

@@ -117,7 +117,7 @@ def rank_descending(
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[Column | str],
 ) -> DataFrame:
     """One row per distinct ``keys`` (NULLs group together): the row whose ``order``
     values are greatest, compared left to right, NULL lowest.
@@ -125,19 +125,22 @@ def latest_per_key(
     To express "ascending" or "NULLs first" criteria, pass a transformed column (e.g.
     ``-x`` for smallest first, ``x.isNull()`` to prefer NULLs). Ties across all
     ``order`` values are broken by the whole row, so the result is deterministic.
+
+    Give a column that orders as it is by its name: it is then shuffled once, not both as an
+    order value and as a part of the row.
     """
-    payload_cols = [c for c in df.columns]
+    rest = [c for c in df.columns if c not in [o for o in order if isinstance(o, str)]]
     ranked = df.select(
         *[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)],
         F.struct(
-            *[o.alias(f"__o_{i}") for i, o in enumerate(order)],
-            F.struct(*payload_cols).alias("__row"),
+            *[F.col(o) if isinstance(o, str) else o.alias(f"__o_{i}") for i, o in enumerate(order)],
+            F.struct(*rest).alias("__row"),
         ).alias("__best"),
     )
     best = ranked.groupBy(*[f"__k_{i}" for i in range(len(keys))]).agg(
         F.max("__best").alias("__best")
     )
-    return best.select("__best.__row.*")
+    return best.select("__best.*", "__best.__row.*").select(*df.columns)
 
 
 def latest_in_place(

@@ -361,11 +361,7 @@ def latest_sale_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_latest_version(sales: DataFrame) -> DataFrame:
     """One row per sale: latest ``loaded_at``, then greatest amount, then greatest
     details text (NULLs lowest)."""
-    return latest_per_key(
-        sales,
-        ["sale_id"],
-        [F.col("loaded_at"), F.col("sale_amount"), F.col("sale_details")],
-    )
+    return latest_per_key(sales, ["sale_id"], ["loaded_at", "sale_amount", "sale_details"])
 
 
 def sales_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:

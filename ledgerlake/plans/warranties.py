@@ -88,5 +88,7 @@ def warranty_cover_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     first being that of the sale's own month; a lifetime warranty covers all up to the month of
     the latest sale. Customers without one clear region share a NULL region.
     """
-    sales = build_latest_version(read_table(spark, tables_dir, "shop_sales"))
+    sales = read_table(spark, tables_dir, "shop_sales")
+    # neither is used, and versions that differ in these alone count alike
+    sales = build_latest_version(sales.drop("product_category", "parent_sale_id"))
     return build_warranty_cover(sales, customer_regions(read_table(spark, tables_dir, "customer_dim")))

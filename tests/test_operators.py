@@ -35,6 +35,14 @@ def test_latest_per_key_prefers_non_null_then_breaks_ties_by_row(spark):
     assert got == {1: (5, "b"), 2: (None, "y"), None: (1, "n")}
 
 
+def test_latest_per_key_takes_order_columns_by_name(spark):
+    rows = [(1, None, "x", 9), (1, 5, "a", 1), (1, 5, "b", None), (1, 5, "b", 2), (2, None, "y", 3), (None, 1, None, 4)]
+    df = spark.createDataFrame([*rows, rows[3]], "k int, ts int, v string, w int")
+    named = latest_per_key(df, ["k"], ["ts", "v"])
+    assert named.columns == df.columns
+    assert {tuple(r) for r in named.collect()} == {(1, 5, "b", 2), (2, None, "y", 3), (None, 1, None, 4)}
+
+
 def test_rank_counts_greater_values_across_ranges(spark):
     amounts = [None, None, "-2500.00", "-0.01", "0.00", "999.99", "1000.00", "1000.00", "54321.10", "99999999.99"]
     rows = [(g, Decimal(x) if x else None) for g in ("a", None) for x in amounts] + [("b", Decimal(5))]

@@ -39,7 +39,9 @@ def test_lifetime_cover_goes_on_to_the_latest_sale_of_any_kind(spark):
     assert got == {("NORTH", end, 1, Decimal(10)) for end in ends} | {(None, ends[2], 1, None)}
 
 
-def test_details_are_parsed_once(spark, data_root):
+def test_details_are_shuffled_once_and_parsed_once(spark, data_root):
     plan = warranty_cover_by_month(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     # a parse reads the text in a list and in an object
     assert plan.count("parseJson") == 2 and "Subquery" not in plan
+    packed = next(line for line in plan.splitlines() if "struct(loaded_at" in line)
+    assert packed.count("sale_details#") == 1 and "product_category" not in plan
