warranty_cover_by_month: latest versions are shuffled without a second copy of their key

Symptom: Picking the latest version of each sale is still most of what the query shuffles.
Evidence: Over 0.06 GB, 114 of 146 MB shuffled. Each sale number was shipped twice, as the key and as a part of the row.
Fix: latest_per_key leaves the keys out of the packed row. This holds for every query that uses it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1332 -> 459 s, shuffle 2.15 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.53 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 537 -> 319 MB; at 6 GB of input CPU 6342 -> 1690 s, shuffle 12.93 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.18 GB, longest task 36 -> 16 s, peak JVM execution memory of a task 973 -> 503 MB; with hot keys, at 1 GB of input CPU 1228 -> 454 s, shuffle 2.09 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 537 -> 319 MB.

@@ -126,21 +126,16 @@ def latest_per_key(
     ``-x`` for smallest first, ``x.isNull()`` to prefer NULLs). Ties across all
     ``order`` values are broken by the whole row, so the result is deterministic.
 
-    Give a column that orders as it is by its name: it is then shuffled once, not both as an
-    order value and as a part of the row.
+    Keys are shuffled once, and so is a column that orders as it is if it is given by its name;
+    columns inside other expressions travel both as order values and as parts of the row.
     """
-    rest = [c for c in df.columns if c not in [o for o in order if isinstance(o, str)]]
-    ranked = df.select(
-        *[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)],
-        F.struct(
-            *[F.col(o) if isinstance(o, str) else o.alias(f"__o_{i}") for i, o in enumerate(order)],
-            F.struct(*rest).alias("__row"),
-        ).alias("__best"),
+    placed = {*keys, *(o for o in order if isinstance(o, str))}
+    best = F.struct(
+        *[F.col(o) if isinstance(o, str) else o.alias(f"__o_{i}") for i, o in enumerate(order)],
+        F.struct(*[c for c in df.columns if c not in placed]).alias("__row"),
     )
-    best = ranked.groupBy(*[f"__k_{i}" for i in range(len(keys))]).agg(
-        F.max("__best").alias("__best")
-    )
-    return best.select("__best.*", "__best.__row.*").select(*df.columns)
+    latest = df.groupBy(*keys).agg(F.max(best).alias("__best"))
+    return latest.select(*keys, "__best.*", "__best.__row.*").select(*df.columns)
 
 
 def latest_in_place(

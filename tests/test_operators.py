@@ -41,6 +41,8 @@ def test_latest_per_key_takes_order_columns_by_name(spark):
     named = latest_per_key(df, ["k"], ["ts", "v"])
     assert named.columns == df.columns
     assert {tuple(r) for r in named.collect()} == {(1, 5, "b", 2), (2, None, "y", 3), (None, 1, None, 4)}
+    # neither the key nor an order column is packed again as a part of the row
+    assert "__row, struct(w, w#" in named._jdf.queryExecution().executedPlan().toString()
 
 
 def test_rank_counts_greater_values_across_ranges(spark):
